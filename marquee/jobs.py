@@ -12,9 +12,11 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee import session
 from marquee.operators import admission, audits, ratings
 from marquee.plans import box_office, catalog, reports, schedule, views
 from marquee.sources import ingest
+from marquee.streaming import sources
 from marquee.sources.tables import Tables
 
 # Poster-to-banner map of the front-page carousel: the gala films' posters.
@@ -314,3 +316,47 @@ def approx_distinct_buyers(spark, data_dir):
 
 def approx_lead_time_quantiles(spark, data_dir):
     return reports.approx_lead_time_quantiles(_t(spark, data_dir))
+
+
+# ------------------------------------------------------------------ streaming
+# Each job streams the request table of ``data_dir`` to its end (available-now
+# trigger) and returns the final result.  ``out_dir`` holds the sink and the
+# stream checkpoint; by default a new folder under the shared checkpoint dir.
+
+def _out(spark, out_dir, label):
+    return out_dir or session.scratch_path(spark, label)
+
+
+def stream_ticket_admission(spark, data_dir, out_dir: str | None = None):
+    from marquee.streaming import admission as st
+    return st.stream_ticket_admission(
+        spark, data_dir, sources.table_glob(data_dir, "box_office_requests"),
+        _out(spark, out_dir, "stream-tickets"))
+
+
+def stream_box_office_replay(spark, data_dir, out_dir: str | None = None):
+    from marquee.streaming import admission as st
+    return st.stream_box_office_replay(
+        spark, data_dir, sources.table_glob(data_dir, "box_office_requests"),
+        _out(spark, out_dir, "stream-replay"))
+
+
+def stream_review_upsert(spark, data_dir, out_dir: str | None = None):
+    from marquee.streaming import ratings as st
+    return st.stream_review_upsert(
+        spark, data_dir, sources.table_glob(data_dir, "rating_requests"),
+        _out(spark, out_dir, "stream-reviews"))
+
+
+def stream_jury_scores(spark, data_dir, out_dir: str | None = None):
+    from marquee.streaming import ratings as st
+    return st.stream_jury_scores(
+        spark, data_dir, sources.table_glob(data_dir, "rating_requests"),
+        _out(spark, out_dir, "stream-jury"))
+
+
+def stream_request_counts(spark, data_dir, out_dir: str | None = None):
+    from marquee.streaming import counts as st
+    return st.stream_request_counts(
+        spark, sources.table_glob(data_dir, "box_office_requests"),
+        _out(spark, out_dir, "stream-counts"))

@@ -231,7 +231,7 @@ def replay_box_office(t: Tables, max_rounds: int | None = None) -> DataFrame:
     """Tickets and code redemptions over one shared seat ledger.
 
     Columns: request_id, kind, status, reason, screening_id, attendee_id,
-    code_id, request_ts, seats_start.
+    code_id, code_key, request_ts, seats_start.
     """
     requests = requests_of_kind(t, "ticket", "code")
     tickets = ticket_checks(t, requests.filter(F.col("kind") == "ticket"))
@@ -239,10 +239,12 @@ def replay_box_office(t: Tables, max_rounds: int | None = None) -> DataFrame:
     solution = solve_ledger(_ticket_candidates(tickets), _code_candidates(codes), max_rounds)
     ticket_out = _ticket_decisions(tickets, solution.thresholds).select(
         "request_id", "kind", "status", "reason", "screening_id", "attendee_id",
-        F.lit(None).cast("long").alias("code_id"), "request_ts", "seats_start")
+        F.lit(None).cast("long").alias("code_id"), F.lit(None).cast("string").alias("code_key"),
+        "request_ts", "seats_start")
     code_out = _code_decisions(codes, solution).select(
         "request_id", "kind", "status", "reason", "screening_id",
-        F.lit(None).cast("long").alias("attendee_id"), "code_id", "request_ts", "seats_start")
+        F.lit(None).cast("long").alias("attendee_id"), "code_id", "code_key", "request_ts",
+        "seats_start")
     return ticket_out.unionByName(code_out)
 
 

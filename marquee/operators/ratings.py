@@ -22,13 +22,9 @@ def rating_requests_of(t: Tables, source: str) -> DataFrame:
     return distinct_requests(t.rating_requests.filter(F.col("source") == source))
 
 
-def jury_score_decisions(t: Tables) -> DataFrame:
-    """Every distinct jury request with status and reason.
-
-    Checks, first failure wins: score range, category, film competing in it,
-    rater on its jury, then an earlier accepted score for the same key.
-    """
-    jury = rating_requests_of(t, "jury")
+def static_score_checks(t: Tables, jury: DataFrame) -> DataFrame:
+    """Jury requests with ``static_reason``: the first failing check among
+    score range, category, film competing in it and rater on its jury."""
     cats = F.broadcast(t.categories.select("category_id", "juror_ids")
                        .withColumn("category_ok", F.lit(True)))
     competing = (t.films.select("film_id", F.explode(F.array_distinct("category_ids"))
@@ -41,11 +37,20 @@ def jury_score_decisions(t: Tables) -> DataFrame:
               .when(F.col("category_ok").isNull(), "category_not_found")
               .when(F.col("competing").isNull(), "film_not_competing")
               .when(~juror, "not_a_juror"))
-    r = r.withColumn("_static", static)
-    first = (r.filter(F.col("_static").isNull()).groupBy(*SCORE_KEY)
+    return r.withColumn("static_reason", static)
+
+
+def jury_score_decisions(t: Tables) -> DataFrame:
+    """Every distinct jury request with status and reason.
+
+    Checks, first failure wins: score range, category, film competing in it,
+    rater on its jury, then an earlier accepted score for the same key.
+    """
+    r = static_score_checks(t, rating_requests_of(t, "jury"))
+    first = (r.filter(F.col("static_reason").isNull()).groupBy(*SCORE_KEY)
              .agg(F.min("request_id").alias("_first")))
     r = r.join(first, SCORE_KEY, "left")
-    reason = F.coalesce(F.col("_static"),
+    reason = F.coalesce(F.col("static_reason"),
                         F.when(F.col("request_id") > F.col("_first"), F.lit("already_scored")))
     return r.select(
         "request_id", "request_ts",
