@@ -82,10 +82,11 @@ def ticket_admission_stream(t: Tables, requests: DataFrame) -> DataFrame:
 
 
 def stream_ticket_admission(spark: SparkSession, data_dir: str, source: str,
-                            out_dir: str) -> DataFrame:
+                            out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the admission stream over ``source`` to its end; return all decisions."""
     t = Tables(spark, data_dir)
-    decisions = ticket_admission_stream(t, request_stream(spark, source, "box_office_requests"))
+    decisions = ticket_admission_stream(
+        t, request_stream(spark, source, "box_office_requests", max_files_per_trigger))
     run_to_end(decisions.writeStream.format("parquet").option("path", f"{out_dir}/decisions"),
                f"{out_dir}/_checkpoint")
     return spark.read.schema(DECISION_SCHEMA).parquet(f"{out_dir}/decisions")

@@ -72,9 +72,10 @@ def jury_score_stream(t: Tables, requests: DataFrame) -> DataFrame:
 
 
 def stream_jury_scores(spark: SparkSession, data_dir: str, source: str,
-                       out_dir: str) -> DataFrame:
+                       out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    scores = jury_score_stream(t, request_stream(spark, source, "rating_requests"))
+    scores = jury_score_stream(
+        t, request_stream(spark, source, "rating_requests", max_files_per_trigger))
     run_to_end(scores.writeStream.format("parquet").option("path", f"{out_dir}/scores"),
                f"{out_dir}/_checkpoint")
     return spark.read.schema(SCORE_SCHEMA).parquet(f"{out_dir}/scores")

@@ -9,7 +9,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from marquee.session import build_session  # noqa: E402
 
 FESTIVAL_TABLES = ["editions", "tariffs", "pass_types", "categories", "rooms", "films",
                    "screenings", "attendees", "receipts", "access_codes",
@@ -22,6 +21,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from marquee.session import build_session
     s = build_session("local[*]", 8)
     s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marquee-test-ckpt-"))
     yield s
@@ -63,3 +63,41 @@ def norm_value(v):
 def norm_rows(rows):
     out = [tuple(norm_value(v) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+
+
+def make_tables(spark, **rows):
+    """A Tables handle over small in-memory tables; unnamed tables are empty."""
+    from marquee.sources.schemas import SCHEMAS
+    from marquee.sources.tables import Tables
+    frames = {name: spark.createDataFrame(rows.get(name, []), SCHEMAS[name]) for name in SCHEMAS}
+    return Tables(spark, "/nonexistent", frames)
+
+
+def ts(s: str) -> dt.datetime:
+    return dt.datetime.fromisoformat(s)
+
+
+def dec(s: str) -> decimal.Decimal:
+    return decimal.Decimal(s)
+
+
+def load_box_office(data_dir: str):
+    """The inputs of the one-by-one replay, read with DuckDB."""
+    con = duck(data_dir)
+
+    def q(sql):
+        return con.execute(sql).fetchall()
+
+    reqs = [dict(zip(["request_id", "kind", "attendee_id", "screening_id", "tariff_id", "code"], r))
+            for r in q("SELECT request_id, kind, attendee_id, screening_id, tariff_id, code "
+                       "FROM box_office_requests")]
+    scr = dict(q("SELECT screening_id, seats_left FROM screenings"))
+    rooms = dict(q("SELECT s.screening_id, r.capacity FROM screenings s "
+                   "JOIN rooms r USING (room_id)"))
+    att = {r[0] for r in q("SELECT attendee_id FROM attendees")}
+    tar = {r[0] for r in q("SELECT tariff_id FROM tariffs")}
+    codes = {}
+    for c, u in q("SELECT code, used FROM access_codes"):
+        k = c.rstrip().lower()
+        codes[k] = codes.get(k, False) or u
+    return reqs, scr, rooms, att, tar, codes
