@@ -273,3 +273,36 @@ def sell_passes(t: Tables) -> DataFrame:
         reason.alias("reason"),
         F.when(ok, num.final_price(F.col("base_price"), F.col("discount_pct"))).alias("price_paid"),
         F.when(ok, F.col("accesses")).otherwise(F.lit(0)).cast("int").alias("codes_granted"))
+
+
+def register_event_attendance(requests: DataFrame, events: DataFrame, attendees: DataFrame,
+                              tariffs: DataFrame) -> DataFrame:
+    """Batch registration to festival events (workshops, master classes).
+
+    requests: request_id, request_ts, attendee_id, event_id, tariff_id.
+    events: event_id, seats_left (remaining places), fee (registration fee).
+    Checks in order, as for tickets: attendee_not_found, event_not_found,
+    sold_out, tariff_not_found; first come first served per event.  Returns
+    every distinct request with status, reason and price_paid (fee after the
+    tariff discount).  Registrations get a ticket but no invoice.
+    """
+    reqs = distinct_requests(requests)
+    people = _flag(attendees, "attendee_id", "attendee_ok")
+    ev = events.select("event_id", F.col("seats_left").cast("long").alias("seats_start"), "fee") \
+        .withColumn("event_ok", F.lit(True))
+    tar = F.broadcast(tariffs.select("tariff_id", "discount_pct").withColumn("tariff_ok", F.lit(True)))
+    r = (reqs.join(people, "attendee_id", "left").join(ev, "event_id", "left")
+         .join(tar, "tariff_id", "left")
+         .select("request_id", "request_ts", "attendee_id", "event_id", "tariff_id", "seats_start",
+                 F.coalesce("attendee_ok", F.lit(False)).alias("attendee_ok"),
+                 F.coalesce("event_ok", F.lit(False)).alias("screening_ok"),
+                 F.coalesce("tariff_ok", F.lit(False)).alias("tariff_ok"),
+                 num.final_price(F.col("fee"), F.col("discount_pct")).alias("price"),
+                 F.col("event_id").alias("screening_id")))
+    solution = solve_ledger(_ticket_candidates(r), None)
+    out = _ticket_decisions(r, solution.thresholds)
+    reason = F.when(F.col("reason") == "screening_not_found", F.lit("event_not_found")) \
+        .otherwise(F.col("reason"))
+    return out.select("request_id", "request_ts", "attendee_id", "event_id", "tariff_id", "status",
+                      reason.alias("reason"),
+                      F.when(F.col("status") == "accepted", F.col("price")).alias("price_paid"))

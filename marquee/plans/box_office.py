@@ -134,3 +134,30 @@ def screening_demand(t: Tables) -> DataFrame:
     seats = adm.seats_at_start(t).select("screening_id", "seats_start")
     return per.join(seats, "screening_id").select("screening_id", "requests", "accepted",
                                                   "sold_out", "seats_start")
+
+
+def event_registration_documents(decisions: DataFrame, next_sale_id: int) -> DataFrame:
+    """Sale, online payment and 'EVT-' ticket for each accepted registration;
+    event registrations carry no invoice."""
+    accepted = decisions.filter(F.col("status") == "accepted")
+    keyed = dense_keys(accepted, "request_id", next_sale_id, "sale_id")
+    return keyed.select(
+        "request_id", "sale_id", "attendee_id", "event_id", "tariff_id",
+        F.col("request_ts").alias("sold_at"), "price_paid",
+        F.concat(F.lit("EVT-"), tx.padded_number(F.col("sale_id"), 8)).alias("ticket_code"),
+        F.lit("Online").alias("payment_method"), F.lit("Aprobado").alias("payment_status"))
+
+
+def register_event_attendance(t: Tables, requests: DataFrame, events: DataFrame) -> DataFrame:
+    """Decisions and issued tickets of a batch of event registrations, with the
+    events' remaining places after the batch."""
+    decided = adm.register_event_attendance(requests, events, t.attendees, t.tariffs)
+    docs = event_registration_documents(decided, _next_sale_id(t)).select(
+        "request_id", "sale_id", "ticket_code")
+    taken = (decided.filter(F.col("status") == "accepted").groupBy("event_id")
+             .agg(F.count(F.lit(1)).alias("_taken")))
+    left = events.select("event_id", "seats_left").join(taken, "event_id", "left").select(
+        "event_id", (F.col("seats_left") - F.coalesce("_taken", F.lit(0))).alias("seats_after"))
+    return (decided.join(docs, "request_id", "left").join(left, "event_id", "left")
+            .select("request_id", "attendee_id", "event_id", "status", "reason", "price_paid",
+                    "sale_id", "ticket_code", "seats_after"))
