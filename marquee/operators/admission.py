@@ -117,13 +117,32 @@ def _seat_capacity(df: DataFrame) -> DataFrame:
     return df.filter(F.col("seats_start").isNotNull() & (F.col("seats_start") > 0))
 
 
-def _thresholds(seated: DataFrame) -> DataFrame:
+def _thresholds(seated: DataFrame, bound: int | None) -> DataFrame:
     """k-th smallest accepted id per screening, k = seats_start."""
-    ranked = first_k_per_group(seated, "screening_id", "request_id", F.col("seats_start"))
+    ranked = first_k_per_group(seated, "screening_id", "request_id", F.col("seats_start"),
+                               bound=bound)
     return (ranked.filter(F.col("_rank") == F.col("_k"))
             .select("screening_id", F.col("request_id").alias("threshold")))
 
 
+def seat_bound(t: Tables) -> int | None:
+    """Largest seat count a screening starts with (one scalar over the
+    screenings and rooms, not over the requests)."""
+    m = seats_at_start(t).agg(F.max("seats_start").alias("m")).first()["m"]
+    return None if m is None else int(m)
+
+
+def _seat_bound(*frames: DataFrame) -> int | None:
+    """Largest seat count among candidates (one scalar), used as the
+    per-partition limit of the first-k step; None when there are none."""
+    bound = None
+    for df in frames:
+        m = df.agg(F.max("seats_start").alias("m")).first()["m"]
+        if m is not None:
+            bound = max(bound or 0, int(m))
+    return bound
+
+
 def _seat_ok(df: DataFrame) -> "F.Column":
     """A seat is free when this request comes: no limit known, or id <= T."""
     return (F.col("seats_start").isNull()
@@ -132,26 +151,35 @@ def _seat_ok(df: DataFrame) -> "F.Column":
 
 
 def solve_ledger(ticket_cands: DataFrame, code_cands: DataFrame | None,
-                 max_rounds: int | None = None) -> LedgerSolution:
+                 max_rounds: int | None = None, bound: int | None = None) -> LedgerSolution:
     """Fixed point of the shared seat ledger.
 
     ticket_cands: request_id, screening_id, seats_start  (tickets passing every
                   check but seats)
     code_cands:   request_id, screening_id, seats_start, code_key (redemptions
                   passing every check but code reuse and seats)
+
+    Each round is one checkpointed job over the first-k tickets and the code
+    candidates; the round's table carries a ``changed`` flag per screening so
+    convergence is read from the checkpoint, not recomputed.  ``bound`` is the
+    largest seat count (see ``seat_bound``); it is measured when not given.
     """
     spark = ticket_cands.sparkSession
     checkpoint_dir(spark)
     cols = ["request_id", "screening_id", "seats_start"]
-    # only the first k valid tickets of a screening can ever hold its seats
-    tickets = first_k_per_group(_seat_capacity(ticket_cands.select(*cols)),
-                                "screening_id", "request_id", F.col("seats_start"))
-    tickets = tickets.select(*cols).checkpoint(eager=True)
+    tickets_in = _seat_capacity(ticket_cands.select(*cols))
+    codes = None
+    if code_cands is not None:
+        codes = _seat_capacity_or_open(code_cands.select(*cols, "code_key")).checkpoint(eager=True)
+    if bound is None:
+        bound = _seat_bound(tickets_in, *([codes] if codes is not None else []))
     empty_codes = spark.createDataFrame([], "code_key string, first_ok bigint")
-    if code_cands is None:
-        return LedgerSolution(_thresholds(tickets).checkpoint(eager=True), empty_codes, 1)
+    if codes is None:
+        return LedgerSolution(_thresholds(tickets_in, bound).checkpoint(eager=True), empty_codes, 1)
+    # only the first k valid tickets of a screening can ever hold its seats
+    tickets = first_k_per_group(tickets_in, "screening_id", "request_id", F.col("seats_start"),
+                                bound=bound).select(*cols).checkpoint(eager=True)
 
-    codes = code_cands.select(*cols, "code_key").checkpoint(eager=True)
     thresholds = spark.createDataFrame([], "screening_id bigint, threshold bigint")
     rounds = 0
     while True:
@@ -160,11 +188,15 @@ def solve_ledger(ticket_cands: DataFrame, code_cands: DataFrame | None,
         first = seated.groupBy("code_key").agg(F.min("request_id").alias("first_ok"))
         accepted_codes = (seated.join(first, "code_key")
                           .filter(F.col("request_id") == F.col("first_ok")).select(*cols))
-        new = _thresholds(_seat_capacity(tickets.unionByName(accepted_codes)))
-        new = new.checkpoint(eager=True)
-        changed = (thresholds.alias("o").join(new.alias("n"), "screening_id", "full_outer")
-                   .filter(~F.col("o.threshold").eqNullSafe(F.col("n.threshold"))).limit(1).count())
-        thresholds = new
+        new = _thresholds(_seat_capacity(tickets.unionByName(accepted_codes)), bound)
+        compared = (new.alias("n").join(thresholds.alias("o"), "screening_id", "full_outer")
+                    .select("screening_id", F.col("n.threshold").alias("threshold"),
+                            (~F.col("n.threshold").eqNullSafe(F.col("o.threshold")))
+                            .alias("changed"))
+                    .checkpoint(eager=True))
+        changed = compared.filter("changed").limit(1).count()
+        thresholds = compared.filter(F.col("threshold").isNotNull()).select(
+            "screening_id", "threshold")
         if changed == 0:
             first = first.checkpoint(eager=True)
             return LedgerSolution(thresholds, first, rounds)
@@ -172,6 +204,12 @@ def solve_ledger(ticket_cands: DataFrame, code_cands: DataFrame | None,
             raise NoConvergence(f"seat ledger still changing after {rounds} rounds")
 
 
+def _seat_capacity_or_open(df: DataFrame) -> DataFrame:
+    """Code candidates at screenings with seats or without a known limit (a
+    screening that starts full can never seat a redemption)."""
+    return df.filter(F.col("seats_start").isNull() | (F.col("seats_start") > 0))
+
+
 # ---------------------------------------------------------------- decisions
 
 def _ticket_decisions(checked: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -212,18 +250,20 @@ def admit_tickets(t: Tables) -> DataFrame:
     Returns every distinct ticket request with status, reason and price_paid
     plus the inputs later steps need (attendee, screening, tariff, request_ts).
     """
-    checked = ticket_checks(t, requests_of_kind(t, "ticket"))
-    solution = solve_ledger(_ticket_candidates(checked), None)
+    checkpoint_dir(t.spark)
+    checked = ticket_checks(t, requests_of_kind(t, "ticket")).checkpoint(eager=True)
+    solution = solve_ledger(_ticket_candidates(checked), None, bound=seat_bound(t))
     out = _ticket_decisions(checked, solution.thresholds)
     return out.withColumn("price_paid", F.when(F.col("status") == "accepted", F.col("price")))
 
 
 def redeem_codes(t: Tables, max_rounds: int | None = None) -> DataFrame:
     """Code redemptions alone: each code once, seats limited per screening."""
-    checked = code_checks(t, requests_of_kind(t, "code"))
+    checkpoint_dir(t.spark)
+    checked = code_checks(t, requests_of_kind(t, "code")).checkpoint(eager=True)
     empty = checked.sparkSession.createDataFrame(
         [], "request_id bigint, screening_id bigint, seats_start bigint")
-    solution = solve_ledger(empty, _code_candidates(checked), max_rounds)
+    solution = solve_ledger(empty, _code_candidates(checked), max_rounds, bound=seat_bound(t))
     return _code_decisions(checked, solution)
 
 
@@ -233,10 +273,12 @@ def replay_box_office(t: Tables, max_rounds: int | None = None) -> DataFrame:
     Columns: request_id, kind, status, reason, screening_id, attendee_id,
     code_id, code_key, request_ts, seats_start.
     """
+    checkpoint_dir(t.spark)
     requests = requests_of_kind(t, "ticket", "code")
-    tickets = ticket_checks(t, requests.filter(F.col("kind") == "ticket"))
-    codes = code_checks(t, requests.filter(F.col("kind") == "code"))
-    solution = solve_ledger(_ticket_candidates(tickets), _code_candidates(codes), max_rounds)
+    tickets = ticket_checks(t, requests.filter(F.col("kind") == "ticket")).checkpoint(eager=True)
+    codes = code_checks(t, requests.filter(F.col("kind") == "code")).checkpoint(eager=True)
+    solution = solve_ledger(_ticket_candidates(tickets), _code_candidates(codes), max_rounds,
+                            bound=seat_bound(t))
     ticket_out = _ticket_decisions(tickets, solution.thresholds).select(
         "request_id", "kind", "status", "reason", "screening_id", "attendee_id",
         F.lit(None).cast("long").alias("code_id"), F.lit(None).cast("string").alias("code_key"),
