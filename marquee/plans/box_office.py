@@ -19,9 +19,10 @@ def _next_sale_id(t: Tables) -> int:
     return int(row["m"] or 0)
 
 
-def issue_ticket_documents(t: Tables) -> DataFrame:
+def issue_ticket_documents(t: Tables, decided: DataFrame | None = None) -> DataFrame:
     """Sale, cash payment, ticket code and invoice for each accepted ticket."""
-    accepted = adm.admit_tickets(t).filter(F.col("status") == "accepted").select(
+    decided = adm.admit_tickets(t) if decided is None else decided
+    accepted = decided.filter(F.col("status") == "accepted").select(
         "request_id", "request_ts", "attendee_id", "screening_id", "tariff_id", "price_paid")
     keyed = dense_keys(accepted, "request_id", _next_sale_id(t), "sale_id")
     ticket = F.concat(F.lit("ENT-"), tx.padded_number(F.col("sale_id"), 8))
@@ -52,11 +53,37 @@ def ticket_receipt_rows(docs: DataFrame) -> DataFrame:
         F.col("price_paid").alias("invoice_total"))
 
 
-def issue_pass_codes(t: Tables) -> DataFrame:
+def pass_sales(t: Tables, decided: DataFrame | None = None) -> DataFrame:
+    """Accepted pass requests with new sale ids in request order."""
+    decided = adm.sell_passes(t) if decided is None else decided
+    accepted = decided.filter(F.col("status") == "accepted").select(
+        "request_id", "request_ts", "attendee_id", "pass_type_id", "tariff_id", "price_paid",
+        "codes_granted")
+    return dense_keys(accepted, "request_id", _next_sale_id(t), "sale_id")
+
+
+def pass_receipt_rows(keyed: DataFrame) -> DataFrame:
+    """Pass sales in the shape of the receipts store: online payment, active
+    pass and VAT invoice."""
+    invoice = F.concat(F.lit("F-"), F.year("request_ts").cast("string"), F.lit("-"),
+                       tx.padded_number(F.col("sale_id"), 6))
+    return keyed.select(
+        "sale_id", "attendee_id", F.lit("Abono").alias("sale_type"),
+        F.col("request_ts").alias("sold_at"), F.col("price_paid").alias("total"), "tariff_id",
+        "price_paid", F.lit(None).cast("long").alias("screening_id"), "pass_type_id",
+        F.concat(F.lit("ABO-"), tx.padded_number(F.col("sale_id"), 6)).alias("line_code"),
+        F.lit("Activo").alias("pass_status"), F.lit("Online").alias("payment_method"),
+        F.col("price_paid").alias("payment_amount"), F.lit("Aprobado").alias("payment_status"),
+        F.col("request_ts").alias("paid_at"), invoice.alias("invoice_number"),
+        F.col("request_ts").alias("invoiced_at"),
+        num.net_of_vat(F.col("price_paid")).alias("invoice_subtotal"),
+        num.vat_of(F.col("price_paid")).alias("invoice_tax"),
+        F.col("price_paid").alias("invoice_total"))
+
+
+def issue_pass_codes(t: Tables, keyed: DataFrame | None = None) -> DataFrame:
     """Pass code and numbered access codes of every accepted pass request."""
-    accepted = adm.sell_passes(t).filter(F.col("status") == "accepted").select(
-        "request_id", "pass_type_id", "codes_granted")
-    keyed = dense_keys(accepted, "request_id", _next_sale_id(t), "sale_id")
+    keyed = pass_sales(t) if keyed is None else keyed
     serial = F.explode(F.sequence(F.lit(1), F.col("codes_granted")))
     rows = keyed.filter(F.col("codes_granted") > 0).select(
         "request_id", "sale_id", "pass_type_id", serial.alias("serial"))
@@ -69,8 +96,8 @@ def issue_pass_codes(t: Tables) -> DataFrame:
         F.lit(False).alias("used"))
 
 
-def seats_after_admission(t: Tables) -> DataFrame:
-    decided = adm.admit_tickets(t)
+def seats_after_admission(t: Tables, decided: DataFrame | None = None) -> DataFrame:
+    decided = adm.admit_tickets(t) if decided is None else decided
     taken = (decided.filter(F.col("status") == "accepted").groupBy("screening_id")
              .agg(F.count(F.lit(1)).alias("tickets_accepted")))
     rooms = t.rooms.select("room_id", "capacity")
