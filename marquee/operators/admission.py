@@ -159,6 +159,9 @@ def solve_ledger(ticket_cands: DataFrame, code_cands: DataFrame | None,
     code_cands:   request_id, screening_id, seats_start, code_key (redemptions
                   passing every check but code reuse and seats)
 
+    Both inputs are read once per round, so pass materialised (checkpointed)
+    frames.
+
     Each round is one checkpointed job over the first-k tickets and the code
     candidates; the round's table carries a ``changed`` flag per screening so
     convergence is read from the checkpoint, not recomputed.  ``bound`` is the
@@ -170,7 +173,7 @@ def solve_ledger(ticket_cands: DataFrame, code_cands: DataFrame | None,
     tickets_in = _seat_capacity(ticket_cands.select(*cols))
     codes = None
     if code_cands is not None:
-        codes = _seat_capacity_or_open(code_cands.select(*cols, "code_key")).checkpoint(eager=True)
+        codes = _seat_capacity_or_open(code_cands.select(*cols, "code_key"))
     if bound is None:
         bound = _seat_bound(tickets_in, *([codes] if codes is not None else []))
     empty_codes = spark.createDataFrame([], "code_key string, first_ok bigint")
@@ -198,7 +201,6 @@ def solve_ledger(ticket_cands: DataFrame, code_cands: DataFrame | None,
         thresholds = compared.filter(F.col("threshold").isNotNull()).select(
             "screening_id", "threshold")
         if changed == 0:
-            first = first.checkpoint(eager=True)
             return LedgerSolution(thresholds, first, rounds)
         if max_rounds is not None and rounds >= max_rounds:
             raise NoConvergence(f"seat ledger still changing after {rounds} rounds")
