@@ -102,3 +102,18 @@ def tariff_label(name: Column, pct: Column) -> Column:
 def padded_number(n: Column, width: int) -> Column:
     """Number left-padded with '0' to ``width`` characters, cut when longer."""
     return F.lpad(n.cast("string"), width, "0")
+
+
+def with_nationality(name: Column, nationality: Column) -> Column:
+    """'Ana Paz · Chile', or just the name when the nationality is missing."""
+    return F.concat(name, F.coalesce(F.concat(F.lit(" · "), nationality), F.lit("")))
+
+
+def colour_class(item_id: Column, palette: int = 6) -> Column:
+    """Colour slot 1..palette cycling with the id (for cards and posters)."""
+    return (F.pmod(item_id, F.lit(palette)) + 1).cast("int")
+
+
+def parse_form_datetime(text: Column) -> Column:
+    """Parse 'YYYY-MM-DDTHH:MM' as sent by date-time form fields."""
+    return F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd'T'HH:mm"))

@@ -395,3 +395,58 @@ def edition_summary(t: Tables, sponsorships: DataFrame | None = None) -> DataFra
     return r.select("edition_id", F.col("year").alias("edition"), "name",
                     F.coalesce("films_entered", F.lit(0)).alias("films_entered"),
                     F.col("cash_sponsorship").cast("decimal(20,2)").alias("cash_sponsorship"))
+
+
+# ----------------------------------------------------------- display orders
+
+# How each report is shown; rows themselves are unordered.  Entries are
+# (column or expression, ascending?) in priority order.
+DISPLAY_ORDER: dict[str, list[tuple[str, bool]]] = {
+    "occupancy_ranking": [("attendance", False), ("occupancy_pct", False)],
+    "award_minutes": [("edition", False), ("category", True)],
+    "category_standings": [("category", True), ("position", True), ("title", True)],
+    "jury_score_log": [("scored_at", False), ("evaluation_id", False)],
+    "review_list": [("reviewed_at", False), ("review_id", False)],
+    "attendee_purchases": [("attendee_id", True), ("sold_at", False)],
+    "sales_list": [("sold_at", False)],
+    "screening_occupancy": [("starts_at", True)],
+    "top_requested_screenings": [("rank", True)],
+}
+
+
+def in_display_order(name: str, df: DataFrame) -> DataFrame:
+    """Sort a report for display (a final sort, applied at the sink)."""
+    if name == "revenue_rollup":
+        # sale types in declared order (tickets first), details by total
+        # descending, each subtotal after its details, grand total last
+        return df.orderBy(
+            (F.col("sale_type") == "TOTAL GENERAL").cast("int"),
+            sale_type_ordinal(F.col("sale_type")), F.col("sale_type"),
+            (F.col("tariff") == "Subtotal").cast("int"), F.desc("total"))
+    keys = [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last()
+            for c, asc in DISPLAY_ORDER[name]]
+    return df.orderBy(*keys)
+
+
+# ----------------------------------------------------------- per-person views
+
+def purchases_of(t: Tables, attendee_id: int) -> DataFrame:
+    """One attendee's purchases, newest first (the filter reaches the scan)."""
+    return attendee_purchases(t).filter(F.col("attendee_id") == attendee_id) \
+        .orderBy(F.desc("sold_at"), F.desc("sale_id"))
+
+
+def film_reviews_for(t: Tables, film_id: int, viewer_id: int | None = None) -> DataFrame:
+    """Reviews of one film, newest first, with ``own`` marking the viewer's."""
+    r = review_list(t).filter(F.col("film_id") == film_id)
+    own = F.lit(False) if viewer_id is None else (F.col("attendee_id") == viewer_id)
+    return r.withColumn("own", own).orderBy(F.desc("reviewed_at"), F.desc("review_id"))
+
+
+def visible_invoices(t: Tables, viewer_id: int | None, is_admin: bool) -> DataFrame:
+    """Invoice detail rows a viewer may see: all for an administrator, only
+    their own otherwise."""
+    rows = invoice_detail(t)
+    if is_admin:
+        return rows
+    return rows.filter(F.col("attendee_id") == F.lit(viewer_id))

@@ -71,3 +71,30 @@ def test_labels(spark):
     assert [(r.d, r.s, r.a) for r in rows] == [
         ("1h 52m", "★★★★☆", "lleno"), ("45m", "★★☆☆☆", "alta"), ("0m", None, "baja"),
         ("1h 00m", "★★★★★", None)]
+
+
+def test_small_labels(spark):
+    import datetime as dt
+    df = spark.createDataFrame([("Ana Paz", "Chile", 7, "2026-06-10T19:30"),
+                                ("Luis Rojas", None, 12, "2026-06-11T08:05")],
+                               "n string, nat string, id long, s string")
+    rows = df.select(tx.with_nationality(F.col("n"), F.col("nat")).alias("a"),
+                     tx.colour_class(F.col("id")).alias("c"),
+                     tx.parse_form_datetime(F.col("s")).alias("t")).collect()
+    assert [(r.a, r.c, r.t) for r in rows] == [
+        ("Ana Paz · Chile", 2, dt.datetime(2026, 6, 10, 19, 30)),
+        ("Luis Rojas", 1, dt.datetime(2026, 6, 11, 8, 5))]
+
+
+def test_revenue_rollup_display_order(spark, sf001):
+    from marquee.plans import reports
+    from marquee.sources.tables import Tables
+    rows = reports.in_display_order("revenue_rollup",
+                                    reports.revenue_rollup(Tables(spark, sf001))).collect()
+    types = [r.sale_type for r in rows]
+    assert types[-1] == "TOTAL GENERAL"
+    first_pass = types.index("Abono")
+    assert all(t == "Entrada" for t in types[:first_pass])
+    assert rows[first_pass - 1].tariff == "Subtotal"
+    details = [r.total for r in rows[:first_pass - 1]]
+    assert details == sorted(details, reverse=True)
