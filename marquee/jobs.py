@@ -70,6 +70,9 @@ def dq_screening_dates(spark, data_dir):
 
 
 def ingest_festival_tables(spark, data_dir, out_dir: str | None = None):
+    """Validate every table, write kept and quarantined rows under ``out_dir``
+    (a new folder under the shared checkpoint dir by default), return counts."""
+    out_dir = out_dir or session.scratch_path(spark, "ingest")
     return ingest.ingest_festival_tables(_t(spark, data_dir), out_dir)
 
 
@@ -318,6 +321,10 @@ def approx_lead_time_quantiles(spark, data_dir):
     return reports.approx_lead_time_quantiles(_t(spark, data_dir))
 
 
+def pass_usage(spark, data_dir):
+    return reports.pass_usage(_t(spark, data_dir))
+
+
 # ------------------------------------------------------------------ streaming
 # Each job streams the request table of ``data_dir`` to its end (available-now
 # trigger) and returns the final result.  ``out_dir`` holds the sink and the

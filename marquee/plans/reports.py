@@ -397,6 +397,27 @@ def edition_summary(t: Tables, sponsorships: DataFrame | None = None) -> DataFra
                     F.col("cash_sponsorship").cast("decimal(20,2)").alias("cash_sponsorship"))
 
 
+def pass_usage(t: Tables) -> DataFrame:
+    """Per pass sale: pass type, accesses granted, codes issued, codes used,
+    remaining codes and the first and last use.  Passes whose sale names no
+    existing pass type keep null type fields."""
+    passes = t.receipts.filter(F.col("pass_type_id").isNotNull()).select(
+        "sale_id", "attendee_id", "pass_type_id", "pass_status", "sold_at")
+    types = F.broadcast(t.pass_types.select("pass_type_id", F.col("name").alias("pass_type"),
+                                            "accesses"))
+    codes = t.access_codes.groupBy("sale_id").agg(
+        F.count(F.lit(1)).alias("codes_issued"),
+        F.count_if(F.col("used")).alias("codes_used"),
+        F.min(F.when(F.col("used"), F.col("used_at"))).alias("first_use"),
+        F.max(F.when(F.col("used"), F.col("used_at"))).alias("last_use"))
+    r = passes.join(types, "pass_type_id", "left").join(codes, "sale_id", "left")
+    issued = F.coalesce("codes_issued", F.lit(0))
+    used = F.coalesce("codes_used", F.lit(0))
+    return r.select("sale_id", "attendee_id", "pass_type_id", "pass_type", "pass_status",
+                    "sold_at", "accesses", issued.alias("codes_issued"), used.alias("codes_used"),
+                    (issued - used).alias("codes_left"), "first_use", "last_use")
+
+
 # ----------------------------------------------------------- display orders
 
 # How each report is shown; rows themselves are unordered.  Entries are
