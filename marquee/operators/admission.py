@@ -30,13 +30,10 @@ from pyspark.sql import functions as F
 
 from marquee.functions import numeric as num
 from marquee.functions import text as tx
-from marquee.operators.ordering import distinct_requests, first_k_per_group
+from marquee.operators.ordering import distinct_requests, first_k_per_group, kth_smallest
 from marquee.session import checkpoint_dir
 from marquee.sources.tables import Tables
 
-LONG_MIN = -(2 ** 63)
-
-
 class NoConvergence(RuntimeError):
     """The fixed point was not reached within the allowed rounds."""
 
@@ -119,10 +116,8 @@ def _seat_capacity(df: DataFrame) -> DataFrame:
 
 def _thresholds(seated: DataFrame, bound: int | None) -> DataFrame:
     """k-th smallest accepted id per screening, k = seats_start."""
-    ranked = first_k_per_group(seated, "screening_id", "request_id", F.col("seats_start"),
-                               bound=bound)
-    return (ranked.filter(F.col("_rank") == F.col("_k"))
-            .select("screening_id", F.col("request_id").alias("threshold")))
+    return kth_smallest(seated, "screening_id", "request_id", F.col("seats_start"),
+                        "threshold", bound=bound)
 
 
 def seat_bound(t: Tables) -> int | None:

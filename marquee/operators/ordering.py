@@ -55,10 +55,10 @@ def first_k_per_group(df: DataFrame, group: str, order: str, k: Column,
 
 
 def kth_smallest(df: DataFrame, group: str, order: str, k: Column,
-                 out: str) -> DataFrame:
+                 out: str, bound: int | None = None) -> DataFrame:
     """Per group, the k-th smallest ``order`` value (groups with fewer than k
     rows, or a null k, give no row)."""
-    ranked = first_k_per_group(df, group, order, k)
+    ranked = first_k_per_group(df, group, order, k, bound=bound)
     return (ranked.filter(F.col("_k").isNotNull() & (F.col("_rank") == F.col("_k")))
             .select(group, F.col(order).alias(out)))
 
