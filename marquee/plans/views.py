@@ -7,17 +7,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from marquee.plans import catalog, reports, schedule
+from marquee.sources.schemas import SCHEMAS
 from marquee.sources.tables import Tables
 
 # The views a client may read, by published name.
 PUBLISHED_VIEWS: dict[str, Callable[[Tables], DataFrame]] = {
     "billboard": catalog.billboard,
-    "screenings": catalog.screening_agenda,
-    "rooms": catalog.room_list,
-    "tariffs": catalog.tariff_list,
-    "pass_types": catalog.pass_type_list,
-    "attendees": catalog.attendee_accreditation,
-    "categories": catalog.current_categories,
+    "screening_agenda": catalog.screening_agenda,
+    "room_list": catalog.room_list,
+    "tariff_list": catalog.tariff_list,
+    "pass_type_list": catalog.pass_type_list,
+    "attendee_accreditation": catalog.attendee_accreditation,
+    "current_categories": catalog.current_categories,
     "competitors": catalog.category_competitors,
     "jurors": catalog.category_jurors,
     "scores": reports.jury_score_log,
@@ -57,3 +58,18 @@ def report_by_kind(t: Tables, kind: str) -> DataFrame:
     if key not in REPORT_KINDS:
         raise ValueError(f"unknown report kind {kind!r}: use ranking, acta or financiero")
     return REPORT_KINDS[key](t)
+
+
+def register_views(t: Tables) -> list[str]:
+    """Register every festival table and every published view as a temporary
+    view of the session, so SQL users can query them by name, e.g.
+    ``spark.sql("SELECT * FROM billboard WHERE country = 'Chile'")``.
+    Returns the registered names."""
+    names = []
+    for table in SCHEMAS:
+        t.get(table).createOrReplaceTempView(table)
+        names.append(table)
+    for name, build in PUBLISHED_VIEWS.items():
+        build(t).createOrReplaceTempView(name)
+        names.append(name)
+    return names
