@@ -30,42 +30,57 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
 # ------------------------------------------------------------------ audits
 
 def dq_check_violations(spark, data_dir):
+    """Rows breaking each row rule of the stored tables (a null rule passes), one row per rule."""
     return audits.check_violations(_t(spark, data_dir))
 
 
 def dq_duplicate_keys(spark, data_dir):
+    """Key and unique-column values held by more than one row; text compared ignoring case,
+    accents and trailing blanks."""
     return audits.duplicate_keys(_t(spark, data_dir))
 
 
 def dq_orphans(spark, data_dir):
+    """References to missing parent rows, one count per relation, plus winners that do not
+    compete in their category."""
     return audits.orphans(_t(spark, data_dir))
 
 
 def dq_request_fields(spark, data_dir):
+    """Box-office requests missing a field their kind needs, per kind and field."""
     return audits.request_fields(_t(spark, data_dir))
 
 
 def dq_enum_domains(spark, data_dir):
+    """Values outside the allowed labels of each enumerated column."""
     return audits.enum_domains(_t(spark, data_dir))
 
 
 def dq_sale_reconciliation(spark, data_dir):
+    """Sales whose payment, invoice or line price does not match the sale total, one row per
+    issue."""
     return audits.sale_reconciliation(_t(spark, data_dir))
 
 
 def dq_seat_reconciliation(spark, data_dir):
+    """Screenings whose stored seat counter differs from capacity minus tickets and redeemed
+    codes."""
     return audits.seat_reconciliation(_t(spark, data_dir))
 
 
 def dq_code_lifecycle(spark, data_dir):
+    """Access codes with an inconsistent use record and passes with more codes than their type
+    grants."""
     return audits.code_lifecycle(_t(spark, data_dir))
 
 
 def dq_invoice_arithmetic(spark, data_dir):
+    """Invoices whose parts do not add up or whose net amount is not total / 1.19."""
     return audits.invoice_arithmetic(_t(spark, data_dir))
 
 
 def dq_screening_dates(spark, data_dir):
+    """Screenings scheduled outside their film's edition dates."""
     return audits.screening_dates(_t(spark, data_dir))
 
 
@@ -83,127 +98,165 @@ def _decision(df: DataFrame, *cols: str) -> DataFrame:
 
 
 def admit_tickets(spark, data_dir):
+    """Ticket requests decided first come, first served per screening: status, reason, price
+    paid."""
     return _decision(admission.admit_tickets(_t(spark, data_dir)),
                      "request_id", "status", "reason", "price_paid")
 
 
 def issue_ticket_documents(spark, data_dir):
+    """Sale, cash payment, ENT- ticket and VAT invoice for each accepted ticket, sale ids in
+    request order."""
     return box_office.issue_ticket_documents(_t(spark, data_dir))
 
 
 def seats_after_admission(spark, data_dir):
+    """Each screening's seat counter before and after the accepted tickets of the batch."""
     return box_office.seats_after_admission(_t(spark, data_dir))
 
 
 def sell_passes(spark, data_dir):
+    """Pass requests decided in order: status, reason, price after the tariff, codes granted."""
     return _decision(admission.sell_passes(_t(spark, data_dir)),
                      "request_id", "status", "reason", "price_paid", "codes_granted")
 
 
 def issue_pass_codes(spark, data_dir):
+    """ABO- pass code and numbered ACC- access codes of every accepted pass."""
     return box_office.issue_pass_codes(_t(spark, data_dir))
 
 
 def redeem_codes(spark, data_dir):
+    """Pass-code redemptions decided in request order: each code once, seats limited per
+    screening."""
     return _decision(admission.redeem_codes(_t(spark, data_dir)),
                      "request_id", "status", "reason", "code_id")
 
 
 def replay_box_office(spark, data_dir):
+    """Ticket purchases and code redemptions replayed together over one seat ledger per
+    screening."""
     return _decision(admission.replay_box_office(_t(spark, data_dir)),
                      "request_id", "kind", "status", "reason")
 
 
 def occupancy_after_replay(spark, data_dir):
+    """Seats and occupancy of every screening after the replayed request log."""
     return box_office.occupancy_after_replay(_t(spark, data_dir))
 
 
 def rejection_summary(spark, data_dir):
+    """Replayed ticket and code requests counted by kind and outcome (accepted or rejection
+    reason)."""
     return box_office.rejection_summary(_t(spark, data_dir))
 
 
 def sold_out_waitlist(spark, data_dir):
+    """Ticket requests turned away as sold out, numbered per screening in arrival order."""
     return box_office.sold_out_waitlist(_t(spark, data_dir))
 
 
 def screening_demand(spark, data_dir):
+    """Per screening: requests received, accepted and turned away for lack of seats, against
+    seats at start."""
     return box_office.screening_demand(_t(spark, data_dir))
 
 
 def ticket_price_quotes(spark, data_dir):
+    """Final price of every ticket request from the screening price and tariff discount."""
     return reports.ticket_price_quotes(_t(spark, data_dir))
 
 
 def top_requested_screenings(spark, data_dir):
+    """The twenty screenings with the most ticket and code requests."""
     return reports.top_requested_screenings(_t(spark, data_dir))
 
 
 # ------------------------------------------------------------------ schedule
 
 def schedule_conflicts(spark, data_dir):
+    """Pairs of screenings of one room whose occupancy (film plus cleaning) overlaps."""
     return schedule.schedule_conflicts(_t(spark, data_dir))
 
 
 def schedule_screenings(spark, data_dir):
+    """Conflict-free schedule admitted in screening id order, with reasons for the rejected ones."""
     return schedule.schedule_screenings(_t(spark, data_dir)).select(
         "screening_id", "status", "reason", "free_at")
 
 
 def screening_agenda(spark, data_dir):
+    """Agenda of screenings with film, room, venue, end and room-free times and attendance."""
     return catalog.screening_agenda(_t(spark, data_dir))
 
 
 def screening_labels(spark, data_dir):
+    """Display labels per screening: duration, start, price in bolivianos, availability band."""
     return catalog.screening_labels(_t(spark, data_dir))
 
 
 def screening_occupancy(spark, data_dir):
+    """Occupancy of each screening from its seat counter, with a percent label."""
     return reports.screening_occupancy(_t(spark, data_dir))
 
 
 def venue_daily_load(spark, data_dir):
+    """Per venue and day: screenings, seats offered and taken, occupancy."""
     return reports.venue_daily_load(_t(spark, data_dir))
 
 
 # ------------------------------------------------------------------ catalogue
 
 def billboard(spark, data_dir):
+    """Showable films of the current edition with a sorted genre list."""
     return catalog.billboard(_t(spark, data_dir))
 
 
 def room_list(spark, data_dir):
+    """Rooms with venue and capacity."""
     return catalog.room_list(_t(spark, data_dir))
 
 
 def tariff_list(spark, data_dir):
+    """Tariffs with discount and purchase label."""
     return catalog.tariff_list(_t(spark, data_dir))
 
 
 def pass_type_list(spark, data_dir):
+    """Pass types with price and accesses."""
     return catalog.pass_type_list(_t(spark, data_dir))
 
 
 def attendee_accreditation(spark, data_dir):
+    """Attendees with full name, e-mail and current-edition accreditation or general public."""
     return catalog.attendee_accreditation(_t(spark, data_dir))
 
 
 def current_categories(spark, data_dir):
+    """Competition categories of the current edition."""
     return catalog.current_categories(_t(spark, data_dir))
 
 
 def category_competitors(spark, data_dir):
+    """Films competing in each current-edition category."""
     return catalog.category_competitors(_t(spark, data_dir))
 
 
 def category_jurors(spark, data_dir):
+    """Jurors of each current-edition category."""
     return catalog.category_jurors(_t(spark, data_dir))
 
 
 def category_feed(spark, data_dir):
+    """Per current-edition category, JSON arrays of competing films and jurors for the scoring
+    form."""
     return catalog.category_feed(_t(spark, data_dir))
 
 
 def film_timetable(spark, data_dir, as_of: _dt.date | str | None = None):
+    """Screenings of billboard films by day with Spanish labels, places and
+    availability; ``as_of`` is "today" (default: the current edition's
+    opening day)."""
     t = _t(spark, data_dir)
     if as_of is None:
         # "today" for a festival report: the opening day of the current edition
@@ -212,116 +265,147 @@ def film_timetable(spark, data_dir, as_of: _dt.date | str | None = None):
 
 
 def promoted_films(spark, data_dir, banners: dict[str, str] | None = None):
+    """Billboard films whose poster has a banner in the poster-to-banner map."""
     return catalog.promoted_films(_t(spark, data_dir), banners or DEFAULT_BANNERS)
 
 
 def read_published_view(spark, data_dir, name: str = "billboard"):
+    """A published view by whitelisted name (default: the billboard)."""
     return views.read_published_view(_t(spark, data_dir), name)
 
 
 def report_by_kind(spark, data_dir, kind: str = "ranking"):
+    """The report chosen by kind word: ranking, acta (award minutes) or financiero (revenue)."""
     return views.report_by_kind(_t(spark, data_dir), kind)
 
 
 # ------------------------------------------------------------------ ratings
 
 def record_jury_scores(spark, data_dir):
+    """Jury score requests decided in order; the first valid score per juror, film and category
+    wins."""
     return ratings.jury_score_decisions(_t(spark, data_dir)).select(
         "request_id", "status", "reason", "category_id", "film_id", "juror_id", "score",
         "comment")
 
 
 def upsert_reviews(spark, data_dir):
+    """One review per attendee and film: latest valid stars and comment, first review id kept."""
     return ratings.upsert_reviews(_t(spark, data_dir))
 
 
 def review_outcomes(spark, data_dir):
+    """Per public review request: rejected, inserted or updated, with the reply message."""
     return ratings.review_outcomes(_t(spark, data_dir))
 
 
 def review_summary(spark, data_dir):
+    """Per film, number of final reviews and average stars."""
     return reports.review_summary(_t(spark, data_dir))
 
 
 def review_list(spark, data_dir):
+    """Final reviews with reviewer names, for the film page."""
     return reports.review_list(_t(spark, data_dir))
 
 
 def rated_billboard(spark, data_dir):
+    """Billboard films with public rating and star string; films without reviews kept."""
     return reports.rated_billboard(_t(spark, data_dir))
 
 
 def award_minutes(spark, data_dir):
+    """Each category's winning film with the jury's average score and votes for it."""
     return reports.award_minutes(_t(spark, data_dir))
 
 
 def category_standings(spark, data_dir):
+    """Current-edition standings: jury average, votes and rank per film and category."""
     return reports.category_standings(_t(spark, data_dir))
 
 
 def jury_score_log(spark, data_dir):
+    """Accepted jury scores of the current edition with category, film and juror."""
     return reports.jury_score_log(_t(spark, data_dir))
 
 
 # ------------------------------------------------------------------ money and people
 
 def occupancy_ranking(spark, data_dir):
+    """Films of the current edition ranked by attendance (tickets plus redeemed codes) and room
+    occupancy."""
     return reports.occupancy_ranking(_t(spark, data_dir))
 
 
 def revenue_by_type_tariff(spark, data_dir):
+    """Units and money per sale type and tariff."""
     return reports.revenue_by_type_tariff(_t(spark, data_dir))
 
 
 def revenue_rollup(spark, data_dir):
+    """Revenue per sale type and tariff with subtotals per sale type and a grand total."""
     return reports.revenue_rollup(_t(spark, data_dir))
 
 
 def sales_list(spark, data_dir):
+    """Sales with buyer, sale type, payment method and status, and total."""
     return reports.sales_list(_t(spark, data_dir))
 
 
 def attendee_purchases(spark, data_dir):
+    """Every purchase with its concept (film and showing, or pass type), code, tariff and price."""
     return reports.attendee_purchases(_t(spark, data_dir))
 
 
 def invoice_detail(spark, data_dir):
+    """Full detail of every invoice: amounts, buyer, item, film, showing, room, venue, tariff,
+    payment."""
     return reports.invoice_detail(_t(spark, data_dir))
 
 
 def vat_split(spark, data_dir):
+    """Every sale total split into net amount and the 19 % VAT it includes."""
     return reports.vat_split(_t(spark, data_dir))
 
 
 def edition_summary(spark, data_dir):
+    """Per edition: films entered and cash sponsorship (empty without sponsorship records)."""
     return reports.edition_summary(_t(spark, data_dir))
 
 
 def film_scorecard(spark, data_dir):
+    """Per current-edition film: screenings, attendance, occupancy, public rating, jury scores,
+    awards."""
     return reports.film_scorecard(_t(spark, data_dir))
 
 
 def attendee_activity(spark, data_dir):
+    """Per attendee: tickets, passes, money spent, codes redeemed, reviews, last purchase."""
     return reports.attendee_activity(_t(spark, data_dir))
 
 
 def presale_curve(spark, data_dir):
+    """Tickets and revenue per edition by days before opening, with the running total."""
     return reports.presale_curve(_t(spark, data_dir))
 
 
 def account_email_collisions(spark, data_dir):
+    """Accounts whose e-mails collide once trimmed and lower-cased, with the account kept."""
     return reports.account_email_collisions(_t(spark, data_dir))
 
 
 def approx_distinct_buyers(spark, data_dir):
+    """Estimated distinct ticket holders per film (HyperLogLog, about 1 % error)."""
     return reports.approx_distinct_buyers(_t(spark, data_dir))
 
 
 def approx_lead_time_quantiles(spark, data_dir):
+    """Estimated median, 90th and 99th percentile hours from purchase to screening per edition."""
     return reports.approx_lead_time_quantiles(_t(spark, data_dir))
 
 
 def pass_usage(spark, data_dir):
+    """Per pass sale: accesses granted, codes issued and used, codes left, first and last use."""
     return reports.pass_usage(_t(spark, data_dir))
 
 
@@ -335,6 +419,8 @@ def _out(spark, out_dir, label):
 
 
 def stream_ticket_admission(spark, data_dir, out_dir: str | None = None):
+    """Ticket admission as a stream with seats per screening kept as state; equals the batch
+    result."""
     from marquee.streaming import admission as st
     return st.stream_ticket_admission(
         spark, data_dir, sources.table_glob(data_dir, "box_office_requests"),
@@ -342,6 +428,7 @@ def stream_ticket_admission(spark, data_dir, out_dir: str | None = None):
 
 
 def stream_box_office_replay(spark, data_dir, out_dir: str | None = None):
+    """Tickets and redemptions as a stream over one shared seat ledger; equals the batch replay."""
     from marquee.streaming import admission as st
     return st.stream_box_office_replay(
         spark, data_dir, sources.table_glob(data_dir, "box_office_requests"),
@@ -349,6 +436,7 @@ def stream_box_office_replay(spark, data_dir, out_dir: str | None = None):
 
 
 def stream_review_upsert(spark, data_dir, out_dir: str | None = None):
+    """Reviews merged continuously into the reviews table; equals the batch merge."""
     from marquee.streaming import ratings as st
     return st.stream_review_upsert(
         spark, data_dir, sources.table_glob(data_dir, "rating_requests"),
@@ -356,6 +444,8 @@ def stream_review_upsert(spark, data_dir, out_dir: str | None = None):
 
 
 def stream_jury_scores(spark, data_dir, out_dir: str | None = None):
+    """Jury scores recorded continuously, first valid score per key wins; equals the batch
+    result."""
     from marquee.streaming import ratings as st
     return st.stream_jury_scores(
         spark, data_dir, sources.table_glob(data_dir, "rating_requests"),
@@ -363,6 +453,7 @@ def stream_jury_scores(spark, data_dir, out_dir: str | None = None):
 
 
 def stream_request_counts(spark, data_dir, out_dir: str | None = None):
+    """Requests per kind and day, counted continuously and corrected when late rows arrive."""
     from marquee.streaming import counts as st
     return st.stream_request_counts(
         spark, sources.table_glob(data_dir, "box_office_requests"),
