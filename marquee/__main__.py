@@ -18,11 +18,13 @@ from marquee.session import build_session
 
 
 def job_names() -> list[str]:
+    """Names of the runnable jobs."""
     return sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                   if f.__module__ == jobs.__name__ and not n.startswith("_"))
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and write its rows as Parquet."""
     parser = argparse.ArgumentParser(prog="marquee")
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("data_dir", nargs="?")

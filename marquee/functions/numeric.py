@@ -37,6 +37,7 @@ def half_up_ratio(num: Column, den: Column, places: int,
 
 
 def money(c: Column) -> Column:
+    """Cast to the money type, decimal(10,2)."""
     return c.cast(MONEY)
 
 
@@ -55,6 +56,7 @@ def net_of_vat(total: Column) -> Column:
 
 
 def vat_of(total: Column) -> Column:
+    """VAT included in a total: total minus its net amount."""
     return (total - net_of_vat(total)).cast(MONEY)
 
 

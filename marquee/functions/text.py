@@ -26,6 +26,7 @@ def folded(c: Column) -> Column:
 
 
 def caseless(c: Column) -> Column:
+    """Value compared ignoring case and trailing blanks (accents count)."""
     return F.collate(c, CASELESS)
 
 

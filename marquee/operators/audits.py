@@ -67,6 +67,7 @@ def _counts_per_table(t: Tables, rules: dict, label: str) -> DataFrame:
 
 
 def check_violations(t: Tables) -> DataFrame:
+    """Broken rows per row rule; every rule of a table counted in one aggregate pass."""
     return _counts_per_table(t, CHECK_RULES, "violations")
 
 
@@ -98,6 +99,8 @@ UNIQUE_KEYS: list[tuple[str, str, list[str]]] = [
 
 
 def duplicate_keys(t: Tables) -> DataFrame:
+    """Per key, values held by several rows and the rows holding them; text keys
+    grouped under a case-, accent- and trailing-blank-blind collation."""
     parts = []
     for key_name, tbl, cols in UNIQUE_KEYS:
         df = t.get(tbl)
@@ -127,6 +130,8 @@ def _orphans(name: str, child: DataFrame, col: str, parent: DataFrame, pcol: str
 
 
 def orphans(t: Tables) -> DataFrame:
+    """References without a parent row per relation (anti joins; null references
+    exempt), plus category winners that do not compete in their category."""
     e, f, c = t.editions, t.films, t.categories
     listed = f.select(F.explode("category_ids").alias("category_ids"))
     parts = [
@@ -169,6 +174,7 @@ REQUIRED_FIELDS = [
 
 
 def request_fields(t: Tables) -> DataFrame:
+    """Distinct requests missing a field their kind needs, all pairs in one pass."""
     r = t.box_office_requests.dropDuplicates(["request_id"])
 
     def missing(field: str) -> Column:
@@ -183,6 +189,8 @@ def request_fields(t: Tables) -> DataFrame:
 
 
 def enum_domains(t: Tables) -> DataFrame:
+    """Values outside each enumerated column's labels (case and trailing blanks
+    ignored), one pass per table."""
     parts = []
     by_table: dict[str, list[str]] = {}
     for key in ENUMS:
@@ -199,6 +207,7 @@ def enum_domains(t: Tables) -> DataFrame:
 # ------------------------------------------------------------- money
 
 def sale_reconciliation(t: Tables) -> DataFrame:
+    """(sale_id, issue) for every payment, invoice or line mismatch of a sale."""
     r = t.receipts
     issues = F.array(
         F.when(F.col("payment_status").isNull(), F.lit("no_payment")),
@@ -211,6 +220,7 @@ def sale_reconciliation(t: Tables) -> DataFrame:
 
 
 def invoice_arithmetic(t: Tables) -> DataFrame:
+    """(sale_id, issue) for invoices whose parts or net amount are wrong."""
     r = t.receipts.filter(F.col("invoice_number").isNotNull())
     issues = F.array(
         F.when((F.col("invoice_subtotal") + F.col("invoice_tax")) != F.col("invoice_total"),
@@ -223,6 +233,8 @@ def invoice_arithmetic(t: Tables) -> DataFrame:
 # ------------------------------------------------------------- seats, codes, dates
 
 def seat_reconciliation(t: Tables) -> DataFrame:
+    """Screenings whose stored counter is null or differs from capacity minus
+    tickets and redeemed codes."""
     from marquee.plans.reports import attendance_by_screening
     s = t.screenings.join(t.rooms.select("room_id", "capacity"), "room_id")
     att = attendance_by_screening(t)
@@ -236,6 +248,7 @@ def seat_reconciliation(t: Tables) -> DataFrame:
 
 
 def code_lifecycle(t: Tables) -> DataFrame:
+    """(issue, id) for inconsistent code use records and over-issued passes."""
     c = t.access_codes
     status = t.receipts.select("sale_id", "pass_status")
     cc = c.join(status, "sale_id", "left")
@@ -256,6 +269,7 @@ def code_lifecycle(t: Tables) -> DataFrame:
 
 
 def screening_dates(t: Tables) -> DataFrame:
+    """Screenings whose start date lies outside their film's edition."""
     films = t.films.select("film_id", "edition_id")
     eds = F.broadcast(t.editions.select("edition_id", "starts_on", "ends_on"))
     s = t.screenings.join(films, "film_id").join(eds, "edition_id")

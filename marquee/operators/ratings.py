@@ -19,6 +19,7 @@ REVIEW_KEY = ["rater_id", "film_id"]
 
 
 def rating_requests_of(t: Tables, source: str) -> DataFrame:
+    """Distinct rating requests of one source ('public' or 'jury')."""
     return distinct_requests(t.rating_requests.filter(F.col("source") == source))
 
 
@@ -61,6 +62,7 @@ def jury_score_decisions(t: Tables) -> DataFrame:
 
 
 def accepted_scores(t: Tables) -> DataFrame:
+    """Jury scores accepted in request order (first valid score per key)."""
     return jury_score_decisions(t).filter(F.col("status") == "accepted")
 
 
@@ -93,6 +95,7 @@ def review_decisions(t: Tables) -> DataFrame:
 
 
 def review_outcomes(t: Tables) -> DataFrame:
+    """Per public request: status, reason, insert/update and the reply message."""
     d = review_decisions(t)
     tail = F.concat(F.lit('de "'), F.col("title"), F.lit('": '),
                     F.col("rating").cast("string"), F.lit(" de 5 estrellas"))
@@ -138,5 +141,6 @@ def final_reviews(t: Tables) -> DataFrame:
 
 
 def upsert_reviews(t: Tables) -> DataFrame:
+    """The merged reviews table in its stored shape."""
     return final_reviews(t).select("review_id", "attendee_id", "film_id", "stars",
                                    "comment", "reviewed_at")

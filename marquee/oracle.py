@@ -13,6 +13,7 @@ SQL_DIR = Path(__file__).parent / "plans" / "sql"
 
 
 def load_oracle_sql() -> dict[str, str]:
+    """Read every reference SQL file, keyed by job name."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
 
 

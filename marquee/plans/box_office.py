@@ -97,6 +97,7 @@ def issue_pass_codes(t: Tables, keyed: DataFrame | None = None) -> DataFrame:
 
 
 def seats_after_admission(t: Tables, decided: DataFrame | None = None) -> DataFrame:
+    """Seat counter of every screening before and after the accepted tickets."""
     decided = adm.admit_tickets(t) if decided is None else decided
     taken = (decided.filter(F.col("status") == "accepted").groupBy("screening_id")
              .agg(F.count(F.lit(1)).alias("tickets_accepted")))
@@ -111,6 +112,7 @@ def seats_after_admission(t: Tables, decided: DataFrame | None = None) -> DataFr
 
 
 def occupancy_after_replay(t: Tables) -> DataFrame:
+    """Seats and occupancy of each screening after the replayed request log."""
     out = adm.replay_box_office(t).filter(F.col("status") == "accepted")
     per = out.groupBy("screening_id").agg(
         F.count_if(F.col("kind") == "ticket").alias("tickets_accepted"),
@@ -129,6 +131,7 @@ def occupancy_after_replay(t: Tables) -> DataFrame:
 
 
 def rejection_summary(t: Tables) -> DataFrame:
+    """Replayed requests counted per kind and outcome."""
     out = adm.replay_box_office(t)
     return (out.groupBy("kind", F.coalesce("reason", F.lit("accepted")).alias("outcome"))
             .agg(F.count(F.lit(1)).alias("requests")))
@@ -153,6 +156,7 @@ def sold_out_waitlist(t: Tables) -> DataFrame:
 
 
 def screening_demand(t: Tables) -> DataFrame:
+    """Requests, acceptances and sold-out turn-aways per requested screening."""
     out = adm.replay_box_office(t)
     per = out.filter(F.col("screening_id").isNotNull()).groupBy("screening_id").agg(
         F.count(F.lit(1)).alias("requests"),

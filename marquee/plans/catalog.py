@@ -26,6 +26,7 @@ def current_edition(t: Tables) -> DataFrame:
 
 
 def showable(status) -> "F.Column":
+    """True for film statuses that may be put on screen (case ignored)."""
     return F.lower(status).isin([s.lower() for s in SHOWABLE_STATUSES])
 
 
@@ -47,6 +48,7 @@ def _genre_list(genres) -> "F.Column":
 
 
 def billboard(t: Tables) -> DataFrame:
+    """Billboard films with their fields, edition year and sorted genre list."""
     return billboard_films(t).select(
         "film_id", "title", "production_year", "duration_min", "country", "synopsis",
         "rating", "format", "status", "poster", "edition",
@@ -54,19 +56,23 @@ def billboard(t: Tables) -> DataFrame:
 
 
 def room_list(t: Tables) -> DataFrame:
+    """Rooms with venue and capacity."""
     return t.rooms.select("room_id", "room_name", "venue_name", "capacity")
 
 
 def tariff_list(t: Tables) -> DataFrame:
+    """Tariffs with their purchase label."""
     return t.tariffs.select("tariff_id", "name", "discount_pct",
                             tx.tariff_label(F.col("name"), F.col("discount_pct")).alias("label"))
 
 
 def pass_type_list(t: Tables) -> DataFrame:
+    """Pass types with price and accesses."""
     return t.pass_types.select("pass_type_id", "name", "description", "base_price", "accesses")
 
 
 def attendee_accreditation(t: Tables) -> DataFrame:
+    """Attendees with their current-edition accreditation or general public."""
     cur = current_edition(t).select(F.col("edition_id").alias("_cur"))
     a = t.attendees.join(cur, F.col("accreditation_edition_id") == F.col("_cur"), "left")
     accredited = F.col("_cur").isNotNull() & F.col("accreditation_kind").isNotNull()
@@ -79,11 +85,13 @@ def attendee_accreditation(t: Tables) -> DataFrame:
 
 
 def current_category_rows(t: Tables) -> DataFrame:
+    """Categories of the current edition (a fixed, broadcast table)."""
     cur = current_edition(t).select("edition_id", F.col("year").alias("edition"))
     return F.broadcast(t.categories.join(cur, "edition_id"))
 
 
 def current_categories(t: Tables) -> DataFrame:
+    """Current-edition categories with the edition year."""
     return current_category_rows(t).select("category_id", "name", "description", "edition")
 
 
@@ -96,6 +104,7 @@ def category_competitors(t: Tables) -> DataFrame:
 
 
 def category_jurors(t: Tables) -> DataFrame:
+    """Distinct jurors of each current-edition category."""
     return (current_category_rows(t)
             .select("category_id", F.explode(F.array_distinct("juror_ids")).alias("juror_id"))
             .filter(F.col("juror_id").isNotNull()))
@@ -134,6 +143,7 @@ def _screenings_full(t: Tables) -> DataFrame:
 
 
 def screening_agenda(t: Tables) -> DataFrame:
+    """Screenings with film, room, venue, end and free times and attendance."""
     s = _screenings_full(t)
     dur = F.col("duration_min").cast("int")
     return s.select(
@@ -146,6 +156,7 @@ def screening_agenda(t: Tables) -> DataFrame:
 
 
 def screening_labels(t: Tables) -> DataFrame:
+    """Duration, start, price and availability labels of each screening."""
     s = _screenings_full(t)
     return s.select(
         "screening_id",

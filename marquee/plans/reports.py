@@ -53,6 +53,7 @@ def occupancy_by_film(t: Tables, films: DataFrame) -> DataFrame:
 
 
 def occupancy_ranking(t: Tables) -> DataFrame:
+    """Current-edition films with screenings, attendance, capacity and occupancy."""
     cur = current_edition(t).select("edition_id")
     films = t.films.join(cur, "edition_id").select("film_id", "title")
     occ = occupancy_by_film(t, films)
@@ -61,6 +62,7 @@ def occupancy_ranking(t: Tables) -> DataFrame:
 
 
 def screening_occupancy(t: Tables) -> DataFrame:
+    """Occupancy of each screening from its seat counter, as a percent label."""
     films = t.films.select("film_id", "title")
     s = t.screenings.join(films, "film_id").join(t.rooms.select("room_id", "room_name", "capacity"),
                                                  "room_id")
@@ -72,6 +74,7 @@ def screening_occupancy(t: Tables) -> DataFrame:
 
 
 def venue_daily_load(t: Tables) -> DataFrame:
+    """Screenings, seats offered and taken and occupancy per venue and day."""
     s = _screenings_in_rooms(t).withColumn("day", F.to_date("starts_at"))
     att = attendance_by_screening(t).select("screening_id", "attendance")
     g = (s.join(att, "screening_id", "left").groupBy("venue_id", "day")
@@ -90,6 +93,7 @@ def _score_stats(scores: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def award_minutes(t: Tables) -> DataFrame:
+    """Winning film of each awarded category with jury average and votes."""
     cats = t.categories.filter(F.col("winner_film_id").isNotNull())
     eds = F.broadcast(t.editions.select("edition_id", F.col("year").alias("edition")))
     films = t.films.select(F.col("film_id").alias("winner_film_id"),
@@ -105,6 +109,8 @@ def award_minutes(t: Tables) -> DataFrame:
 
 
 def category_standings(t: Tables) -> DataFrame:
+    """Jury average, votes and rank of each film in each current category;
+    ranks compare exact means, not rounded ones."""
     cats = current_category_rows(t).select("category_id", F.col("name").alias("category"))
     films = t.films.select("film_id", "title")
     stats = _score_stats(ratings.accepted_scores(t).join(cats.select("category_id"), "category_id"),
@@ -120,6 +126,7 @@ def category_standings(t: Tables) -> DataFrame:
 
 
 def jury_score_log(t: Tables) -> DataFrame:
+    """Accepted current-edition jury scores with category, film and juror."""
     cats = current_category_rows(t).select("category_id", F.col("name").alias("category"))
     films = t.films.select("film_id", "title")
     s = ratings.accepted_scores(t).join(cats, "category_id").join(films, "film_id")
@@ -136,12 +143,14 @@ def _review_stats(t: Tables) -> DataFrame:
 
 
 def review_summary(t: Tables) -> DataFrame:
+    """Final review count and average stars per film."""
     s = _review_stats(t)
     return s.select("film_id", "reviews",
                     num.half_up_ratio(F.col("_stars"), F.col("reviews"), 1).alias("average"))
 
 
 def review_list(t: Tables) -> DataFrame:
+    """Final reviews with the reviewer's name."""
     people = t.attendees.select("attendee_id", "first_name", "last_name")
     r = ratings.final_reviews(t).join(people, "attendee_id")
     return r.select("review_id", "film_id", "attendee_id",
@@ -150,6 +159,7 @@ def review_list(t: Tables) -> DataFrame:
 
 
 def rated_billboard(t: Tables) -> DataFrame:
+    """Billboard films with review count, average and star string."""
     films = billboard_films(t).select("film_id", "title", "poster")
     r = films.join(_review_stats(t), "film_id", "left")
     avg = num.half_up_ratio(F.col("_stars"), F.col("reviews"), 1)
@@ -166,6 +176,7 @@ def _receipts_with_tariff(t: Tables) -> DataFrame:
 
 
 def revenue_by_type_tariff(t: Tables) -> DataFrame:
+    """Units and total per sale type and tariff (folded text grouping)."""
     r = _receipts_with_tariff(t)
     g = r.groupBy(tx.folded(F.col("sale_type")).alias("_st"), tx.folded(F.col("tariff")).alias("_tn")) \
         .agg(F.count(F.lit(1)).alias("units"), F.sum("price_paid").alias("total"))
@@ -175,6 +186,7 @@ def revenue_by_type_tariff(t: Tables) -> DataFrame:
 
 
 def revenue_rollup(t: Tables) -> DataFrame:
+    """Rollup of units and totals by sale type and tariff, labelled by grouping()."""
     r = _receipts_with_tariff(t).select(
         tx.folded(F.col("sale_type")).alias("_st"), tx.folded(F.col("tariff")).alias("_tn"),
         "price_paid")
@@ -197,12 +209,14 @@ def sale_type_ordinal(c) -> "F.Column":
 
 
 def vat_split(t: Tables) -> DataFrame:
+    """Net amount and VAT of every sale total."""
     return t.receipts.select("sale_id", "total",
                              num.net_of_vat(F.col("total")).alias("subtotal"),
                              num.vat_of(F.col("total")).alias("tax"))
 
 
 def ticket_price_quotes(t: Tables) -> DataFrame:
+    """Quoted price of every ticket request, or why it cannot be quoted."""
     req = (t.box_office_requests.filter(F.col("kind") == "ticket")
            .select("request_id", "screening_id", "tariff_id").dropDuplicates(["request_id"]))
     s = t.screenings.select("screening_id", "base_price").withColumn("_s", F.lit(True))
@@ -216,6 +230,7 @@ def ticket_price_quotes(t: Tables) -> DataFrame:
 
 
 def sales_list(t: Tables) -> DataFrame:
+    """Sales with buyer name, type, payment and total."""
     people = t.attendees.select("attendee_id", "first_name", "last_name")
     r = t.receipts.join(people, "attendee_id")
     return r.select("sale_id", "sold_at",
@@ -228,6 +243,7 @@ def _pass_concept(name, accesses) -> "F.Column":
 
 
 def attendee_purchases(t: Tables) -> DataFrame:
+    """Every purchase with its concept, showing, code, tariff and price."""
     r = _receipts_with_tariff(t)
     types = F.broadcast(t.pass_types.select("pass_type_id", F.col("name").alias("_pname"),
                                             "accesses").withColumn("_pt", F.lit(True)))
@@ -245,6 +261,7 @@ def attendee_purchases(t: Tables) -> DataFrame:
 
 
 def invoice_detail(t: Tables) -> DataFrame:
+    """Every invoice joined to buyer, item, film, showing, room, venue, tariff."""
     people = t.attendees.select("attendee_id", "first_name", "last_name", "email")
     tariffs = F.broadcast(t.tariffs.select("tariff_id", F.col("name").alias("tariff")))
     types = F.broadcast(t.pass_types.select("pass_type_id", F.col("name").alias("_pname"),
@@ -278,6 +295,7 @@ def invoice_detail(t: Tables) -> DataFrame:
 # ----------------------------------------------------------- per entity
 
 def film_scorecard(t: Tables) -> DataFrame:
+    """Per current-edition film: occupancy, public rating, jury scores, awards."""
     cur = current_edition(t).select("edition_id")
     films = t.films.join(cur, "edition_id").select("film_id", "title")
     occ = occupancy_by_film(t, films)
@@ -301,6 +319,7 @@ def film_scorecard(t: Tables) -> DataFrame:
 
 
 def attendee_activity(t: Tables) -> DataFrame:
+    """Per attendee: tickets, passes, spend, codes redeemed, reviews, last buy."""
     buys = t.receipts.groupBy("attendee_id").agg(
         F.count_if(F.col("sale_type") == "Entrada").alias("tickets"),
         F.count_if(F.col("sale_type") == "Abono").alias("passes"),
@@ -329,6 +348,8 @@ def _ticket_receipts_in_editions(t: Tables) -> DataFrame:
 
 
 def presale_curve(t: Tables) -> DataFrame:
+    """Tickets and revenue by days before opening with the running total
+    (a window over one edition's days, a small group)."""
     r = _ticket_receipts_in_editions(t).withColumn(
         "days_before", F.datediff(F.col("starts_on"), F.to_date("sold_at")).cast("int"))
     g = r.groupBy("edition", "days_before").agg(F.count(F.lit(1)).alias("tickets"),
@@ -341,6 +362,7 @@ def presale_curve(t: Tables) -> DataFrame:
 
 
 def approx_lead_time_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
+    """Approximate lead-time quantiles per edition (percentile_approx)."""
     r = _ticket_receipts_in_editions(t).withColumn(
         "lead_hours",
         F.timestamp_diff("MICROSECOND", F.col("sold_at"), F.col("starts_at")) / F.lit(3.6e9))
@@ -351,6 +373,7 @@ def approx_lead_time_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
 
 
 def approx_distinct_buyers(t: Tables, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct ticket holders per film (HyperLogLog++)."""
     shows = t.screenings.select("screening_id", "film_id")
     r = t.receipts.filter(F.col("screening_id").isNotNull()).join(shows, "screening_id")
     return r.groupBy("film_id").agg(
@@ -358,6 +381,7 @@ def approx_distinct_buyers(t: Tables, rsd: float = 0.01) -> DataFrame:
 
 
 def account_email_collisions(t: Tables) -> DataFrame:
+    """Accounts sharing a trimmed, lower-cased e-mail, with the kept account."""
     a = t.attendees.select("attendee_id",
                            F.lower(F.trim(F.col("email"), F.lit(" "))).alias("normalized_email"))
     g = a.groupBy("normalized_email").agg(F.min("attendee_id").alias("keeper_id"),
@@ -367,6 +391,8 @@ def account_email_collisions(t: Tables) -> DataFrame:
 
 
 def top_requested_screenings(t: Tables, top: int = 20) -> DataFrame:
+    """Top screenings by distinct ticket and code requests; the ranked limit
+    runs as a distributed top-k."""
     r = (t.box_office_requests.filter(F.col("kind").isin("ticket", "code")
                                       & F.col("screening_id").isNotNull())
          .select("request_id", "screening_id").distinct())

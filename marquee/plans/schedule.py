@@ -11,6 +11,7 @@ from marquee.sources.tables import Tables
 
 
 def schedule_conflicts(t: Tables) -> DataFrame:
+    """Overlapping screening pairs of each room with the overlap in minutes."""
     iv = occupancy_intervals(t.screenings, t.films)
     return conflict_pairs(iv).select(
         "room_id", F.col("a").alias("screening_a"), F.col("b").alias("screening_b"),

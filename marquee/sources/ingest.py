@@ -24,6 +24,7 @@ INGEST_TABLES = ["editions", "tariffs", "pass_types", "categories", "rooms", "fi
 
 
 def rules_of(table: str) -> list[tuple[str, Column]]:
+    """(name, rule) pairs checked at ingest for one table."""
     rules = {**CHECK_RULES, **INGEST_LABEL_RULES}
     return [(name, rule()) for name, (tbl, rule) in rules.items() if tbl == table]
 
@@ -72,4 +73,5 @@ def ingest_festival_tables(t: Tables, out_dir: str | None = None) -> DataFrame:
 
 
 def declared_schema(table: str):
+    """The declared schema of a table."""
     return SCHEMAS[table]

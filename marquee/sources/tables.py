@@ -10,6 +10,7 @@ from marquee.sources.schemas import SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a table's Parquet data in a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 

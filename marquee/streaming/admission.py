@@ -145,6 +145,7 @@ def replay_batch(t: Tables, batch: DataFrame, batch_id: int, out_dir: str) -> No
 
 def stream_box_office_replay(spark: SparkSession, data_dir: str, source: str,
                              out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the shared-ledger replay stream over ``source`` to its end; return all decisions."""
     t = Tables(spark, data_dir)
     stream = request_stream(spark, source, "box_office_requests", max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(

@@ -22,6 +22,7 @@ DEFAULT_LATENESS = "30 days"
 def request_count_stream(requests: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
     # watermarks need a zoned timestamp; the day itself is taken from the
     # zone-less request_ts, so it never depends on the session time zone
+    """Streaming counts of distinct requests per kind and day."""
     unique = (requests.withColumn("_event_ts", F.col("request_ts").cast("timestamp_ltz"))
               .withWatermark("_event_ts", lateness)
               .dropDuplicatesWithinWatermark(["request_id"]))
@@ -32,6 +33,7 @@ def request_count_stream(requests: DataFrame, lateness: str = DEFAULT_LATENESS)
 def stream_request_counts(spark: SparkSession, source: str, out_dir: str,
                           lateness: str = DEFAULT_LATENESS,
                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the count stream to its end; return the latest count per kind and day."""
     counts = request_count_stream(
         request_stream(spark, source, "box_office_requests", max_files_per_trigger), lateness)
 

@@ -62,6 +62,7 @@ def decide_score_group(key, frames, state):
 
 
 def jury_score_stream(t: Tables, requests: DataFrame) -> DataFrame:
+    """Streaming jury decisions keyed by (category, film, juror)."""
     jury = requests.filter(F.col("source") == "jury")
     checked = ratings.static_score_checks(t, jury).select(
         "request_id", "category_id", "film_id", "rater_id", "rating",
@@ -73,6 +74,7 @@ def jury_score_stream(t: Tables, requests: DataFrame) -> DataFrame:
 
 def stream_jury_scores(spark: SparkSession, data_dir: str, source: str,
                        out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the jury stream over ``source`` to its end; return all decisions."""
     t = Tables(spark, data_dir)
     scores = jury_score_stream(
         t, request_stream(spark, source, "rating_requests", max_files_per_trigger))
@@ -93,6 +95,7 @@ def _previous_reviews(spark: SparkSession, out_dir: str, batch_id: int):
 
 
 def merge_review_batch(t: Tables, batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Merge one micro-batch of public reviews into the previous reviews table."""
     spark = batch.sparkSession
     stored, last = _previous_reviews(spark, out_dir, batch_id)
     last_id = last.first()["last_id"]
@@ -121,6 +124,7 @@ def latest_batch(spark: SparkSession, out_dir: str, part: str) -> int | None:
 
 def stream_review_upsert(spark: SparkSession, data_dir: str, source: str, out_dir: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the review stream to its end; return the final reviews table."""
     t = Tables(spark, data_dir)
     stream = request_stream(spark, source, "rating_requests", max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(

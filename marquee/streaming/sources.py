@@ -39,4 +39,5 @@ def run_to_end(writer, checkpoint: str):
 
 
 def batch_path(root: str, part: str, batch_id: int) -> str:
+    """Folder of one batch's output under a part of ``root``."""
     return os.path.join(root, part, f"batch_id={batch_id}")
