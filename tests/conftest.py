@@ -69,7 +69,11 @@ def make_tables(spark, **rows):
     """A Tables handle over small in-memory tables; unnamed tables are empty."""
     from marquee.sources.schemas import SCHEMAS
     from marquee.sources.tables import Tables
-    frames = {name: spark.createDataFrame(rows.get(name, []), SCHEMAS[name]) for name in SCHEMAS}
+    frames = {}
+    for name, schema in SCHEMAS.items():
+        df = spark.createDataFrame(rows.get(name, []), schema)
+        # materialise once so later jobs read checkpoint files, not Python rows
+        frames[name] = df.checkpoint(eager=True) if rows.get(name) else df
     return Tables(spark, "/nonexistent", frames)
 
 
