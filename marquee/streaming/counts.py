@@ -11,9 +11,10 @@ arrive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.sources import sinks
 from marquee.streaming.sources import batch_path, request_stream, run_to_end
 
 DEFAULT_LATENESS = "30 days"
@@ -47,7 +48,7 @@ def stream_request_counts(spark: SparkSession, source: str, out_dir: str,
 
 def latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per (kind, day) the count of the latest batch that updated it."""
-    updates = spark.read.parquet(f"{out_dir}/updates")
-    w = Window.partitionBy("kind", "day").orderBy(F.desc("batch_id"))
-    return (updates.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
-            .select("kind", "day", F.col("requests").cast("long").alias("requests")))
+    updates = spark.read.parquet(f"{out_dir}/updates").select("kind", "day", "requests",
+                                                              "batch_id")
+    latest = sinks.latest_per_key(updates, ["kind", "day"], "batch_id")
+    return latest.select("kind", "day", F.col("requests").cast("long").alias("requests"))

@@ -90,3 +90,20 @@ def test_rerun_after_finish_changes_nothing(spark, sf001, split_requests):
     again = _rows(st_adm.stream_box_office_replay(spark, sf001, split_requests[0], out, 2),
                   ["request_id", "status", "reason"])
     assert first == again
+
+
+def test_ticket_stream_restart_admits_nothing_twice(spark, sf001, split_requests):
+    import shutil
+    # first run sees only the first two files; the restart sees all four
+    out = tempfile.mkdtemp(prefix="marquee-stream-out-")
+    partial = tempfile.mkdtemp(prefix="marquee-stream-src-")
+    files = sorted(os.listdir(split_requests[0]))
+    for name in files[:2]:
+        shutil.copy2(os.path.join(split_requests[0], name), os.path.join(partial, name))
+    st_adm.stream_ticket_admission(spark, sf001, partial, out, 1)
+    for name in files[2:]:
+        shutil.copy2(os.path.join(split_requests[0], name), os.path.join(partial, name))
+    got = st_adm.stream_ticket_admission(spark, sf001, partial, out, 1)
+    cols = ["request_id", "status", "reason", "price_paid"]
+    assert got.count() == got.select("request_id").distinct().count()
+    assert _rows(got, cols) == _rows(admission.admit_tickets(Tables(spark, sf001)), cols)
