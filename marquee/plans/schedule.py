@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.intervals import conflict_pairs, greedy_by_id, occupancy_intervals
 from marquee.plans.catalog import showable
+from marquee.session import checkpoint_dir
 from marquee.sources.tables import Tables
 
 
@@ -37,7 +38,10 @@ def schedule_screenings(t: Tables, max_rounds: int | None = None) -> DataFrame:
                    .when(F.col("base_price") < 0, "invalid_price"))
     s = s.withColumn("_film_reason", film_reason).withColumn("_late_reason", late_reason)
     candidates = s.filter(F.col("_film_reason").isNull() & F.col("_late_reason").isNull())
-    edges = conflict_pairs(occupancy_intervals(t.screenings, t.films))
+    checkpoint_dir(t.spark)
+    # the conflict edges feed both the greedy rounds and the room_busy reasons
+    edges = conflict_pairs(occupancy_intervals(t.screenings, t.films)).select("a", "b") \
+        .checkpoint(eager=True)
     admitted = greedy_by_id(candidates.select("screening_id"), edges, max_rounds)
     busy = (edges.join(admitted.withColumnRenamed("screening_id", "a"), "a")
             .select(F.col("b").alias("screening_id")).distinct().withColumn("_busy", F.lit(True)))
