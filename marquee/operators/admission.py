@@ -138,7 +138,7 @@ def _seat_bound(*frames: DataFrame) -> int | None:
     return bound
 
 
-def _seat_ok(df: DataFrame) -> "F.Column":
+def _seat_ok() -> "F.Column":
     """A seat is free when this request comes: no limit known, or id <= T."""
     return (F.col("seats_start").isNull()
             | ((F.col("seats_start") > 0)
@@ -182,7 +182,7 @@ def solve_ledger(ticket_cands: DataFrame, code_cands: DataFrame | None,
     rounds = 0
     while True:
         rounds += 1
-        seated = codes.join(thresholds, "screening_id", "left").filter(_seat_ok(codes))
+        seated = codes.join(thresholds, "screening_id", "left").filter(_seat_ok())
         first = seated.groupBy("code_key").agg(F.min("request_id").alias("first_ok"))
         accepted_codes = (seated.join(first, "code_key")
                           .filter(F.col("request_id") == F.col("first_ok")).select(*cols))
@@ -211,7 +211,7 @@ def _seat_capacity_or_open(df: DataFrame) -> DataFrame:
 
 def _ticket_decisions(checked: DataFrame, thresholds: DataFrame) -> DataFrame:
     r = checked.join(thresholds, "screening_id", "left")
-    sold_out = ~_seat_ok(r)
+    sold_out = ~_seat_ok()
     reason = (F.when(~F.col("attendee_ok"), "attendee_not_found")
               .when(~F.col("screening_ok"), "screening_not_found")
               .when(sold_out, "sold_out")
@@ -228,7 +228,7 @@ def _code_decisions(checked: DataFrame, solution: LedgerSolution) -> DataFrame:
     reason = (F.when(~F.col("code_ok"), "code_not_found")
               .when(reused, "code_used")
               .when(~F.col("screening_ok"), "screening_not_found")
-              .when(~_seat_ok(r), "sold_out"))
+              .when(~_seat_ok(), "sold_out"))
     return r.withColumn("reason", reason).withColumn(
         "status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected"))
 
