@@ -65,17 +65,25 @@ def accepted_schedule(decisions: DataFrame) -> DataFrame:
 
 def reschedule_screenings(t: Tables, changes: DataFrame,
                           max_rounds: int | None = None) -> DataFrame:
-    """Batch rescheduling of stored screenings.
+    """Batch rescheduling of stored screenings, in change order.
 
     ``changes``: change_id (order of arrival), screening_id and the new
-    room_id / starts_at / film_id (null keeps the stored value).  A change
-    that alters none of the three is accepted without checks.  A moved
-    screening must not overlap, in its room, any screening that this batch
-    leaves in place nor an earlier accepted move; it never conflicts with
-    itself.  Reasons: screening_not_found, film_not_found, room_busy.
-    Returns change_id, screening_id, status, reason, action ('moved' or
-    'unchanged') and the new room_id, starts_at, film_id.
+    room_id / starts_at / film_id (null keeps the stored value); one change per
+    screening.  A change that alters none of the three is accepted without
+    checks.  A move is checked, in its room, against every other screening
+    where it stands when the move comes: its stored slot, or its new slot if
+    an earlier move of it was accepted; it never conflicts with itself.
+    Reasons: screening_not_found, film_not_found, room_busy.
+
+    Moves depend on earlier moves in two ways (an accepted earlier move blocks
+    at its new slot, a rejected one at its old slot), so acceptance is the
+    unique fixed point of those rules, iterated with checkpoints; each status
+    depends only on earlier changes.  Returns change_id, screening_id, status,
+    reason, action ('moved' or 'unchanged') and the new room_id, starts_at,
+    film_id.
     """
+    spark = t.spark
+    checkpoint_dir(spark)
     stored = t.screenings.select("screening_id", "film_id", "room_id", "starts_at")
     c = (changes.alias("c").join(stored.alias("s"), "screening_id", "left")
          .select("change_id", "screening_id", F.col("s.film_id").isNotNull().alias("_exists"),
@@ -90,30 +98,54 @@ def reschedule_screenings(t: Tables, changes: DataFrame,
     c = c.join(films.withColumn("_film", F.lit(True)).select("film_id", "_film"), "film_id", "left")
     static = (F.when(~F.col("_exists"), "screening_not_found")
               .when(F.col("_moved") & F.col("_film").isNull(), "film_not_found"))
-    c = c.withColumn("_static", static)
+    c = c.withColumn("_static", static).checkpoint(eager=True)
     moves = c.filter(F.col("_moved") & F.col("_static").isNull())
-    # screenings that stay where they are: all stored rows except moved ones
-    staying = stored.join(moves.select("screening_id"), "screening_id", "left_anti")
-    # one interval set: staying screenings keep their ids, moves use -change_id - 1
-    # so that a move never meets its own stored row and moves order by change_id
+    # intervals: new slots of moves (id -change_id-1) and stored slots (id >= 0)
     move_iv = occupancy_intervals(
         moves.select((-F.col("change_id") - 1).alias("screening_id"), "film_id", "room_id",
                      "starts_at"), films)
-    stay_iv = occupancy_intervals(staying, films)
-    pairs = conflict_pairs(move_iv.unionByName(stay_iv))
-    # a move is blocked outright by a staying screening ...
-    hard = (pairs.filter((F.col("a") < 0) & (F.col("b") >= 0)).select(F.col("a").alias("sid"))
-            .unionByName(pairs.filter((F.col("b") < 0) & (F.col("a") >= 0))
-                         .select(F.col("b").alias("sid"))).distinct())
-    # ... and between moves, the earlier change wins (larger negative id = later)
-    move_edges = pairs.filter((F.col("a") < 0) & (F.col("b") < 0)).select(
-        F.col("b").alias("a"), F.col("a").alias("b"))
-    free_moves = move_iv.select("screening_id").join(
-        hard.withColumnRenamed("sid", "screening_id"), "screening_id", "left_anti")
-    admitted = greedy_by_id(_flip(free_moves), _flip_edges(move_edges), max_rounds)
-    admitted = admitted.select(F.col("screening_id").alias("change_id")) \
-        .withColumn("_ok", F.lit(True))
-    r = c.join(admitted, "change_id", "left")
+    pairs = conflict_pairs(move_iv.unionByName(occupancy_intervals(stored, films)))
+    move_pairs = pairs.filter((F.col("a") < 0) & (F.col("b") < 0)).select(
+        (-F.col("a") - 1).alias("x"), (-F.col("b") - 1).alias("y"))
+    slot_pairs = pairs.filter((F.col("a") < 0) & (F.col("b") >= 0)).select(
+        (-F.col("a") - 1).alias("change_id"), F.col("b").alias("other"))
+    # who last changes each stored screening (moves only; other changes keep it)
+    owner = c.filter(F.col("_moved")).select(F.col("screening_id").alias("other"),
+                                             F.col("change_id").alias("other_change"))
+    slots = (slot_pairs.join(moves.select("change_id", F.col("screening_id").alias("_own")),
+                             "change_id")
+             .filter(F.col("other") != F.col("_own"))
+             .join(owner, "other", "left"))
+    # a stored slot blocks outright unless its screening is moved by an earlier change
+    hard = (slots.filter(F.col("other_change").isNull()
+                         | (F.col("other_change") > F.col("change_id")))
+            .select("change_id").distinct())
+    # ... and blocks conditionally (if that earlier move is rejected) otherwise
+    if_rejected = slots.filter(F.col("other_change") < F.col("change_id")).select(
+        "change_id", F.col("other_change").alias("earlier")).distinct().checkpoint(eager=True)
+    # a new slot of an earlier move blocks if that move is accepted
+    if_accepted = move_pairs.select(F.greatest("x", "y").alias("change_id"),
+                                    F.least("x", "y").alias("earlier")).checkpoint(eager=True)
+    cands = moves.select("change_id").join(hard, "change_id", "left_anti").checkpoint(eager=True)
+    all_moves = c.filter(F.col("_moved")).select("change_id")
+
+    ok = cands
+    rounds = 0
+    while True:
+        rounds += 1
+        rejected = all_moves.join(ok, "change_id", "left_anti").withColumnRenamed(
+            "change_id", "earlier")
+        blocked = (if_accepted.join(ok.withColumnRenamed("change_id", "earlier"), "earlier")
+                   .select("change_id")
+                   .unionByName(if_rejected.join(rejected, "earlier").select("change_id")))
+        new_ok = cands.join(blocked, "change_id", "left_anti").checkpoint(eager=True)
+        changed = (new_ok.subtract(ok).limit(1).count() + ok.subtract(new_ok).limit(1).count())
+        ok = new_ok
+        if changed == 0:
+            break
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"reschedule still changing after {rounds} rounds")
+    r = c.join(ok.withColumn("_ok", F.lit(True)), "change_id", "left")
     reason = F.coalesce(F.col("_static"),
                         F.when(F.col("_moved") & F.col("_ok").isNull(), F.lit("room_busy")))
     return r.select("change_id", "screening_id",
@@ -121,14 +153,3 @@ def reschedule_screenings(t: Tables, changes: DataFrame,
                     reason.alias("reason"),
                     F.when(F.col("_moved"), "moved").otherwise("unchanged").alias("action"),
                     "room_id", "starts_at", "film_id")
-
-
-def _flip(df: DataFrame) -> DataFrame:
-    """Map move ids -change_id-1 back to positive order keys (change_id)."""
-    return df.select((-F.col("screening_id") - 1).alias("screening_id"))
-
-
-def _flip_edges(edges: DataFrame) -> DataFrame:
-    a = -F.col("a") - 1
-    b = -F.col("b") - 1
-    return edges.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
