@@ -61,7 +61,8 @@ def register_attendees(requests: DataFrame, attendees: DataFrame,
     rounds = 0
     while True:
         rounds += 1
-        fe = ok.groupBy("_ek").agg(F.min("request_id").alias("_fe"))
+        fe = ok.filter(F.col("_ek").isNotNull()).groupBy("_ek").agg(
+            F.min("request_id").alias("_fe"))
         fu = ok.filter(F.col("_uk").isNotNull()).groupBy("_uk").agg(
             F.min("request_id").alias("_fu"))
         firsts = cands.join(fe, "_ek", "left").join(fu, "_uk", "left")
@@ -77,7 +78,8 @@ def register_attendees(requests: DataFrame, attendees: DataFrame,
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"sign-up still changing after {rounds} rounds")
 
-    fe = ok.groupBy("_ek").agg(F.min("request_id").alias("_fe"))
+    # null e-mails and usernames are exempt from uniqueness, as in SQL
+    fe = ok.filter(F.col("_ek").isNotNull()).groupBy("_ek").agg(F.min("request_id").alias("_fe"))
     fu = ok.filter(F.col("_uk").isNotNull()).groupBy("_uk").agg(F.min("request_id").alias("_fu"))
     out = r.join(fe, "_ek", "left").join(fu, "_uk", "left")
     reason = F.coalesce(

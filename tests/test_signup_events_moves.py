@@ -25,12 +25,15 @@ def test_signup_checks_in_order_and_first_wins(spark):
         (8, "Leo", "Sol", "leo4@x.org", None, None, None),              # nulls pass the lengths
         (8, "Leo", "Sol", "leo4@x.org", None, None, None),              # an identical copy
         (9, "Íker", "Ñu", "luis@x.org", "iker", "secreto9", None),      # e-mail taken by 1
+        (10, "Sin", "Correo", None, "sin1", "secreto10", None),          # null e-mails never
+        (11, "Sin", "Correo", None, "sin2", "secreto11", None),          # collide
     ], "request_id long, first_name string, last_name string, email string, username string, "
        "password string, phone string")
     rows = {r.request_id: r for r in signup.register_attendees(requests, t.attendees).collect()}
     assert {k: r.reason for k, r in rows.items()} == {
         1: None, 2: "username_taken", 3: None, 4: "email_taken", 5: "username_taken",
-        6: "username_too_short", 7: "password_too_short", 8: None, 9: "email_taken"}
+        6: "username_too_short", 7: "password_too_short", 8: None, 9: "email_taken",
+        10: None, 11: None}
     one = rows[1]
     assert (one.first_name, one.email, one.username, one.phone) == ("Luis", "luis@x.org", "luisr", "555")
     assert one.password_hash == hashlib.sha256(b"secreto1").hexdigest()
