@@ -1,9 +1,9 @@
 """Validated ingest: read each festival table with its declared schema, split
 rows into kept and quarantined (with the names of the rules they break) and
-write both.
+write both in one pass per table.
 
-Writes are idempotent: each table's outputs overwrite their own folders, so
-a rerun after a stop gives the same files.
+Writes are idempotent: each table's output overwrites its own folder, so a
+rerun after a stop gives the same files.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marquee.operators.audits import CHECK_RULES, INGEST_LABEL_RULES
@@ -61,15 +61,30 @@ def ingest_counts(t: Tables) -> DataFrame:
 
 
 def ingest_festival_tables(t: Tables, out_dir: str | None = None) -> DataFrame:
-    """Validate every table; when ``out_dir`` is given write
-    ``<out_dir>/kept/<table>`` and ``<out_dir>/quarantine/<table>`` (overwrite)."""
-    if out_dir is not None:
-        for table in INGEST_TABLES:
-            kept, quarantined = split_table(t, table)
-            kept.write.mode("overwrite").parquet(os.path.join(out_dir, "kept", table))
-            quarantined.write.mode("overwrite").parquet(
-                os.path.join(out_dir, "quarantine", table))
-    return ingest_counts(t)
+    """Validate every table and return rows read, kept and quarantined.
+
+    With ``out_dir`` each table is written once to ``<out_dir>/<table>``,
+    partitioned by ``status`` (kept / quarantined, the latter with the names
+    of the failed rules); the counts are observed during that same write, so
+    every table is scanned once.  Overwrites make a rerun give the same files.
+    """
+    if out_dir is None:
+        return ingest_counts(t)
+    counts = []
+    for table in INGEST_TABLES:
+        failed = failed_rules(table)
+        tagged = t.get(table).withColumn("failed_rules", failed).withColumn(
+            "status", F.when(F.size("failed_rules") > 0, "quarantined").otherwise("kept"))
+        seen = Observation(f"ingest_{table}")
+        observed = tagged.observe(
+            seen, F.count(F.lit(1)).alias("rows_read"),
+            F.count_if(F.col("status") == "kept").alias("rows_kept"),
+            F.count_if(F.col("status") == "quarantined").alias("rows_quarantined"))
+        observed.write.mode("overwrite").partitionBy("status").parquet(os.path.join(out_dir, table))
+        m = seen.get
+        counts.append((table, m["rows_read"], m["rows_kept"], m["rows_quarantined"]))
+    return t.spark.createDataFrame(
+        counts, "table_name string, rows_read long, rows_kept long, rows_quarantined long")
 
 
 def declared_schema(table: str):
