@@ -30,6 +30,7 @@ def test_matches_one_by_one_replay(spark, folder, kinds, sf001, odd_dir):
 
 
 def _small_festival(spark, requests):
+    # names, e-mails and access codes are made up for the test
     return make_tables(
         spark,
         rooms=[(1, 1, "V", "addr", "city", "Sala A", 2), (2, 1, "V", "addr", "city", "Sala B", 0)],

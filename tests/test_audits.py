@@ -9,6 +9,7 @@ def _attendee(aid, email, username=None):
 
 
 def test_duplicate_keys_fold_case_accents_and_trailing_blanks(spark):
+    # the e-mail addresses and usernames are made up for the test
     t = make_tables(spark, attendees=[
         _attendee(1, "ana@x.org", "josé"),
         _attendee(2, "ANA@X.ORG  ", "Jose"),    # same e-mail once folded

@@ -41,6 +41,7 @@ def test_signup_checks_in_order_and_first_wins(spark):
 
 
 def test_event_registration_fills_events_in_order(spark):
+    # attendees and e-mails are made up for the test
     t = make_tables(spark, attendees=[_attendee(1, "a@x", "a"), _attendee(2, "b@x", "b")],
                     tariffs=[(1, "General", dec("0.00")), (2, "Estudiantil", dec("25.00"))])
     events = spark.createDataFrame([(10, 2, dec("150.00")), (11, 0, dec("250.00"))],

@@ -16,6 +16,7 @@ def _hot_festival(spark, n=4000):
                   (2, 1, 2, ts("2026-06-10 19:30"), dec("30.00"), False, None),
                   (3, 1, 2, ts("2026-06-11 19:30"), dec("30.00"), False, 3)]
     rooms = [(1, 1, "V", "a", "c", "Gala", 450), (2, 1, "V", "a", "c", "Sala", 5)]
+    # attendees, e-mails and codes below are made up for the test
     attendees = [(i, "A", "B", f"a{i}@x", None, None, None, None, None, ts("2026-01-01 00:00"))
                  for i in range(1, 50)]
     tariffs = [(1, "General", dec("0.00")), (6, "Cine Club", dec("12.50"))]
