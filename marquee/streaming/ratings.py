@@ -5,9 +5,9 @@ and the last request id seen, as Spark keyed state.  Static checks (range,
 category, competing film, juror) come from stream-static joins.
 
 Reviews are merged into a stored reviews table per micro-batch: the batch's
-accepted requests are collapsed per (attendee, film) and merged with the
-previous batch's table (earliest review id kept, newest values win); the new
-table is written under the batch id, so a replayed batch overwrites its own
+accepted requests are collapsed per (attendee, film) and merged with those
+keys' current rows (earliest review id kept, newest values win); the merged
+rows are written under the batch id, so a replayed batch overwrites its own
 output and never applies a request twice.
 """
 
@@ -25,6 +25,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from marquee.functions import text as tx
 from marquee.operators import ratings
 from marquee.sources.tables import Tables
+from marquee.sources import sinks
 from marquee.streaming.sources import batch_path, request_stream, run_to_end
 
 # The keyed-state functions below run in Python workers; ship them by value so
@@ -36,6 +37,8 @@ SCORE_SCHEMA = ("request_id long, status string, reason string, category_id long
 SCORED_STATE_SCHEMA = "scored boolean, last_id long"
 REVIEW_TABLE_SCHEMA = ("review_id long, attendee_id long, film_id long, stars tinyint, "
                        "comment string, reviewed_at timestamp_ntz, last_request_id long")
+REVIEW_COLUMNS = ["review_id", "attendee_id", "film_id", "stars", "comment", "reviewed_at",
+                  "last_request_id"]
 
 
 def decide_score_group(key, frames, state):
@@ -84,56 +87,94 @@ def stream_jury_scores(spark: SparkSession, data_dir: str, source: str,
 
 
 # ------------------------------------------------------------------ reviews
-
-def _previous_reviews(spark: SparkSession, out_dir: str, batch_id: int):
+#
+# The reviews table is kept as a log: batch N writes, for the (attendee, film)
+# keys it touches only, their merged rows to ``reviews_log/batch_id=N``; every
+# ``compact_every`` batches the whole table is compacted into
+# ``reviews_snapshot/batch_id=N``.  The current table is the newest row per key
+# over the last snapshot and the logs written after it.  A batch therefore
+# writes rows in proportion to its own size, not to the table's.
+
+def _last_snapshot_before(batch_id: int, compact_every: int) -> int | None:
+    """Id of the latest snapshot written before ``batch_id`` (snapshots are
+    written by batches whose id + 1 is a multiple of ``compact_every``)."""
+    m = ((batch_id) // compact_every) * compact_every - 1
+    return m if m >= 0 else None
+
+
+def current_reviews(spark: SparkSession, out_dir: str, upto: int,
+                    compact_every: int) -> DataFrame:
+    """The reviews table as of the end of batch ``upto`` (newest row per key)."""
+    return _compose(spark, out_dir, _last_snapshot_before(upto + 1, compact_every), upto)
+
+
+def _compose(spark: SparkSession, out_dir: str, snap_id: int | None, upto: int) -> DataFrame:
+    """Newest row per key over snapshot ``snap_id`` and the logs after it up
+    to batch ``upto``."""
+    parts = []
+    if snap_id is not None:
+        parts.append(spark.read.schema(REVIEW_TABLE_SCHEMA).parquet(
+            batch_path(out_dir, "reviews_snapshot", snap_id)))
+    log = sinks.read_store(spark, os.path.join(out_dir, "reviews_log"))
+    if log is not None:
+        first_log = -1 if snap_id is None else snap_id
+        parts.append(log.filter((F.col("batch_id") > first_log) & (F.col("batch_id") <= upto))
+                     .select(*REVIEW_COLUMNS))
+    if not parts:
+        return spark.createDataFrame([], REVIEW_TABLE_SCHEMA)
+    both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return sinks.latest_per_key(both, ["attendee_id", "film_id"], "last_request_id")
+
+
+def _last_id(spark: SparkSession, out_dir: str, batch_id: int) -> int:
     if batch_id == 0:
-        return (spark.createDataFrame([], REVIEW_TABLE_SCHEMA),
-                spark.createDataFrame([(-(2 ** 63),)], "last_id long"))
-    prev = batch_id - 1
-    return (spark.read.schema(REVIEW_TABLE_SCHEMA).parquet(batch_path(out_dir, "reviews", prev)),
-            spark.read.parquet(batch_path(out_dir, "state_last", prev)))
+        return -(2 ** 63)
+    return spark.read.parquet(batch_path(out_dir, "state_last", batch_id - 1)).first()["last_id"]
 
 
-def merge_review_batch(t: Tables, batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Merge one micro-batch of public reviews into the previous reviews table."""
+def merge_review_batch(t: Tables, batch: DataFrame, batch_id: int, out_dir: str,
+                       compact_every: int = 10) -> None:
+    """Merge one micro-batch of public reviews into the reviews log."""
     spark = batch.sparkSession
-    stored, last = _previous_reviews(spark, out_dir, batch_id)
-    last_id = last.first()["last_id"]
+    last_id = _last_id(spark, out_dir, batch_id)
     fresh = batch.filter((F.col("source") == "public") & (F.col("request_id") > F.lit(last_id)))
     decided = ratings.review_decisions(t.with_table("rating_requests", fresh)).checkpoint(eager=True)
     decided.filter(F.col("status") == "rejected").select("request_id", "reason") \
         .write.mode("overwrite").parquet(batch_path(out_dir, "rejected", batch_id))
     incoming = ratings.reviews_from_requests(decided.filter(F.col("status") == "accepted"))
-    merged = ratings.merge_reviews(stored, incoming)
-    merged.write.mode("overwrite").parquet(batch_path(out_dir, "reviews", batch_id))
+    touched = incoming.select("attendee_id", "film_id")
+    prior = current_reviews(spark, out_dir, batch_id - 1, compact_every) \
+        .join(touched, ["attendee_id", "film_id"], "left_semi")
+    merged = ratings.merge_reviews(prior, incoming)
+    sinks.append_batch(merged, os.path.join(out_dir, "reviews_log"), str(batch_id))
+    if (batch_id + 1) % compact_every == 0:
+        # compact from the previous snapshot and the logs since, this batch's included
+        previous = _last_snapshot_before(batch_id, compact_every)
+        _compose(spark, out_dir, previous, batch_id).write.mode("overwrite") \
+            .parquet(batch_path(out_dir, "reviews_snapshot", batch_id))
     fresh.agg(F.max("request_id").alias("m")).select(
         F.greatest(F.coalesce("m", F.lit(last_id)), F.lit(last_id)).alias("last_id")) \
         .write.mode("overwrite").parquet(batch_path(out_dir, "state_last", batch_id))
 
 
-def latest_batch(spark: SparkSession, out_dir: str, part: str) -> int | None:
-    """Largest batch id written under ``out_dir/part`` (from file names only)."""
-    root = os.path.join(out_dir, part)
-    try:
-        files = spark.read.parquet(root).inputFiles()
-    except Exception:
-        return None
-    ids = [int(p.split("batch_id=")[1].split("/")[0]) for p in files if "batch_id=" in p]
-    return max(ids) if ids else None
-
-
 def stream_review_upsert(spark: SparkSession, data_dir: str, source: str, out_dir: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None,
+                         compact_every: int = 10) -> DataFrame:
     """Run the review stream to its end; return the final reviews table."""
     t = Tables(spark, data_dir)
     stream = request_stream(spark, source, "rating_requests", max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
-        lambda batch, batch_id: merge_review_batch(t, batch, batch_id, out_dir))
+        lambda batch, batch_id: merge_review_batch(t, batch, batch_id, out_dir, compact_every))
     run_to_end(writer, f"{out_dir}/_checkpoint")
-    last = latest_batch(spark, out_dir, "reviews")
-    if last is None:
-        table = spark.createDataFrame([], REVIEW_TABLE_SCHEMA)
-    else:
-        table = spark.read.schema(REVIEW_TABLE_SCHEMA).parquet(
-            batch_path(out_dir, "reviews", last))
+    last = _last_finished_batch(spark, out_dir)
+    table = (spark.createDataFrame([], REVIEW_TABLE_SCHEMA) if last is None
+             else current_reviews(spark, out_dir, last, compact_every))
     return table.select("review_id", "attendee_id", "film_id", "stars", "comment", "reviewed_at")
+
+
+def _last_finished_batch(spark: SparkSession, out_dir: str) -> int | None:
+    """Id of the last batch that wrote its state (from the state folder names)."""
+    state = sinks.read_store(spark, os.path.join(out_dir, "state_last"))
+    if state is None:
+        return None
+    return state.agg(F.max("batch_id")).first()[0]

@@ -60,7 +60,7 @@ def test_stream_replay(spark, sf001, split_requests):
 
 def test_stream_reviews(spark, sf001, split_requests):
     out = tempfile.mkdtemp(prefix="marquee-stream-out-")
-    got = st_rat.stream_review_upsert(spark, sf001, split_requests[1], out, 1)
+    got = st_rat.stream_review_upsert(spark, sf001, split_requests[1], out, 1, compact_every=2)
     cols = ["review_id", "attendee_id", "film_id", "stars", "comment", "reviewed_at"]
     assert _rows(got, cols) == _rows(ratings.upsert_reviews(Tables(spark, sf001)), cols)
 
