@@ -11,13 +11,16 @@ with the checkpoint is exactly-once.
 ``stream_box_office_replay`` couples screenings through pass codes (a code
 turned away at a full screening may be redeemed at another), so its state is
 not per key: each micro-batch runs the batch seat-ledger solver on top of
-the state left by the previous batch (seats taken per screening, codes used,
-last request id), then writes its decisions and the new state under its
-batch id.  A batch replayed after a stop overwrites its own outputs.
+the state left by earlier batches (seats taken per screening, codes used,
+last request id), then writes its decisions and its own state changes under
+its batch id, with a compacted snapshot every few batches.  A batch replayed
+after a stop overwrites its own outputs.
 """
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +30,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from marquee.functions import text as tx
 from marquee.operators import admission as adm
+from marquee.sources import sinks
 from marquee.sources.tables import Tables
 from marquee.streaming.sources import batch_path, request_stream, run_to_end
 
@@ -94,23 +98,56 @@ def stream_ticket_admission(spark: SparkSession, data_dir: str, source: str,
 
 # ------------------------------------------------------------------ shared ledger
 
-def _state_frames(spark: SparkSession, out_dir: str, batch_id: int):
+def _snapshot_before(batch_id: int, compact_every: int) -> int | None:
+    """Latest state snapshot written before ``batch_id`` (by batches whose
+    id + 1 is a multiple of ``compact_every``)."""
+    m = (batch_id // compact_every) * compact_every - 1
+    return m if m >= 0 else None
+
+
+def _ledger_state(spark: SparkSession, out_dir: str, snap_id: int | None, upto: int):
+    """Seats taken per screening and codes used, from snapshot ``snap_id`` and
+    the per-batch changes written after it up to batch ``upto``."""
+    seats = [spark.createDataFrame([], "screening_id long, taken long")]
+    codes = [spark.createDataFrame([], "code_key string")]
+    if snap_id is not None:
+        seats.append(spark.read.parquet(batch_path(out_dir, "snapshot_seats", snap_id)))
+        codes.append(spark.read.parquet(batch_path(out_dir, "snapshot_codes", snap_id)))
+    first = -1 if snap_id is None else snap_id
+    for part, cols, acc in (("seats_log", ["screening_id", "taken"], seats),
+                            ("codes_log", ["code_key"], codes)):
+        log = sinks.read_store(spark, os.path.join(out_dir, part))
+        if log is not None:
+            acc.append(log.filter((F.col("batch_id") > first) & (F.col("batch_id") <= upto))
+                       .select(*cols))
+    all_seats = seats[0]
+    for df in seats[1:]:
+        all_seats = all_seats.unionByName(df)
+    all_codes = codes[0]
+    for df in codes[1:]:
+        all_codes = all_codes.unionByName(df)
+    return (all_seats.groupBy("screening_id").agg(F.sum("taken").alias("taken")),
+            all_codes.distinct())
+
+
+def _last_id(spark: SparkSession, out_dir: str, batch_id: int) -> int:
     if batch_id == 0:
-        seats = spark.createDataFrame([], "screening_id long, taken long")
-        codes = spark.createDataFrame([], "code_key string")
-        last = spark.createDataFrame([(-(2 ** 63),)], "last_id long")
-        return seats, codes, last
-    prev = batch_id - 1
-    return (spark.read.parquet(batch_path(out_dir, "state_seats", prev)),
-            spark.read.parquet(batch_path(out_dir, "state_codes", prev)),
-            spark.read.parquet(batch_path(out_dir, "state_last", prev)))
-
-
-def replay_batch(t: Tables, batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Decide one micro-batch on top of the previous batch's state."""
+        return -(2 ** 63)
+    return spark.read.parquet(batch_path(out_dir, "state_last", batch_id - 1)).first()["last_id"]
+
+
+def replay_batch(t: Tables, batch: DataFrame, batch_id: int, out_dir: str,
+                 compact_every: int = 10) -> None:
+    """Decide one micro-batch on top of the state left by earlier batches.
+
+    Each batch writes its decisions, the seats it took per screening and the
+    codes it used (rows in proportion to the batch); every ``compact_every``
+    batches the summed state is compacted into a snapshot.
+    """
     spark = batch.sparkSession
-    seats, codes, last = _state_frames(spark, out_dir, batch_id)
-    last_id = last.first()["last_id"]
+    seats, codes = _ledger_state(spark, out_dir, _snapshot_before(batch_id, compact_every),
+                                 batch_id - 1)
+    last_id = _last_id(spark, out_dir, batch_id)
     fresh = batch.filter(F.col("kind").isin("ticket", "code")
                          & (F.col("request_id") > F.lit(last_id)))
     rooms = t.rooms.select("room_id", "capacity")
@@ -126,30 +163,33 @@ def replay_batch(t: Tables, batch: DataFrame, batch_id: int, out_dir: str) -> No
               .drop("code_key", "_now_used"))
     tb = (t.with_table("box_office_requests", fresh).with_table("screenings", screenings)
           .with_table("access_codes", access))
-    out = adm.replay_box_office(tb)
-    out = out.checkpoint(eager=True)
+    out = adm.replay_box_office(tb).checkpoint(eager=True)
     out.select("request_id", "kind", "status", "reason").write.mode("overwrite") \
         .parquet(batch_path(out_dir, "decisions", batch_id))
     accepted = out.filter(F.col("status") == "accepted")
-    new_seats = (seats.unionByName(accepted.filter(F.col("screening_id").isNotNull())
-                                   .groupBy("screening_id").agg(F.count(F.lit(1)).alias("taken")))
-                 .groupBy("screening_id").agg(F.sum("taken").alias("taken")))
-    new_codes = codes.unionByName(
-        accepted.filter(F.col("kind") == "code").select("code_key")).distinct()
-    new_last = fresh.agg(F.max("request_id").alias("m")).select(
-        F.greatest(F.coalesce("m", F.lit(last_id)), F.lit(last_id)).alias("last_id"))
-    new_seats.write.mode("overwrite").parquet(batch_path(out_dir, "state_seats", batch_id))
-    new_codes.write.mode("overwrite").parquet(batch_path(out_dir, "state_codes", batch_id))
-    new_last.write.mode("overwrite").parquet(batch_path(out_dir, "state_last", batch_id))
+    sinks.append_batch(accepted.filter(F.col("screening_id").isNotNull())
+                       .groupBy("screening_id").agg(F.count(F.lit(1)).alias("taken")),
+                       os.path.join(out_dir, "seats_log"), str(batch_id))
+    sinks.append_batch(accepted.filter(F.col("kind") == "code").select("code_key").distinct(),
+                       os.path.join(out_dir, "codes_log"), str(batch_id))
+    if (batch_id + 1) % compact_every == 0:
+        s_all, c_all = _ledger_state(spark, out_dir, _snapshot_before(batch_id, compact_every),
+                                     batch_id)
+        s_all.write.mode("overwrite").parquet(batch_path(out_dir, "snapshot_seats", batch_id))
+        c_all.write.mode("overwrite").parquet(batch_path(out_dir, "snapshot_codes", batch_id))
+    fresh.agg(F.max("request_id").alias("m")).select(
+        F.greatest(F.coalesce("m", F.lit(last_id)), F.lit(last_id)).alias("last_id")) \
+        .write.mode("overwrite").parquet(batch_path(out_dir, "state_last", batch_id))
 
 
 def stream_box_office_replay(spark: SparkSession, data_dir: str, source: str,
-                             out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                             out_dir: str, max_files_per_trigger: int | None = None,
+                             compact_every: int = 10) -> DataFrame:
     """Run the shared-ledger replay stream over ``source`` to its end; return all decisions."""
     t = Tables(spark, data_dir)
     stream = request_stream(spark, source, "box_office_requests", max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
-        lambda batch, batch_id: replay_batch(t, batch, batch_id, out_dir))
+        lambda batch, batch_id: replay_batch(t, batch, batch_id, out_dir, compact_every))
     run_to_end(writer, f"{out_dir}/_checkpoint")
     return spark.read.parquet(f"{out_dir}/decisions").select(
         "request_id", "kind", "status", "reason")

@@ -53,7 +53,7 @@ def test_stream_ticket_admission(spark, sf001, split_requests):
 
 def test_stream_replay(spark, sf001, split_requests):
     out = tempfile.mkdtemp(prefix="marquee-stream-out-")
-    got = st_adm.stream_box_office_replay(spark, sf001, split_requests[0], out, 1)
+    got = st_adm.stream_box_office_replay(spark, sf001, split_requests[0], out, 1, compact_every=2)
     cols = ["request_id", "kind", "status", "reason"]
     assert _rows(got, cols) == _rows(admission.replay_box_office(Tables(spark, sf001)), cols)
 
