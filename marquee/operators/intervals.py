@@ -97,11 +97,15 @@ def greedy_by_id(candidates: DataFrame, edges: DataFrame,
         rounds += 1
         ok = cands.join(blocked, "screening_id", "left_anti")
         new_blocked = (e.join(ok.withColumnRenamed("screening_id", "a"), "a")
-                       .select(F.col("b").alias("screening_id")).distinct()
-                       .checkpoint(eager=True))
-        changed = (new_blocked.subtract(blocked).limit(1).count()
-                   + blocked.subtract(new_blocked).limit(1).count())
-        blocked = new_blocked
+                       .select(F.col("b").alias("screening_id")).distinct())
+        # one checkpointed table per round, flagging ids whose status changed
+        compared = (new_blocked.withColumn("_new", F.lit(True))
+                    .join(blocked.withColumn("_old", F.lit(True)), "screening_id", "full_outer")
+                    .select("screening_id", F.col("_new").isNotNull().alias("blocked"),
+                            (F.col("_new").isNull() != F.col("_old").isNull()).alias("changed"))
+                    .checkpoint(eager=True))
+        changed = compared.filter("changed").limit(1).count()
+        blocked = compared.filter("blocked").select("screening_id")
         if changed == 0:
             return cands.join(blocked, "screening_id", "left_anti")
         if max_rounds is not None and rounds >= max_rounds:
