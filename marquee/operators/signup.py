@@ -66,13 +66,16 @@ def register_attendees(requests: DataFrame, attendees: DataFrame,
         fu = ok.filter(F.col("_uk").isNotNull()).groupBy("_uk").agg(
             F.min("request_id").alias("_fu"))
         firsts = cands.join(fe, "_ek", "left").join(fu, "_uk", "left")
-        new_ok = firsts.filter(
-            (F.col("_fe").isNull() | (F.col("request_id") <= F.col("_fe")))
-            & (F.col("_fu").isNull() | (F.col("request_id") <= F.col("_fu")))
-        ).select("request_id", "_ek", "_uk").checkpoint(eager=True)
-        changed = (new_ok.select("request_id").subtract(ok.select("request_id")).limit(1).count()
-                   + ok.select("request_id").subtract(new_ok.select("request_id")).limit(1).count())
-        ok = new_ok
+        now_ok = ((F.col("_fe").isNull() | (F.col("request_id") <= F.col("_fe")))
+                  & (F.col("_fu").isNull() | (F.col("request_id") <= F.col("_fu"))))
+        was_ok = ok.select("request_id").withColumn("_was", F.lit(True))
+        # one checkpointed table per round, flagging requests whose status changed
+        compared = (firsts.withColumn("_now", now_ok).join(was_ok, "request_id", "left")
+                    .select("request_id", "_ek", "_uk", "_now",
+                            (F.col("_now") != F.col("_was").isNotNull()).alias("_changed"))
+                    .checkpoint(eager=True))
+        changed = compared.filter("_changed").limit(1).count()
+        ok = compared.filter("_now").select("request_id", "_ek", "_uk")
         if changed == 0:
             break
         if max_rounds is not None and rounds >= max_rounds:

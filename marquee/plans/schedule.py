@@ -138,9 +138,16 @@ def reschedule_screenings(t: Tables, changes: DataFrame,
         blocked = (if_accepted.join(ok.withColumnRenamed("change_id", "earlier"), "earlier")
                    .select("change_id")
                    .unionByName(if_rejected.join(rejected, "earlier").select("change_id")))
-        new_ok = cands.join(blocked, "change_id", "left_anti").checkpoint(eager=True)
-        changed = (new_ok.subtract(ok).limit(1).count() + ok.subtract(new_ok).limit(1).count())
-        ok = new_ok
+        blocked_ids = blocked.distinct().withColumn("_blocked", F.lit(True))
+        was_ok = ok.withColumn("_was", F.lit(True))
+        # one checkpointed table per round, flagging moves whose status changed
+        compared = (cands.join(blocked_ids, "change_id", "left").join(was_ok, "change_id", "left")
+                    .select("change_id", F.col("_blocked").isNull().alias("_now"),
+                            (F.col("_blocked").isNull() != F.col("_was").isNotNull())
+                            .alias("_changed"))
+                    .checkpoint(eager=True))
+        changed = compared.filter("_changed").limit(1).count()
+        ok = compared.filter("_now").select("change_id")
         if changed == 0:
             break
         if max_rounds is not None and rounds >= max_rounds:
