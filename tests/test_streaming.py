@@ -107,3 +107,12 @@ def test_ticket_stream_restart_admits_nothing_twice(spark, sf001, split_requests
     cols = ["request_id", "status", "reason", "price_paid"]
     assert got.count() == got.select("request_id").distinct().count()
     assert _rows(got, cols) == _rows(admission.admit_tickets(Tables(spark, sf001)), cols)
+
+
+def test_stream_replay_on_odd_rows(spark, odd_dir):
+    from marquee.streaming.sources import table_glob
+    out = tempfile.mkdtemp(prefix="marquee-stream-out-")
+    got = st_adm.stream_box_office_replay(
+        spark, odd_dir, table_glob(odd_dir, "box_office_requests"), out)
+    cols = ["request_id", "kind", "status", "reason"]
+    assert _rows(got, cols) == _rows(admission.replay_box_office(Tables(spark, odd_dir)), cols)
