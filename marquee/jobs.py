@@ -458,3 +458,15 @@ def stream_request_counts(spark, data_dir, out_dir: str | None = None):
     return st.stream_request_counts(
         spark, sources.table_glob(data_dir, "box_office_requests"),
         _out(spark, out_dir, "stream-counts"))
+
+
+def jury_progress(spark, data_dir):
+    """Per current-edition category and competing film: jurors, jurors who
+    scored it, and jurors still missing."""
+    return reports.jury_progress(_t(spark, data_dir))
+
+
+def waitlist_conversion(spark, data_dir):
+    """Per screening: attendees turned away as sold out and how many later got
+    a ticket for another screening of the same film."""
+    return box_office.waitlist_conversion(_t(spark, data_dir))

@@ -192,3 +192,30 @@ def register_event_attendance(t: Tables, requests: DataFrame, events: DataFrame)
     return (decided.join(docs, "request_id", "left").join(left, "event_id", "left")
             .select("request_id", "attendee_id", "event_id", "status", "reason", "price_paid",
                     "sale_id", "ticket_code", "seats_after"))
+
+
+def waitlist_conversion(t: Tables) -> DataFrame:
+    """Per screening with sold-out ticket requests: attendees turned away, and
+    how many of them got an accepted ticket later in the log for another
+    screening of the same film (an existence test, no pairs are built)."""
+    out = adm.replay_box_office(t)
+    film = t.screenings.select("screening_id", "film_id")
+    tickets = out.filter(F.col("kind") == "ticket").join(film, "screening_id")
+    away = (tickets.filter(F.col("reason") == "sold_out")
+            .select("screening_id", "film_id", "attendee_id", "request_id"))
+    later = tickets.filter(F.col("status") == "accepted").select(
+        F.col("film_id").alias("_f"), F.col("attendee_id").alias("_a"),
+        F.col("request_id").alias("_r"), F.col("screening_id").alias("_s"))
+    converted = away.join(
+        later, (F.col("film_id") == F.col("_f")) & (F.col("attendee_id") == F.col("_a"))
+        & (F.col("_r") > F.col("request_id")) & (F.col("_s") != F.col("screening_id")),
+        "left_semi")
+    per_away = away.groupBy("screening_id", "film_id").agg(
+        F.count_distinct("attendee_id").alias("turned_away"))
+    per_conv = converted.groupBy("screening_id").agg(
+        F.count_distinct("attendee_id").alias("converted"))
+    r = per_away.join(per_conv, "screening_id", "left")
+    conv = F.coalesce("converted", F.lit(0))
+    return r.select("screening_id", "film_id", "turned_away", conv.alias("converted"),
+                    num.half_up_ratio(conv * 100, F.col("turned_away"), 1, "decimal(10,1)")
+                    .alias("conversion_pct"))

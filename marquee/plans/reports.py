@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from marquee.functions import numeric as num
 from marquee.functions import text as tx
 from marquee.operators import ratings
-from marquee.plans.catalog import billboard_films, current_category_rows, current_edition
+from marquee.plans.catalog import (billboard_films, category_competitors,
+                                   current_category_rows, current_edition)
 from marquee.sources.tables import Tables
 
 
@@ -497,3 +498,20 @@ def visible_invoices(t: Tables, viewer_id: int | None, is_admin: bool) -> DataFr
     if is_admin:
         return rows
     return rows.filter(F.col("attendee_id") == F.lit(viewer_id))
+
+
+# ----------------------------------------------------------- follow-up reports
+
+def jury_progress(t: Tables) -> DataFrame:
+    """Per current-edition category and competing film: jurors of the
+    category and how many of them have an accepted score for the film."""
+    comp = category_competitors(t)
+    jurors = current_category_rows(t).select(
+        "category_id", F.size(F.array_distinct(F.filter("juror_ids", lambda j: j.isNotNull())))
+        .alias("jurors"))
+    scored = (ratings.accepted_scores(t).groupBy("category_id", "film_id")
+              .agg(F.count_distinct("juror_id").alias("scored")))
+    r = comp.join(jurors, "category_id").join(scored, ["category_id", "film_id"], "left")
+    return r.select("category_id", "film_id", "title", "jurors",
+                    F.coalesce("scored", F.lit(0)).alias("scored"),
+                    (F.col("jurors") - F.coalesce("scored", F.lit(0))).alias("missing"))

@@ -109,3 +109,27 @@ def test_category_feed_matches_tables(spark, sf001):
                       key=lambda d: (d["title"], d["film_id"]))
         expected[cid] = (name, comp, sorted({j for j in jurors or [] if j is not None}))
     assert got == expected
+
+
+def test_waitlist_conversion(spark, sf001, replayed):
+    outcome, firsts, _, _ = replayed
+    con = duck(sf001)
+    film_of = dict(con.execute("SELECT screening_id, film_id FROM screenings").fetchall())
+    accepted = defaultdict(list)
+    for rid, reason in outcome.items():
+        r = firsts[rid]
+        if r["kind"] == "ticket" and reason is None and r["screening_id"] in film_of:
+            accepted[(r["attendee_id"], film_of[r["screening_id"]])].append(
+                (rid, r["screening_id"]))
+    away, conv = defaultdict(set), defaultdict(set)
+    for rid, reason in outcome.items():
+        r = firsts[rid]
+        if r["kind"] != "ticket" or reason != "sold_out" or r["screening_id"] not in film_of:
+            continue
+        sid, att = r["screening_id"], r["attendee_id"]
+        away[sid].add(att)
+        if any(other > rid and s2 != sid for other, s2 in accepted[(att, film_of[sid])]):
+            conv[sid].add(att)
+    got = {r.screening_id: (r.turned_away, r.converted)
+           for r in box_office.waitlist_conversion(Tables(spark, sf001)).collect()}
+    assert got == {sid: (len(a), len(conv[sid])) for sid, a in away.items()}
