@@ -34,8 +34,11 @@ def sf001():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    """The small copy of the tables with nulls, repeated rows and keys: beside
+    the scale folders, or next to the folder that holds them."""
+    inside = os.path.join(data_root(), "odd")
+    return inside if os.path.isdir(inside) else os.path.join(
+        os.path.dirname(data_root().rstrip("/")), "odd")
 
 
 def duck(data_dir: str):
@@ -50,7 +53,7 @@ def duck(data_dir: str):
 
 def norm_value(v):
     if isinstance(v, decimal.Decimal):
-        return str(v.normalize()) if v == v.to_integral_value() else str(v.normalize())
+        return str(v.normalize())
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, dt.datetime):
