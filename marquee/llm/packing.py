@@ -28,7 +28,9 @@ END = 2
 TIGHTEST = 16
 GROUP = 50_000
 GROUP_WITH_IDS = 6_000
-CACHED = 400_000
+CACHED = 700_000
+JOINED = 500
+WITHOUT_SPACE = r"^ ?[^\s\v\x{1c}-\x{1f}\x{85}\pZ]+$"
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
@@ -124,12 +126,57 @@ def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, in
     return sequence, offset, len(bins)
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
-    from tokenizers import Tokenizer
+class Vocabulary:
+    """Token ids of the parts of texts seen so far, kept between tasks of a worker."""
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
+        self.forget()
+
+    def forget(self) -> None:
+        self.places: dict[str, int] = {}
+        self.starts, self.pool = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def look_up(self, parts: pa.Array) -> np.ndarray:
+        """Place of each of the distinct ``parts``; new ones are encoded."""
+        if len(self.places) > CACHED:
+            self.forget()
+        places, known = self.places, len(self.places)
+        at = np.fromiter((places.setdefault(p, len(places)) for p in parts.to_pylist()), np.int64, len(parts))
+        sizes, ids = self._encode(parts.filter(pa.array(at >= known)))
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        self.pool = np.concatenate([self.pool, ids])
+        return at
 
-    return Tokenizer.from_file(path), {}
+    def _encode(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each part, and all ids in order.
+
+        Line breaks join parts without other white space, as they stay tokens of
+        their own there; a few long texts are encoded faster than many short ones.
+        """
+        plain = pc.match_substring_regex(parts, WITHOUT_SPACE).to_numpy(zero_copy_only=False)
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        words, rest = parts.filter(pa.array(plain)).to_pylist(), parts.filter(pa.array(~plain)).to_pylist()
+        texts = ["\n".join(words[i:i + JOINED]) + "\n" for i in range(0, len(words), JOINED)]
+        ids = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *ids])
+        breaks = np.flatnonzero(ids == self.line_break)
+        sizes = np.diff(breaks, prepend=-1) - 1
+        others = [e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
+        sizes = np.concatenate([sizes, np.fromiter(map(len, others), np.int64, len(others))])
+        ids = np.concatenate([np.delete(ids, breaks), np.fromiter(chain.from_iterable(others), np.uint32)])
+        starts, back = np.cumsum(sizes) - sizes, np.argsort(order)
+        n = sizes[back]
+        return n, ids[np.repeat(starts[back] - np.cumsum(n) + n, n) + np.arange(int(n.sum()))]
+
+
+@lru_cache(maxsize=2)
+def _vocabulary(path: str) -> Vocabulary:
+    return Vocabulary(path)
 
 
 def encode(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +186,7 @@ def encode(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     there and each distinct part is encoded once.  A text with two spaces in a
     row is encoded whole.
     """
-    tokenizer, known = _tokenizer(path)
+    known = _vocabulary(path)
     texts = pc.fill_null(texts, "")
     whole = pc.match_substring(texts, "  ")
     parts = pc.split_pattern(pc.if_else(whole, "", texts), " ")
@@ -150,21 +197,14 @@ def encode(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     first = np.zeros(len(flat), bool)
     first[offsets[:-1]] = True
     flat = pc.if_else(pa.array(first), flat, pc.binary_join_element_wise(" ", flat, "")).dictionary_encode()
-    vocabulary, codes = flat.dictionary.to_pylist(), flat.indices.to_numpy()
-    if len(known) > CACHED:
-        known.clear()
-    new = [w for w in vocabulary if w not in known]
-    for word, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-        known[word] = found.ids
-    ids = [known[w] for w in vocabulary]
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    pool = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
-    n = sizes[codes]
+    at = known.look_up(flat.dictionary)[flat.indices.to_numpy()]
+    starts = known.starts[at]
+    n = known.starts[at + 1] - starts
     ends = np.cumsum(n)
-    tokens = pool[np.repeat((np.cumsum(sizes) - sizes)[codes] - ends + n, n) + np.arange(int(n.sum()))]
+    tokens = known.pool[np.repeat(starts - ends + n, n) + np.arange(int(n.sum()))]
     ends = np.concatenate([[0], ends])[offsets[1:]]
     for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False))[::-1]:
-        found = np.array(tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, np.uint32)
+        found = np.array(known.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, np.uint32)
         tokens = np.insert(tokens, ends[i], found)
         ends[i:] += len(found)
     return np.insert(tokens, ends, END), np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
