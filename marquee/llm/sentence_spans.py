@@ -50,9 +50,11 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     Columns stay as they are but for the text; ``removed`` has the sentences taken
     out, as an array of their positions (empty if none).  Texts without a
     repeated run, null and empty ones included, stay as they are.  Rows that
-    repeat an id count as one document; a null id comes first.
+    repeat an id count as one document; a null id comes first.  A column ``removed``
+    that the documents have is replaced.
     """
     checkpoint_dir(docs.sparkSession)
+    names = [c for c in docs.columns if c != "removed"]
     found = runs(docs, doc_id, text, length, words).checkpoint()
     firsts = (found.groupBy("run").agg(F.min(F.struct("_id", "at")).alias("first"), F.max(F.struct("_id", "at")).alias("last"))
               .filter("first != last").select("run", "first"))
@@ -62,4 +64,4 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
         F.coalesce("_runs", F.array().cast("array<int>")), lambda a: F.sequence(a, a + length - 1)))))
     joined = docs.join(covered, F.col(doc_id).eqNullSafe(F.col("_id")), "left").withColumn("removed", gone)
     left = F.array_join(F.filter(sentences(F.col(text)), lambda s, i: ~F.array_contains("removed", i)), "")
-    return joined.withColumn(text, F.when(F.size("removed") > 0, left).otherwise(F.col(text))).select(*docs.columns, "removed")
+    return joined.withColumn(text, F.when(F.size("removed") > 0, left).otherwise(F.col(text))).select(*names, "removed")
