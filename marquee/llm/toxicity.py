@@ -26,6 +26,7 @@ from marquee.llm.words import slices, split_words
 
 BUCKETS = 1 << 22
 STEMS = (4, 5, 6)
+SLICE = 2_000_000  # bytes of text; a word has several terms
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 
 
@@ -81,7 +82,7 @@ def term_sets(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndar
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts of either label that hold each bucket, a row for each bucket and slice."""
-    for batch in slices(batches):
+    for batch in slices(batches, size=SLICE):
         owner, bucket = term_sets(batch.column("text"))
         toxic = batch.column("label").to_numpy(zero_copy_only=False)[owner] == 1
         found, at = np.unique(bucket, return_inverse=True)
@@ -92,7 +93,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _inputs(batches: Iterator[pa.RecordBatch], known: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, size=SLICE):
         owner, inputs = term_sets(batch.column("text"), known)
         offsets = np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
@@ -173,7 +174,7 @@ def _train(known: np.ndarray, texts: np.ndarray, inputs: np.ndarray, label: np.n
 
 
 def _score(batches: Iterator[pa.RecordBatch], machine: FactorizationMachine) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, size=SLICE):
         owner, inputs = term_sets(batch.column("text"), machine.buckets)
         scores = machine.score(owner, inputs, batch.num_rows)
         yield pa.RecordBatch.from_arrays([*batch.drop_columns("text").columns, pa.array(scores)],
@@ -202,7 +203,7 @@ def drop_toxic(docs: DataFrame, machine: FactorizationMachine, text: str = "text
 
 def _keep(batches: Iterator[pa.RecordBatch], machine: FactorizationMachine, at: float,
           names: list[str]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "_text"):
+    for batch in slices(batches, "_text", SLICE):
         owner, inputs = term_sets(batch.column("_text"), machine.buckets)
         kept = batch.filter(pa.array(machine.score(owner, inputs, batch.num_rows) < at))
         yield kept.drop_columns("_text").rename_columns(names)

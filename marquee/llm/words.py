@@ -28,13 +28,14 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each piece holds about ``SLICE_BYTES`` of text (one row at least)."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
+           size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each piece holds about ``size`` bytes of text (one row at least)."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        group = np.cumsum(sizes.astype(np.int64)) // SLICE_BYTES
+        group = np.cumsum(sizes.astype(np.int64)) // size
         cuts = np.flatnonzero(np.diff(group)) + 1
         for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
             yield batch.slice(a, b - a)

@@ -49,10 +49,13 @@ def bound(lengths, capacity):
 
 def test_few_sequences():
     random = np.random.default_rng(0)
-    for lengths in (random.integers(1, 1024, 3000), random.integers(200, 500, 3000), random.geometric(0.005, 2000).clip(1, 1024)):
+    # with items of a fifth to a half of a sequence, no packing comes near the bound
+    for lengths, near in ((random.integers(1, 1024, 3000), 1.005), (random.geometric(0.005, 2000).clip(1, 1024), 1.005),
+                          (random.integers(200, 500, 3000), 1.06)):
         sequence, offset, used = packing.pack(lengths, 1024)
         assert np.bincount(sequence, lengths).max() <= 1024
-        assert used <= 1.005 * bound(lengths, 1024) + 1
+        assert used <= near * bound(lengths, 1024) + 1
+        assert used <= len(packing.best_fit(lengths, 1024))
 
 
 def test_exchange_fills_what_best_fit_leaves():
