@@ -36,11 +36,6 @@ def half_up_ratio(num: Column, den: Column, places: int,
     return F.when(d != 0, out.cast(result_type or f"decimal(10,{places})"))
 
 
-def money(c: Column) -> Column:
-    """Cast to the money type, decimal(10,2)."""
-    return c.cast(MONEY)
-
-
 def final_price(base_price: Column, discount_pct: Column) -> Column:
     """base * (1 - pct/100), rounded to cents half away from zero."""
     return F.round(base_price * (F.lit(1) - discount_pct / F.lit(100)), 2).cast(MONEY)

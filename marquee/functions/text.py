@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 # Collation under which stored text compares: case, accents and trailing
 # blanks are ignored; leading blanks count.
 FOLDED = "UNICODE_CI_AI_RTRIM"
-# Case-blind, trailing-blank-blind, accent-sensitive comparison.
-CASELESS = "UTF8_LCASE_RTRIM"
 
 # Weekday labels Monday..Sunday and month labels January..December, as the
 # festival's pages print them.
@@ -25,11 +23,6 @@ def folded(c: Column) -> Column:
     return F.collate(c, FOLDED)
 
 
-def caseless(c: Column) -> Column:
-    """Value compared ignoring case and trailing blanks (accents count)."""
-    return F.collate(c, CASELESS)
-
-
 def code_key(c: Column) -> Column:
     """Matching key of an access code: case and trailing blanks ignored."""
     return F.lower(F.rtrim(c))
@@ -44,7 +37,7 @@ def in_labels(c: Column, labels) -> Column:
 
 def strip_spaces(c: Column) -> Column:
     """Remove leading and trailing space characters only; empty becomes null."""
-    trimmed = F.regexp_replace(c, r"^ +| +$", "")
+    trimmed = F.trim(c)
     return F.when(trimmed != "", trimmed)
 
 

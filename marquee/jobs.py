@@ -19,10 +19,6 @@ from marquee.sources import ingest
 from marquee.streaming import sources
 from marquee.sources.tables import Tables
 
-# Poster-to-banner map of the front-page carousel: the gala films' posters.
-DEFAULT_BANNERS = {f"gala_{i}.jpg": f"banner_gala_{i}.jpg" for i in range(1, 25)}
-
-
 def _t(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
@@ -265,8 +261,10 @@ def film_timetable(spark, data_dir, as_of: _dt.date | str | None = None):
 
 
 def promoted_films(spark, data_dir, banners: dict[str, str] | None = None):
-    """Billboard films whose poster has a banner in the poster-to-banner map."""
-    return catalog.promoted_films(_t(spark, data_dir), banners or DEFAULT_BANNERS)
+    """Billboard films whose poster has a banner in the poster-to-banner map (default: the galas')."""
+    t = _t(spark, data_dir)
+    known = spark.createDataFrame(list(banners.items()), "poster string, banner string") if banners else catalog.gala_banners(t)
+    return catalog.promoted_films(t, known)
 
 
 def read_published_view(spark, data_dir, name: str = "billboard"):
@@ -369,8 +367,9 @@ def vat_split(spark, data_dir):
 
 
 def edition_summary(spark, data_dir):
-    """Per edition: films entered and cash sponsorship (empty without sponsorship records)."""
-    return reports.edition_summary(_t(spark, data_dir))
+    """Per edition: films entered and cash sponsorship collected."""
+    t = _t(spark, data_dir)
+    return reports.edition_summary(t, t.sponsorships)
 
 
 def film_scorecard(spark, data_dir):
@@ -470,3 +469,38 @@ def waitlist_conversion(spark, data_dir):
     """Per screening: attendees turned away as sold out and how many later got
     a ticket for another screening of the same film."""
     return box_office.waitlist_conversion(_t(spark, data_dir))
+
+
+def dq_missing_values(spark, data_dir):
+    """Missing values per column that must be filled, always or together with its group."""
+    return audits.missing_values(_t(spark, data_dir))
+
+
+def dq_sale_lines(spark, data_dir):
+    """Sales whose line names nothing, several things, or one of the wrong kind."""
+    return audits.sale_lines(_t(spark, data_dir))
+
+
+def price_list(spark, data_dir):
+    """The current edition's screenings and all pass types at every tariff."""
+    return catalog.price_list(_t(spark, data_dir))
+
+
+def also_watched(spark, data_dir):
+    """The five other films that most of each film's audience has tickets for."""
+    return reports.also_watched(_t(spark, data_dir))
+
+
+def attendance_facts(spark, data_dir):
+    """One row per seat taken, for analysis by film, room, day and attendee."""
+    return reports.attendance_facts(_t(spark, data_dir))
+
+
+def event_registrations(spark, data_dir):
+    """Registrations to events in request order: seats per event, price by tariff, ticket code."""
+    return box_office.event_registrations(_t(spark, data_dir))
+
+
+def signup_outcomes(spark, data_dir):
+    """Sign-up requests accepted or turned away, with the accounts that come of them."""
+    return box_office.signup_outcomes(_t(spark, data_dir))

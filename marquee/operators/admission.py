@@ -114,28 +114,10 @@ def _seat_capacity(df: DataFrame) -> DataFrame:
     return df.filter(F.col("seats_start").isNotNull() & (F.col("seats_start") > 0))
 
 
-def _thresholds(seated: DataFrame, bound: int | None) -> DataFrame:
+def _thresholds(seated: DataFrame) -> DataFrame:
     """k-th smallest accepted id per screening, k = seats_start."""
     return kth_smallest(seated, "screening_id", "request_id", F.col("seats_start"),
-                        "threshold", bound=bound)
-
-
-def seat_bound(t: Tables) -> int | None:
-    """Largest seat count a screening starts with (one scalar over the
-    screenings and rooms, not over the requests)."""
-    m = seats_at_start(t).agg(F.max("seats_start").alias("m")).first()["m"]
-    return None if m is None else int(m)
-
-
-def _seat_bound(*frames: DataFrame) -> int | None:
-    """Largest seat count among candidates (one scalar), used as the
-    per-partition limit of the first-k step; None when there are none."""
-    bound = None
-    for df in frames:
-        m = df.agg(F.max("seats_start").alias("m")).first()["m"]
-        if m is not None:
-            bound = max(bound or 0, int(m))
-    return bound
+                        "threshold")
 
 
 def _seat_ok() -> "F.Column":
@@ -146,7 +128,7 @@ def _seat_ok() -> "F.Column":
 
 
 def solve_ledger(ticket_cands: DataFrame, code_cands: DataFrame | None,
-                 max_rounds: int | None = None, bound: int | None = None) -> LedgerSolution:
+                 max_rounds: int | None = None) -> LedgerSolution:
     """Fixed point of the shared seat ledger.
 
     ticket_cands: request_id, screening_id, seats_start  (tickets passing every
@@ -159,8 +141,7 @@ def solve_ledger(ticket_cands: DataFrame, code_cands: DataFrame | None,
 
     Each round is one checkpointed job over the first-k tickets and the code
     candidates; the round's table carries a ``changed`` flag per screening so
-    convergence is read from the checkpoint, not recomputed.  ``bound`` is the
-    largest seat count (see ``seat_bound``); it is measured when not given.
+    convergence is read from the checkpoint, not recomputed.
     """
     spark = ticket_cands.sparkSession
     checkpoint_dir(spark)
@@ -169,14 +150,11 @@ def solve_ledger(ticket_cands: DataFrame, code_cands: DataFrame | None,
     codes = None
     if code_cands is not None:
         codes = _seat_capacity_or_open(code_cands.select(*cols, "code_key"))
-    if bound is None:
-        bound = _seat_bound(tickets_in, *([codes] if codes is not None else []))
     empty_codes = spark.createDataFrame([], "code_key string, first_ok bigint")
     if codes is None:
-        return LedgerSolution(_thresholds(tickets_in, bound).checkpoint(eager=True), empty_codes, 1)
+        return LedgerSolution(_thresholds(tickets_in).checkpoint(eager=True), empty_codes, 1)
     # only the first k valid tickets of a screening can ever hold its seats
-    tickets = first_k_per_group(tickets_in, "screening_id", "request_id", F.col("seats_start"),
-                                bound=bound).select(*cols).checkpoint(eager=True)
+    tickets = first_k_per_group(tickets_in, "screening_id", "request_id", F.col("seats_start")).select(*cols).checkpoint(eager=True)
 
     thresholds = spark.createDataFrame([], "screening_id bigint, threshold bigint")
     rounds = 0
@@ -186,7 +164,7 @@ def solve_ledger(ticket_cands: DataFrame, code_cands: DataFrame | None,
         first = seated.groupBy("code_key").agg(F.min("request_id").alias("first_ok"))
         accepted_codes = (seated.join(first, "code_key")
                           .filter(F.col("request_id") == F.col("first_ok")).select(*cols))
-        new = _thresholds(_seat_capacity(tickets.unionByName(accepted_codes)), bound)
+        new = _thresholds(_seat_capacity(tickets.unionByName(accepted_codes)))
         compared = (new.alias("n").join(thresholds.alias("o"), "screening_id", "full_outer")
                     .select("screening_id", F.col("n.threshold").alias("threshold"),
                             (~F.col("n.threshold").eqNullSafe(F.col("o.threshold")))
@@ -249,7 +227,7 @@ def admit_tickets(t: Tables) -> DataFrame:
     """
     checkpoint_dir(t.spark)
     checked = ticket_checks(t, requests_of_kind(t, "ticket")).checkpoint(eager=True)
-    solution = solve_ledger(_ticket_candidates(checked), None, bound=seat_bound(t))
+    solution = solve_ledger(_ticket_candidates(checked), None)
     out = _ticket_decisions(checked, solution.thresholds)
     return out.withColumn("price_paid", F.when(F.col("status") == "accepted", F.col("price")))
 
@@ -260,7 +238,7 @@ def redeem_codes(t: Tables, max_rounds: int | None = None) -> DataFrame:
     checked = code_checks(t, requests_of_kind(t, "code")).checkpoint(eager=True)
     empty = checked.sparkSession.createDataFrame(
         [], "request_id bigint, screening_id bigint, seats_start bigint")
-    solution = solve_ledger(empty, _code_candidates(checked), max_rounds, bound=seat_bound(t))
+    solution = solve_ledger(empty, _code_candidates(checked), max_rounds)
     return _code_decisions(checked, solution)
 
 
@@ -274,8 +252,7 @@ def replay_box_office(t: Tables, max_rounds: int | None = None) -> DataFrame:
     requests = requests_of_kind(t, "ticket", "code")
     tickets = ticket_checks(t, requests.filter(F.col("kind") == "ticket")).checkpoint(eager=True)
     codes = code_checks(t, requests.filter(F.col("kind") == "code")).checkpoint(eager=True)
-    solution = solve_ledger(_ticket_candidates(tickets), _code_candidates(codes), max_rounds,
-                            bound=seat_bound(t))
+    solution = solve_ledger(_ticket_candidates(tickets), _code_candidates(codes), max_rounds)
     ticket_out = _ticket_decisions(tickets, solution.thresholds).select(
         "request_id", "kind", "status", "reason", "screening_id", "attendee_id",
         F.lit(None).cast("long").alias("code_id"), F.lit(None).cast("string").alias("code_key"),
@@ -325,6 +302,7 @@ def register_event_attendance(requests: DataFrame, events: DataFrame, attendees:
     every distinct request with status, reason and price_paid (fee after the
     tariff discount).  Registrations get a ticket but no invoice.
     """
+    checkpoint_dir(requests.sparkSession)
     reqs = distinct_requests(requests)
     people = _flag(attendees, "attendee_id", "attendee_ok")
     ev = events.select("event_id", F.col("seats_left").cast("long").alias("seats_start"), "fee") \
@@ -337,7 +315,7 @@ def register_event_attendance(requests: DataFrame, events: DataFrame, attendees:
                  F.coalesce("event_ok", F.lit(False)).alias("screening_ok"),
                  F.coalesce("tariff_ok", F.lit(False)).alias("tariff_ok"),
                  num.final_price(F.col("fee"), F.col("discount_pct")).alias("price"),
-                 F.col("event_id").alias("screening_id")))
+                 F.col("event_id").alias("screening_id")).checkpoint(eager=True))
     solution = solve_ledger(_ticket_candidates(r), None)
     out = _ticket_decisions(r, solution.thresholds)
     reason = F.when(F.col("reason") == "screening_not_found", F.lit("event_not_found")) \

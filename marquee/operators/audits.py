@@ -204,8 +204,54 @@ def enum_domains(t: Tables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+# ------------------------------------------------------------- filled columns
+
+# Columns that may be null in any row.
+OPTIONAL = {
+    "pass_types": ["description"], "categories": ["description"], "films": ["synopsis", "poster"],
+    "screenings": ["seats_left"], "attendees": ["phone", "birth_date", "username"],
+    "receipts": ["screening_id", "pass_type_id"], "access_codes": ["screening_id", "used_at"]}
+# Columns that are null together or filled together.
+TOGETHER = {
+    "categories": [["winner_film_id", "awarded_on"]],
+    "attendees": [["accreditation_kind", "accreditation_edition_id"]],
+    "receipts": [["payment_method", "payment_amount", "payment_status", "paid_at"],
+                 ["invoice_number", "invoiced_at", "invoice_subtotal", "invoice_tax", "invoice_total"]]}
+STORED = ["editions", "tariffs", "pass_types", "categories", "rooms", "films", "screenings", "attendees",
+          "receipts", "access_codes"]
+
+
+def missing_values(t: Tables) -> DataFrame:
+    """Per column that must be filled, the rows where it is null though needed; one scan per table."""
+    parts = []
+    for table in STORED:
+        df = t.get(table)
+        needed = {c: F.lit(True) for c in df.columns if c not in OPTIONAL.get(table, [])}
+        for group in TOGETHER.get(table, []):
+            needed |= {c: F.coalesce(*(F.col(o).cast("string") for o in group if o != c)).isNotNull() for c in group}
+        if table == "receipts":
+            needed["pass_status"] = F.coalesce(tx.in_labels(F.col("sale_type"), ["Abono"]), F.lit(False))
+        counts = df.agg(*(F.count_if(F.col(c).isNull() & need).alias(c) for c, need in needed.items()))
+        rows = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("missing")) for c in needed))
+        parts.append(counts.select(F.lit(table).alias("table_name"), F.inline(rows)))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ------------------------------------------------------------- money
 
+def sale_lines(t: Tables) -> DataFrame:
+    """Sales whose line does not name exactly one thing of the right kind: a screening
+    or an event for a ticket, a pass type for a pass."""
+    shown = F.col("screening_id").isNotNull().cast("int")
+    event = F.coalesce(F.col("line_code").startswith("EVT-"), F.lit(False)).cast("int")
+    passed = F.col("pass_type_id").isNotNull().cast("int")
+    named = shown + event + passed
+    wrong = F.when(passed == 1, tx.in_labels(F.col("sale_type"), ["Entrada"])).otherwise(
+        tx.in_labels(F.col("sale_type"), ["Abono"]))
+    issue = F.when(named == 0, "names_nothing").when(named > 1, "names_several").when(wrong, "names_wrong_kind")
+    return t.receipts.select("sale_id", "sale_type", issue.alias("issue")).filter("issue is not null")
+
+
 def sale_reconciliation(t: Tables) -> DataFrame:
     """(sale_id, issue) for every payment, invoice or line mismatch of a sale."""
     r = t.receipts

@@ -56,11 +56,12 @@ def _bucketed(iv: DataFrame) -> DataFrame:
             .withColumn("bucket", F.explode(F.sequence(first, last))))
 
 
-def conflict_pairs(iv: DataFrame) -> DataFrame:
+def conflict_pairs(iv: DataFrame, lower: DataFrame | None = None) -> DataFrame:
     """(room_id, a, b, start_a, start_b, overlap_minutes) for a < b overlapping
-    in the same room.  ``iv`` has screening_id, room_id, start, free_at."""
+    in the same room.  ``iv`` has screening_id, room_id, start, free_at.  With
+    ``lower`` only pairs whose ``a`` is among its rows are built."""
     b = _bucketed(iv)
-    left = b.select("room_id", "bucket", F.col("screening_id").alias("a"),
+    left = (b if lower is None else _bucketed(lower)).select("room_id", "bucket", F.col("screening_id").alias("a"),
                     F.col("start").alias("start_a"), F.col("free_at").alias("free_a"))
     right = b.select("room_id", "bucket", F.col("screening_id").alias("b"),
                      F.col("start").alias("start_b"), F.col("free_at").alias("free_b"))

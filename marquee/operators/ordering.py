@@ -22,43 +22,29 @@ def distinct_requests(df: DataFrame, key: str = "request_id") -> DataFrame:
 
 
 def first_k_per_group(df: DataFrame, group: str, order: str, k: Column,
-                      salt_buckets: int | None = None, bound: int | None = None) -> DataFrame:
+                      salt_buckets: int | None = None) -> DataFrame:
     """Rows ranked 1..k (``_rank``) by ascending ``order`` within each ``group``.
 
-    ``order`` must be unique within a group.  No group is ever gathered whole
-    into one task:
-
-    * with ``bound`` (an upper limit of every k, at most Spark's window group
-      limit threshold) the rank filter ``_rank <= bound`` lets Spark keep each
-      map task's first ``bound`` rows per group *before* the shuffle, so a hot
-      group sends at most ``bound`` rows per input partition;
-    * otherwise phase one ranks inside (group, salt) slices and keeps each
-      slice's first k (any global top-k row is in the top k of its slice), and
-      phase two ranks the at most ``salt_buckets * k`` survivors per group.
-      Rows whose ``k`` is null are all kept in this mode.
+    ``order`` must be unique within a group; rows with a null ``k`` are left out.
+    Phase one ranks inside (group, salt) slices and keeps each slice's first k
+    (any row among the group's first k is among its slice's), and phase two ranks
+    the at most ``salt_buckets * k`` survivors per group, so no group is ever
+    gathered whole in one task.
     """
-    spark = df.sparkSession
-    limit = int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
-    with_k = df.withColumn("_k", k)
-    w = Window.partitionBy(group).orderBy(order)
-    if bound is not None and 0 < bound <= limit:
-        ranked = with_k.withColumn("_rank", F.row_number().over(w))
-        return ranked.filter(F.col("_rank") <= F.lit(bound)).filter(F.col("_rank") <= F.col("_k"))
-    buckets = salt_buckets or max(2, shuffle_partitions(spark))
-    salted = with_k.withColumn("_salt", F.pmod(F.xxhash64(F.col(order)), F.lit(buckets)))
-    w1 = Window.partitionBy(group, "_salt").orderBy(order)
-    phase1 = (salted.withColumn("_r1", F.row_number().over(w1))
-              .filter(F.col("_k").isNull() | (F.col("_r1") <= F.col("_k"))))
-    phase2 = (phase1.withColumn("_rank", F.row_number().over(w))
-              .filter(F.col("_k").isNull() | (F.col("_rank") <= F.col("_k"))))
-    return phase2.drop("_salt", "_r1")
+    buckets = salt_buckets or max(2, shuffle_partitions(df.sparkSession))
+    salted = (df.withColumn("_k", k).filter(F.col("_k").isNotNull())
+              .withColumn("_salt", F.pmod(F.xxhash64(F.col(order)), F.lit(buckets))))
+    slices = Window.partitionBy(group, "_salt").orderBy(order)
+    first = salted.withColumn("_rank", F.row_number().over(slices)).filter("_rank <= _k")
+    whole = Window.partitionBy(group).orderBy(order)
+    return first.withColumn("_rank", F.row_number().over(whole)).filter("_rank <= _k").drop("_salt")
 
 
 def kth_smallest(df: DataFrame, group: str, order: str, k: Column,
-                 out: str, bound: int | None = None) -> DataFrame:
+                 out: str) -> DataFrame:
     """Per group, the k-th smallest ``order`` value (groups with fewer than k
     rows, or a null k, give no row)."""
-    ranked = first_k_per_group(df, group, order, k, bound=bound)
+    ranked = first_k_per_group(df, group, order, k)
     return (ranked.filter(F.col("_k").isNotNull() & (F.col("_rank") == F.col("_k")))
             .select(group, F.col(order).alias(out)))
 

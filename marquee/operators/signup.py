@@ -86,8 +86,9 @@ def register_attendees(requests: DataFrame, attendees: DataFrame,
     fu = ok.filter(F.col("_uk").isNotNull()).groupBy("_uk").agg(F.min("request_id").alias("_fu"))
     out = r.join(fe, "_ek", "left").join(fu, "_uk", "left")
     reason = F.coalesce(
-        F.col("_pre"),
+        F.when(F.col("_pre") != "username_taken", F.col("_pre")),
         F.when(F.col("_fe") < F.col("request_id"), F.lit("email_taken")),
+        F.col("_pre"),
         F.when(F.col("_fu") < F.col("request_id"), F.lit("username_taken")))
     ok_col = reason.isNull()
     return out.select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marquee.functions import numeric as num
 from marquee.functions import text as tx
 from marquee.operators import admission as adm
+from marquee.operators import signup
 from marquee.operators.ordering import dense_keys
 from marquee.sources.tables import Tables
 
@@ -219,3 +220,23 @@ def waitlist_conversion(t: Tables) -> DataFrame:
     return r.select("screening_id", "film_id", "turned_away", conv.alias("converted"),
                     num.half_up_ratio(conv * 100, F.col("turned_away"), 1, "decimal(10,1)")
                     .alias("conversion_pct"))
+
+
+def event_registrations(t: Tables) -> DataFrame:
+    """Registrations to festival events, first come first served, with sale ids and tickets."""
+    requests = t.registration_requests.filter(F.col("kind") == "event").select(
+        "request_id", "request_ts", "attendee_id", "event_id", "tariff_id")
+    return register_event_attendance(t, requests, t.festival_events).select(
+        "request_id", "event_id", "status", "reason", "price_paid", "sale_id", "ticket_code")
+
+
+def signup_outcomes(t: Tables) -> DataFrame:
+    """Sign-up requests with their outcome; accepted ones get the next attendee ids in request order."""
+    fields = ["first_name", "last_name", "email", "username", "password", "phone"]
+    requests = t.registration_requests.filter(F.col("kind") == "account").select(
+        "request_id", *(F.coalesce(c, F.lit("")).alias(c) for c in fields))
+    decided = signup.register_attendees(requests, t.attendees).checkpoint()
+    last = t.attendees.agg(F.max("attendee_id")).first()[0] or 0
+    ids = dense_keys(decided.filter("status = 'accepted'").select("request_id"), "request_id", int(last), "attendee_id")
+    return decided.join(ids, "request_id", "left").select(
+        "request_id", "status", "reason", "attendee_id", "full_name", "email", "username", "phone", "password_hash")

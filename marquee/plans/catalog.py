@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions import numeric as num
 from marquee.functions import text as tx
 from marquee.sources.schemas import SHOWABLE_STATUSES
 from marquee.sources.tables import Tables
@@ -129,10 +130,15 @@ def category_feed(t: Tables) -> DataFrame:
                       F.to_json(jurors).alias("jurors"))
 
 
-def promoted_films(t: Tables, banners: dict[str, str]) -> DataFrame:
-    """Billboard films whose poster is a key of the poster-to-banner map."""
-    banner_map = t.spark.createDataFrame(list(banners.items()), "poster string, banner string")
-    return (billboard_films(t).join(F.broadcast(banner_map), "poster")
+def gala_banners(t: Tables) -> DataFrame:
+    """Poster-to-banner map of the galas: each gala poster has a banner named after it."""
+    return (t.films.filter(F.col("poster").startswith("gala_"))
+            .select("poster", F.concat(F.lit("banner_"), "poster").alias("banner")).distinct())
+
+
+def promoted_films(t: Tables, banners: DataFrame) -> DataFrame:
+    """Billboard films whose poster is in the poster-to-banner map."""
+    return (billboard_films(t).join(banners, "poster")
             .select("film_id", "title", "banner"))
 
 
@@ -184,3 +190,32 @@ def film_timetable(t: Tables, as_of) -> DataFrame:
         "venue_name", "venue_address", "room_name", "has_qa",
         tx.availability_band(F.col("seats_left"), F.col("capacity")).alias("availability"),
         info.alias("info"))
+
+
+def price_list(t: Tables) -> DataFrame:
+    """Every screening of the current edition and every pass type at every tariff."""
+    shows = t.screenings.join(billboard_edition_films(t), "film_id", "left_semi").select(
+        F.lit("Entrada").alias("kind"), F.col("screening_id").alias("item_id"), "base_price")
+    passes = t.pass_types.select(F.lit("Abono").alias("kind"), F.col("pass_type_id").alias("item_id"), "base_price")
+    tariffs = t.tariffs.agg(F.collect_list(F.struct("tariff_id", "name", "discount_pct")).alias("tariffs"))
+    items = shows.unionByName(passes).join(tariffs).select("kind", "item_id", "base_price", F.inline("tariffs"))
+    return items.select("kind", "item_id", "tariff_id", F.col("name").alias("tariff"),
+                        num.final_price(F.col("base_price"), F.col("discount_pct")).alias("price"))
+
+
+def billboard_edition_films(t: Tables) -> DataFrame:
+    """Ids of the films entered in the current edition."""
+    current = t.editions.agg(F.max_by("edition_id", "year").alias("edition_id"))
+    return t.films.join(current, "edition_id").select("film_id")
+
+
+def register_price_function(t: Tables, name: str = "final_price") -> None:
+    """Offer ``final_price(base_price, tariff_id)`` to SQL text; an unknown tariff is an error.
+
+    The few tariffs become part of the function.
+    """
+    cases = " ".join(f"WHEN {r['tariff_id']} THEN {r['discount_pct']}" for r in t.tariffs.collect())
+    t.spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {name}(base_price DECIMAL(10,2), tariff BIGINT) RETURNS DECIMAL(10,2)
+        RETURN round(base_price * (1 - CAST(CASE tariff {cases or "WHEN NULL THEN 0"}
+            ELSE raise_error(concat('unknown tariff ', coalesce(CAST(tariff AS STRING), 'NULL'))) END AS DECIMAL(5,2)) / 100), 2)""")

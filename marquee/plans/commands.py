@@ -1,35 +1,35 @@
-"""Batch commands that write their results: decisions, new store rows and
-updated counters.
-
-Each command takes a ``batch_id`` (the name of the request batch) and an
-output folder.  Decisions and new rows are written as that batch's partition
-of their store, replaced whole if the command runs again, so a rerun after a
-stop writes nothing twice.  Updated tables (seat counters, code states,
-schedules, reviews) are written as a new version of the table under the
-batch id.  Decisions are checkpointed once and reused by every output.
-
-Layout under ``out_dir``::
-
-    decisions/<command>/batch_id=<id>/     accepted and rejected requests
-    receipts/batch_id=<id>/                new sales with payment and invoice
-    access_codes_new/batch_id=<id>/        new pass codes
-    screenings/batch_id=<id>/              screenings with updated seats_left
-    access_codes/batch_id=<id>/            codes with redemptions applied
-    evaluations/batch_id=<id>/             newly accepted jury scores
-    reviews/batch_id=<id>/                 reviews table after the merge
-    schedule/batch_id=<id>/                accepted schedule
+"""Batch commands over one lasting store of sales, seats, codes, scores and reviews.
+
+Each command takes a ``batch_id`` (the name of the request batch; names sort in
+the order in which batches run) and the store's folder.  A command is one step
+of its batch: it starts from what earlier steps left in the store, or from the
+original tables where there is nothing yet, and writes under its own step only.
+A command that runs again starts from the same state and replaces its own
+result, so nothing is lost, repeated or sold twice.
+
+Layout under ``out_dir``; a step is ``<batch_id>.<n>-<command>``::
+
+    decisions/<command>/batch_id=<step>/   accepted and rejected requests
+    receipts/batch_id=<step>/              new sales with payment and invoice
+    screenings/batch_id=<step>/            screenings with updated seats_left
+    access_codes/batch_id=<step>/          all codes: new ones, redemptions applied
+    evaluations/batch_id=<step>/           newly accepted jury scores
+    reviews/batch_id=<step>/               reviews table after the merge
+    schedule/batch_id=<step>/              accepted schedule
     category_feed/                         one JSON document per category
 """
 
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators import admission as adm
 from marquee.operators import ratings
+from marquee.operators.ordering import dense_keys
 from marquee.plans import box_office, catalog, schedule
 from marquee.session import checkpoint_dir
 from marquee.sources import sinks
@@ -40,6 +40,36 @@ def _p(out_dir: str, *parts: str) -> str:
     return os.path.join(out_dir, *parts)
 
 
+# The steps of a batch in the order in which they build on each other.
+STEPS = ("tickets", "passes", "codes", "replay", "schedule", "jury", "reviews")
+
+
+def step_name(batch_id: str, command: str) -> str:
+    return f"{batch_id}.{STEPS.index(command)}-{command}"
+
+
+def _latest(t: Tables, out_dir: str, table: str, step: str) -> DataFrame | None:
+    """The table as the last step before ``step`` left it, None if none wrote it."""
+    store = sinks.read_store(t.spark, _p(out_dir, table))
+    if store is None:
+        return None
+    last = store.filter(F.col("batch_id") < step).agg(F.max("batch_id")).first()[0]
+    return None if last is None else store.filter(F.col("batch_id") == last).drop("batch_id")
+
+
+def stored_tables(t: Tables, out_dir: str, step: str) -> Tables:
+    """The tables with the seats, codes and sales that the steps before ``step`` left."""
+    for table in ("screenings", "access_codes"):
+        kept = _latest(t, out_dir, table, step)
+        if kept is not None:
+            t = t.with_table(table, kept.select(*t.get(table).columns))
+    sales = sinks.read_store(t.spark, _p(out_dir, "receipts"))
+    if sales is not None:
+        sales = sales.filter(F.col("batch_id") < step).select(*t.receipts.columns)
+        t = t.with_table("receipts", t.receipts.unionByName(sales))
+    return t
+
+
 def _version(df: DataFrame, out_dir: str, table: str, batch_id: str) -> None:
     df.write.mode("overwrite").parquet(_p(out_dir, table, f"batch_id={batch_id}"))
 
@@ -59,14 +89,16 @@ def run_ticket_batch(t: Tables, out_dir: str, batch_id: str) -> DataFrame:
     """Admit ticket requests; append sales with payment and invoice; write the
     new seat counters.  Returns the decisions."""
     checkpoint_dir(t.spark)
+    step = step_name(batch_id, "tickets")
+    t = stored_tables(t, out_dir, step)
     decided = adm.admit_tickets(t).checkpoint(eager=True)
     sinks.append_batch(decided.select("request_id", "status", "reason", "price_paid"),
-                       _p(out_dir, "decisions", "tickets"), batch_id)
+                       _p(out_dir, "decisions", "tickets"), step)
     docs = box_office.issue_ticket_documents(t, decided)
-    sinks.append_batch(box_office.ticket_receipt_rows(docs), _p(out_dir, "receipts"), batch_id)
+    sinks.append_batch(box_office.ticket_receipt_rows(docs), _p(out_dir, "receipts"), step)
     taken = (decided.filter(F.col("status") == "accepted").groupBy("screening_id")
              .agg(F.count(F.lit(1)).alias("_taken")))
-    _version(_with_seats(t, taken), out_dir, "screenings", batch_id)
+    _version(_with_seats(t, taken), out_dir, "screenings", step)
     return decided
 
 
@@ -74,14 +106,20 @@ def run_pass_batch(t: Tables, out_dir: str, batch_id: str) -> DataFrame:
     """Sell passes; append pass sales (online payment, invoice) and their
     access codes.  Declined requests leave no sale, pass, code or invoice."""
     checkpoint_dir(t.spark)
+    step = step_name(batch_id, "passes")
+    t = stored_tables(t, out_dir, step)
     decided = adm.sell_passes(t).checkpoint(eager=True)
     sinks.append_batch(decided.select("request_id", "status", "reason", "price_paid",
                                       "codes_granted"),
-                       _p(out_dir, "decisions", "passes"), batch_id)
+                       _p(out_dir, "decisions", "passes"), step)
     keyed = box_office.pass_sales(t, decided).checkpoint(eager=True)
-    sinks.append_batch(box_office.pass_receipt_rows(keyed), _p(out_dir, "receipts"), batch_id)
-    codes = box_office.issue_pass_codes(t, keyed)
-    sinks.append_batch(codes, _p(out_dir, "access_codes_new"), batch_id)
+    sinks.append_batch(box_office.pass_receipt_rows(keyed), _p(out_dir, "receipts"), step)
+    codes = box_office.issue_pass_codes(t, keyed).select(
+        "sale_id", "code", "used", F.lit(None).cast("long").alias("screening_id"),
+        F.lit(None).cast("timestamp_ntz").alias("used_at"), (F.col("sale_id") * 1_000_000 + F.col("serial")).alias("_order"))
+    last = t.access_codes.agg(F.max("code_id")).first()[0] or 0
+    new = dense_keys(codes, "_order", int(last), "code_id")
+    _version(t.access_codes.unionByName(new.select(*t.access_codes.columns)), out_dir, "access_codes", step)
     return decided
 
 
@@ -102,15 +140,17 @@ def run_replay_batch(t: Tables, out_dir: str, batch_id: str, kinds: str = "both"
     only ('code'); write decisions, the final seat counters and the codes
     marked used."""
     checkpoint_dir(t.spark)
+    step = step_name(batch_id, "replay" if kinds == "both" else "codes")
+    t = stored_tables(t, out_dir, step)
     decided = (adm.replay_box_office(t) if kinds == "both" else adm.redeem_codes(t))
     decided = decided.checkpoint(eager=True)
     cols = ["request_id", "status", "reason"] + (["kind"] if kinds == "both" else ["code_id"])
-    sinks.append_batch(decided.select(*cols), _p(out_dir, "decisions", f"replay_{kinds}"), batch_id)
+    sinks.append_batch(decided.select(*cols), _p(out_dir, "decisions", f"replay_{kinds}"), step)
     accepted = decided.filter(F.col("status") == "accepted")
     taken = accepted.groupBy("screening_id").agg(F.count(F.lit(1)).alias("_taken"))
-    _version(_with_seats(t, taken), out_dir, "screenings", batch_id)
+    _version(_with_seats(t, taken), out_dir, "screenings", step)
     _version(_apply_redemptions(t, accepted.filter(F.col("code_id").isNotNull())),
-             out_dir, "access_codes", batch_id)
+             out_dir, "access_codes", step)
     return decided
 
 
@@ -118,10 +158,11 @@ def run_schedule_batch(t: Tables, out_dir: str, batch_id: str) -> DataFrame:
     """Rebuild the schedule; write the accepted screenings (seats initialised
     to the room's capacity where null) and the rejected ones with reasons."""
     checkpoint_dir(t.spark)
+    step = step_name(batch_id, "schedule")
     decided = schedule.schedule_screenings(t).checkpoint(eager=True)
     sinks.append_batch(decided.select("screening_id", "status", "reason", "free_at"),
-                       _p(out_dir, "decisions", "schedule"), batch_id)
-    _version(schedule.accepted_schedule(decided), out_dir, "schedule", batch_id)
+                       _p(out_dir, "decisions", "schedule"), step)
+    _version(schedule.accepted_schedule(decided), out_dir, "schedule", step)
     return decided
 
 
@@ -131,41 +172,52 @@ def run_jury_batch(t: Tables, out_dir: str, batch_id: str,
     skipping keys already stored (the stored evaluations of ``out_dir`` plus
     ``stored``)."""
     checkpoint_dir(t.spark)
+    step = step_name(batch_id, "jury")
     decided = ratings.jury_score_decisions(t).checkpoint(eager=True)
     sinks.append_batch(decided.select("request_id", "status", "reason"),
-                       _p(out_dir, "decisions", "jury"), batch_id)
+                       _p(out_dir, "decisions", "jury"), step)
     key = ["category_id", "film_id", "juror_id"]
     old = sinks.read_store(t.spark, _p(out_dir, "evaluations"))
     if old is not None:
-        old = old.filter(F.col("batch_id") != batch_id).select(*key)
+        old = old.filter(F.col("batch_id") < step).select(*key)
     if stored is not None:
         old = stored.select(*key) if old is None else old.unionByName(stored.select(*key))
     accepted = decided.filter(F.col("status") == "accepted").select(
         F.col("request_id").alias("evaluation_id"), *key, "score", "comment",
         F.col("request_ts").alias("scored_at"))
     new = sinks.insert_ignore(accepted, old, key, order="evaluation_id")
-    sinks.append_batch(new, _p(out_dir, "evaluations"), batch_id)
+    sinks.append_batch(new, _p(out_dir, "evaluations"), step)
     return decided
 
 
 def run_review_batch(t: Tables, out_dir: str, batch_id: str,
                      stored: DataFrame | None = None) -> DataFrame:
     """Merge the batch's public reviews into the stored reviews table
-    (``stored``, in the shape of ``ratings.reviews_from_requests``); write the
+    (``stored``, in the shape of ``ratings.reviews_from_requests``; the store's
+    latest version if left out); write the
     merged table and the rejected requests.  Running it again changes nothing."""
     checkpoint_dir(t.spark)
+    step = step_name(batch_id, "reviews")
     decided = ratings.review_decisions(t).checkpoint(eager=True)
     sinks.append_batch(decided.filter(F.col("status") == "rejected").select("request_id", "reason"),
-                       _p(out_dir, "decisions", "reviews_rejected"), batch_id)
+                       _p(out_dir, "decisions", "reviews_rejected"), step)
+    stored = _latest(t, out_dir, "reviews", step) if stored is None else stored
     incoming = ratings.reviews_from_requests(decided.filter(F.col("status") == "accepted"))
     merged = incoming if stored is None else ratings.merge_reviews(stored, incoming)
-    _version(merged, out_dir, "reviews", batch_id)
+    _version(merged, out_dir, "reviews", step)
     return merged
 
 
 def write_category_feed(t: Tables, out_dir: str) -> DataFrame:
     """One JSON document per current-edition category for the scoring form."""
     feed = catalog.category_feed(t)
-    sinks.write_json_documents(feed, _p(out_dir, "category_feed"), "category_id")
+    arrays = {"competitors": "array<struct<film_id:bigint,title:string,country:string>>", "jurors": "array<bigint>"}
+    sinks.write_json_documents(feed.withColumns({c: F.from_json(c, kind) for c, kind in arrays.items()}),
+                               _p(out_dir, "category_feed"), "category_id")
     return feed
 
+
+
+COMMANDS = {"tickets": run_ticket_batch, "passes": run_pass_batch, "replay": run_replay_batch,
+            "codes": partial(run_replay_batch, kinds="code"), "schedule": run_schedule_batch,
+            "jury": run_jury_batch, "reviews": run_review_batch}

@@ -373,12 +373,16 @@ def approx_lead_time_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
                     F.col("_q")[2].alias("p99"))
 
 
-def approx_distinct_buyers(t: Tables, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct ticket holders per film (HyperLogLog++)."""
+def approx_distinct_buyers(t: Tables, precision: int = 14) -> DataFrame:
+    """Approximate distinct ticket holders per film.
+
+    The sketch lists the buyers of a small film one by one, which keeps it small
+    and its count exact, and turns into 2^``precision`` registers beyond that.
+    """
     shows = t.screenings.select("screening_id", "film_id")
     r = t.receipts.filter(F.col("screening_id").isNotNull()).join(shows, "screening_id")
     return r.groupBy("film_id").agg(
-        F.approx_count_distinct("attendee_id", rsd).cast("double").alias("buyers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("attendee_id", precision)).cast("double").alias("buyers"))
 
 
 def account_email_collisions(t: Tables) -> DataFrame:
@@ -407,14 +411,13 @@ def top_requested_screenings(t: Tables, top: int = 20) -> DataFrame:
 def edition_summary(t: Tables, sponsorships: DataFrame | None = None) -> DataFrame:
     """Per edition: films entered and cash sponsorship collected.
 
-    The festival tables carry no sponsorship records; pass a DataFrame with
-    edition_id, kind ('Efectivo' cash or 'Especie' in kind) and amount to fill
-    the cash column, otherwise it is null.
+    ``sponsorships`` has edition_id, kind ('Economica' cash or 'Especie' in kind)
+    and amount; without it the cash column is null.
     """
     films = t.films.groupBy("edition_id").agg(F.count(F.lit(1)).alias("films_entered"))
     r = F.broadcast(t.editions).join(films, "edition_id", "left")
     if sponsorships is not None:
-        cash = (sponsorships.filter(F.lower(F.col("kind")) != "especie")
+        cash = (sponsorships.filter(F.lower(F.rtrim("kind")) == "economica")
                 .groupBy("edition_id").agg(F.sum("amount").alias("cash_sponsorship")))
         r = r.join(cash, "edition_id", "left")
     else:
@@ -515,3 +518,33 @@ def jury_progress(t: Tables) -> DataFrame:
     return r.select("category_id", "film_id", "title", "jurors",
                     F.coalesce("scored", F.lit(0)).alias("scored"),
                     (F.col("jurors") - F.coalesce("scored", F.lit(0))).alias("missing"))
+
+
+def also_watched(t: Tables, top: int = 5) -> DataFrame:
+    """Per film, the ``top`` other films that most of its audience has tickets for.
+
+    Pairs are counted per attendee, whose number of films is small.
+    """
+    seen = (t.receipts.join(t.screenings.select("screening_id", "film_id"), "screening_id")
+            .select("attendee_id", "film_id").distinct())
+    other = seen.select("attendee_id", F.col("film_id").alias("other_film_id"))
+    pairs = (seen.join(other, "attendee_id").filter("film_id != other_film_id")
+             .groupBy("film_id", "other_film_id").agg(F.count(F.lit(1)).alias("shared")))
+    order = Window.partitionBy("film_id").orderBy(F.desc("shared"), "other_film_id")
+    return pairs.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+
+
+def attendance_facts(t: Tables) -> DataFrame:
+    """One row per seat taken, by ticket or pass code, with where, when and who."""
+    tickets = t.receipts.select(F.lit("ticket").alias("source"), F.col("sale_id").alias("source_id"), "screening_id",
+                                "attendee_id", "price_paid")
+    buyers = t.receipts.select("sale_id", "attendee_id")
+    codes = (t.access_codes.filter("used").join(buyers, "sale_id", "left")
+             .select(F.lit("code").alias("source"), F.col("code_id").alias("source_id"), "screening_id", "attendee_id",
+                     F.lit(None).cast("decimal(10,2)").alias("price_paid")))
+    return (tickets.unionByName(codes)
+            .join(t.screenings.select("screening_id", "film_id", "room_id", F.to_date("starts_at").alias("day")), "screening_id")
+            .join(t.films.select("film_id", "edition_id"), "film_id", "left")
+            .join(t.rooms.select("room_id", "venue_id"), "room_id", "left")
+            .select("source", "source_id", "screening_id", "film_id", "edition_id", "room_id", "venue_id", "day",
+                    "attendee_id", "price_paid"))

@@ -104,7 +104,7 @@ def reschedule_screenings(t: Tables, changes: DataFrame,
     move_iv = occupancy_intervals(
         moves.select((-F.col("change_id") - 1).alias("screening_id"), "film_id", "room_id",
                      "starts_at"), films)
-    pairs = conflict_pairs(move_iv.unionByName(occupancy_intervals(stored, films)))
+    pairs = conflict_pairs(move_iv.unionByName(occupancy_intervals(stored, films)), move_iv).checkpoint(eager=True)
     move_pairs = pairs.filter((F.col("a") < 0) & (F.col("b") < 0)).select(
         (-F.col("a") - 1).alias("x"), (-F.col("b") - 1).alias("y"))
     slot_pairs = pairs.filter((F.col("a") < 0) & (F.col("b") >= 0)).select(

@@ -1,3 +1,5 @@
-SELECT e.edition_id, e.year AS edition, e.name, count(f.film_id) AS films_entered,
-       CAST(NULL AS DECIMAL(20,2)) AS cash_sponsorship
-FROM editions e LEFT JOIN films f ON f.edition_id = e.edition_id GROUP BY 1, 2, 3
+SELECT edition_id, year AS edition, name,
+       (SELECT count(*) FROM films f WHERE f.edition_id = e.edition_id) AS films_entered,
+       (SELECT sum(amount) FROM sponsorships s
+        WHERE s.edition_id = e.edition_id AND lower(kind) = 'economica')::DECIMAL(20,2) AS cash_sponsorship
+FROM editions e

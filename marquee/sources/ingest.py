@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from marquee.operators.audits import CHECK_RULES, INGEST_LABEL_RULES
-from marquee.sources.schemas import SCHEMAS
 from marquee.sources.tables import Tables
 
 INGEST_TABLES = ["editions", "tariffs", "pass_types", "categories", "rooms", "films",
@@ -85,8 +84,3 @@ def ingest_festival_tables(t: Tables, out_dir: str | None = None) -> DataFrame:
         counts.append((table, m["rows_read"], m["rows_kept"], m["rows_quarantined"]))
     return t.spark.createDataFrame(
         counts, "table_name string, rows_read long, rows_kept long, rows_quarantined long")
-
-
-def declared_schema(table: str):
-    """The declared schema of a table."""
-    return SCHEMAS[table]

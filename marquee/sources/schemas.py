@@ -60,12 +60,17 @@ SCHEMAS: dict[str, T.StructType] = {
     "rating_requests": _schema(("request_id", _L), ("request_ts", _TS), ("source", _S),
                                ("film_id", _L), ("rater_id", _L), ("category_id", _L),
                                ("rating", _BY), ("comment", _S)),
+    "festival_events": _schema(("event_id", _L), ("edition_id", _L), ("venue_id", _L), ("kind", _S),
+                               ("name", _S), ("starts_at", _TS), ("duration_min", _SH),
+                               ("capacity", _L), ("seats_left", _L), ("fee", _MONEY)),
+    "registration_requests": _schema(("request_id", _L), ("request_ts", _TS), ("kind", _S),
+                                     ("attendee_id", _L), ("event_id", _L), ("tariff_id", _L),
+                                     ("first_name", _S), ("last_name", _S), ("email", _S),
+                                     ("username", _S), ("password", _S), ("phone", _S)),
+    "sponsorships": _schema(("sponsorship_id", _L), ("edition_id", _L), ("sponsor", _S), ("kind", _S),
+                            ("amount", T.DecimalType(12, 2))),
 }
 
-# Tables whose size is fixed by the festival's set-up (they never grow with the
-# volume of sales or requests), so broadcasting them is always safe.
-FIXED_TABLES = frozenset({"editions", "tariffs", "pass_types", "categories"})
-
 # Allowed labels of the enumerated columns, in their declared (sort) order.
 ENUMS: dict[str, tuple[str, ...]] = {
     "films.rating": ("TP", "7+", "12+", "16+", "18+"),

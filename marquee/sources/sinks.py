@@ -52,10 +52,8 @@ def insert_ignore(new: DataFrame, old: DataFrame | None, key: list[str],
 
 def update_where(df: DataFrame, cond: Column, updates: dict[str, Column]) -> DataFrame:
     """Rows of ``df`` with ``updates`` applied where ``cond`` holds."""
-    out = df
-    for name, value in updates.items():
-        out = out.withColumn(name, F.when(cond, value).otherwise(F.col(name)))
-    return out
+    return df.withColumns({name: F.when(cond, value).otherwise(F.col(name))
+                           for name, value in updates.items()})
 
 
 def cascade_delete(child: DataFrame, deleted_parents: DataFrame, key: str) -> DataFrame:

@@ -1,32 +1,19 @@
 """Continuous ticket admission and box-office replay.
 
-``stream_ticket_admission`` keeps, per screening, the seats taken and the
-last request id served as Spark keyed state (``applyInPandasWithState``): the
-request stream is joined to the static attendee, screening and tariff tables,
-grouped by screening, and each group's new rows are decided in request order.
-Because the stream arrives in request-id order, a request id at or below the
-last one served is a repeat.  The decision rows go to a Parquet sink, which
-with the checkpoint is exactly-once.
-
-``stream_box_office_replay`` couples screenings through pass codes (a code
-turned away at a full screening may be redeemed at another), so its state is
-not per key: each micro-batch runs the batch seat-ledger solver on top of
-the state left by earlier batches (seats taken per screening, codes used,
-last request id), then writes its decisions and its own state changes under
-its batch id, with a compacted snapshot every few batches.  A batch replayed
-after a stop overwrites its own outputs.
+Each micro-batch runs the batch seat-ledger solver on top of the state left by
+earlier batches (seats taken per screening, codes used, last request id), then
+writes its decisions and its own state changes under its batch id, with a
+compacted snapshot every few batches.  A batch replayed after a stop overwrites
+its own outputs.  Requests arrive in request-id order, so an id at or below the
+last one served is a repeat.
 """
 
 from __future__ import annotations
 
 import os
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark import cloudpickle
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from marquee.functions import text as tx
 from marquee.operators import admission as adm
@@ -34,70 +21,6 @@ from marquee.sources import sinks
 from marquee.sources.tables import Tables
 from marquee.streaming.sources import batch_path, request_stream, run_to_end
 
-# The keyed-state functions below run in Python workers; ship them by value so
-# executors need only numpy and pandas, not this package.
-cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
-
-DECISION_SCHEMA = "request_id long, status string, reason string, price_paid decimal(10,2)"
-SEAT_STATE_SCHEMA = "taken long, last_id long"
-
-
-def decide_ticket_group(key, frames, state):
-    """Decide one screening's new ticket requests in request order."""
-    taken, last_id = state.get if state.exists else (0, -(2 ** 63))
-    pdf = pd.concat(list(frames), ignore_index=True)
-    pdf = (pdf[pdf["request_id"] > last_id].drop_duplicates("request_id")
-           .sort_values("request_id", kind="stable").reset_index(drop=True))
-    if pdf.empty:
-        return
-    a = pdf["attendee_ok"].to_numpy(bool)
-    s = pdf["screening_ok"].to_numpy(bool)
-    t = pdf["tariff_ok"].to_numpy(bool)
-    valid = a & s & t
-    before = np.cumsum(valid) - valid
-    seats = pdf["seats_start"].iloc[0]
-    if pd.isna(seats):
-        sold = np.zeros(len(pdf), bool)
-    else:
-        free = max(int(seats) - taken, 0)
-        sold = a & s & ((int(seats) - taken - np.minimum(before, free)) <= 0)
-    reason = np.select([~a, ~s, sold, ~t],
-                       ["attendee_not_found", "screening_not_found", "sold_out",
-                        "tariff_not_found"], default="")
-    accepted = reason == ""
-    state.update((int(taken + accepted.sum()), int(pdf["request_id"].max())))
-    yield pd.DataFrame({
-        "request_id": pdf["request_id"],
-        "status": np.where(accepted, "accepted", "rejected"),
-        "reason": pd.Series(reason).replace("", None),
-        "price_paid": pdf["price"].where(accepted, None),
-    })
-
-
-def ticket_admission_stream(t: Tables, requests: DataFrame) -> DataFrame:
-    """Streaming decisions for a stream of box-office requests."""
-    tickets = requests.filter(F.col("kind") == "ticket")
-    checked = adm.ticket_checks(t, tickets).select(
-        "request_id", "screening_id", "attendee_ok", "screening_ok", "tariff_ok",
-        "seats_start", "price")
-    return checked.groupBy("screening_id").applyInPandasWithState(
-        decide_ticket_group, DECISION_SCHEMA, SEAT_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-
-
-def stream_ticket_admission(spark: SparkSession, data_dir: str, source: str,
-                            out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the admission stream over ``source`` to its end; return all decisions."""
-    t = Tables(spark, data_dir)
-    decisions = ticket_admission_stream(
-        t, request_stream(spark, source, "box_office_requests", max_files_per_trigger))
-    run_to_end(decisions.writeStream.format("parquet").option("path", f"{out_dir}/decisions"),
-               f"{out_dir}/_checkpoint")
-    return spark.read.schema(DECISION_SCHEMA).parquet(f"{out_dir}/decisions")
-
-
-# ------------------------------------------------------------------ shared ledger
-
 def _snapshot_before(batch_id: int, compact_every: int) -> int | None:
     """Latest state snapshot written before ``batch_id`` (by batches whose
     id + 1 is a multiple of ``compact_every``)."""
@@ -137,8 +60,9 @@ def _last_id(spark: SparkSession, out_dir: str, batch_id: int) -> int:
 
 
 def replay_batch(t: Tables, batch: DataFrame, batch_id: int, out_dir: str,
-                 compact_every: int = 10) -> None:
-    """Decide one micro-batch on top of the state left by earlier batches.
+                 compact_every: int = 10, codes_too: bool = True) -> None:
+    """Decide one micro-batch on top of the state left by earlier batches, tickets
+    alone or codes too.
 
     Each batch writes its decisions, the seats it took per screening and the
     codes it used (rows in proportion to the batch); every ``compact_every``
@@ -148,7 +72,7 @@ def replay_batch(t: Tables, batch: DataFrame, batch_id: int, out_dir: str,
     seats, codes = _ledger_state(spark, out_dir, _snapshot_before(batch_id, compact_every),
                                  batch_id - 1)
     last_id = _last_id(spark, out_dir, batch_id)
-    fresh = batch.filter(F.col("kind").isin("ticket", "code")
+    fresh = batch.filter(F.col("kind").isin("ticket", *["code"] * codes_too)
                          & (F.col("request_id") > F.lit(last_id)))
     rooms = t.rooms.select("room_id", "capacity")
     screenings = (t.screenings.join(rooms, "room_id", "left").join(seats, "screening_id", "left")
@@ -157,21 +81,26 @@ def replay_batch(t: Tables, batch: DataFrame, batch_id: int, out_dir: str,
                                              - F.coalesce("taken", F.lit(0))).cast("int"))
                   .drop("capacity", "taken"))
     used = codes.withColumn("_now_used", F.lit(True))
+    # only the codes and attendees that the batch names are looked at
+    named = fresh.select(tx.code_key(F.col("code")).alias("code_key")).distinct()
+    people = t.attendees.join(fresh.select("attendee_id").distinct(), "attendee_id", "left_semi")
     access = (t.access_codes.withColumn("code_key", tx.code_key(F.col("code")))
+              .join(named, "code_key", "left_semi")
               .join(used, "code_key", "left")
               .withColumn("used", F.col("used") | F.col("_now_used").isNotNull())
               .drop("code_key", "_now_used"))
     tb = (t.with_table("box_office_requests", fresh).with_table("screenings", screenings)
-          .with_table("access_codes", access))
-    out = adm.replay_box_office(tb).checkpoint(eager=True)
-    out.select("request_id", "kind", "status", "reason").write.mode("overwrite") \
+          .with_table("access_codes", access).with_table("attendees", people))
+    out = (adm.replay_box_office(tb) if codes_too else adm.admit_tickets(tb)).checkpoint(eager=True)
+    out.select("request_id", "kind" if codes_too else "price_paid", "status", "reason").write.mode("overwrite") \
         .parquet(batch_path(out_dir, "decisions", batch_id))
     accepted = out.filter(F.col("status") == "accepted")
     sinks.append_batch(accepted.filter(F.col("screening_id").isNotNull())
                        .groupBy("screening_id").agg(F.count(F.lit(1)).alias("taken")),
                        os.path.join(out_dir, "seats_log"), str(batch_id))
-    sinks.append_batch(accepted.filter(F.col("kind") == "code").select("code_key").distinct(),
-                       os.path.join(out_dir, "codes_log"), str(batch_id))
+    if codes_too:
+        sinks.append_batch(accepted.filter(F.col("kind") == "code").select("code_key").distinct(),
+                           os.path.join(out_dir, "codes_log"), str(batch_id))
     if (batch_id + 1) % compact_every == 0:
         s_all, c_all = _ledger_state(spark, out_dir, _snapshot_before(batch_id, compact_every),
                                      batch_id)
@@ -182,14 +111,24 @@ def replay_batch(t: Tables, batch: DataFrame, batch_id: int, out_dir: str,
         .write.mode("overwrite").parquet(batch_path(out_dir, "state_last", batch_id))
 
 
-def stream_box_office_replay(spark: SparkSession, data_dir: str, source: str,
-                             out_dir: str, max_files_per_trigger: int | None = None,
-                             compact_every: int = 10) -> DataFrame:
+def stream_ticket_admission(spark: SparkSession, data_dir: str, source: str, out_dir: str,
+                            max_files_per_trigger: int | None = None, compact_every: int = 10) -> DataFrame:
+    """Run the admission stream over ``source`` to its end; return all decisions."""
+    _run(spark, data_dir, source, out_dir, max_files_per_trigger, compact_every, codes_too=False)
+    return spark.read.parquet(f"{out_dir}/decisions").select("request_id", "status", "reason", "price_paid")
+
+
+def stream_box_office_replay(spark: SparkSession, data_dir: str, source: str, out_dir: str,
+                             max_files_per_trigger: int | None = None, compact_every: int = 10) -> DataFrame:
     """Run the shared-ledger replay stream over ``source`` to its end; return all decisions."""
+    _run(spark, data_dir, source, out_dir, max_files_per_trigger, compact_every, codes_too=True)
+    return spark.read.parquet(f"{out_dir}/decisions").select("request_id", "kind", "status", "reason")
+
+
+def _run(spark: SparkSession, data_dir: str, source: str, out_dir: str, max_files: int | None,
+         compact_every: int, codes_too: bool) -> None:
     t = Tables(spark, data_dir)
-    stream = request_stream(spark, source, "box_office_requests", max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(
-        lambda batch, batch_id: replay_batch(t, batch, batch_id, out_dir, compact_every))
-    run_to_end(writer, f"{out_dir}/_checkpoint")
-    return spark.read.parquet(f"{out_dir}/decisions").select(
-        "request_id", "kind", "status", "reason")
+    stream = request_stream(spark, source, "box_office_requests", max_files)
+    run_to_end(stream.writeStream.foreachBatch(
+        lambda batch, batch_id: replay_batch(t, batch, batch_id, out_dir, compact_every, codes_too)),
+        f"{out_dir}/_checkpoint")

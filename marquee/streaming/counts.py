@@ -1,12 +1,10 @@
 """Continuous request counts per kind and day of sending.
 
-Rows may arrive days late.  A watermark on ``request_ts`` (default: 30 days of
-allowed lateness) bounds the state that de-duplicates repeated request ids
-and the running counts per (kind, day window).  The aggregation emits
-updated counts per micro-batch; each batch's updates are written under its
-batch id and the result keeps, per (kind, day), the count from the latest
-batch that touched it, so days already written are corrected when late rows
-arrive.
+Requests arrive in ``request_id`` order but may have been sent days before.  A
+batch counts the requests beyond the last id of the batches before it, so a
+repeated request counts once and no late one is lost, and writes its own counts
+and last id under its batch id.  The result sums them, so a day already counted
+is corrected when late requests come.
 """
 
 from __future__ import annotations
@@ -15,40 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.sources import sinks
-from marquee.streaming.sources import batch_path, request_stream, run_to_end
+from marquee.streaming.sources import request_stream, run_to_end
 
-DEFAULT_LATENESS = "30 days"
 
-
-def request_count_stream(requests: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    # watermarks need a zoned timestamp; the day itself is taken from the
-    # zone-less request_ts, so it never depends on the session time zone
-    """Streaming counts of distinct requests per kind and day."""
-    unique = (requests.withColumn("_event_ts", F.col("request_ts").cast("timestamp_ltz"))
-              .withWatermark("_event_ts", lateness)
-              .dropDuplicatesWithinWatermark(["request_id"]))
-    return (unique.groupBy("kind", F.to_date("request_ts").alias("day"))
-            .agg(F.count(F.lit(1)).alias("requests")))
+def count_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Count one micro-batch; a batch run again replaces its own counts."""
+    store, last = sinks.read_store(batch.sparkSession, f"{out_dir}/counts"), None
+    if store is not None:
+        last = store.filter(F.col("batch_id") < batch_id).agg(F.max("last_id")).first()[0]
+    fresh = batch if last is None else batch.filter(F.col("request_id") > last)
+    counts = (fresh.dropDuplicates(["request_id"]).groupBy("kind", F.to_date("request_ts").alias("day"))
+              .agg(F.count(F.lit(1)).alias("requests"), F.max("request_id").alias("last_id")))
+    sinks.append_batch(counts, f"{out_dir}/counts", str(batch_id))
 
 
 def stream_request_counts(spark: SparkSession, source: str, out_dir: str,
-                          lateness: str = DEFAULT_LATENESS,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the count stream to its end; return the latest count per kind and day."""
-    counts = request_count_stream(
-        request_stream(spark, source, "box_office_requests", max_files_per_trigger), lateness)
-
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_path(out_dir, "updates", batch_id))
-
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(write_updates),
+    """Run the count stream to its end; return the count per kind and day."""
+    stream = request_stream(spark, source, "box_office_requests", max_files_per_trigger)
+    run_to_end(stream.writeStream.foreachBatch(lambda batch, batch_id: count_batch(batch, batch_id, out_dir)),
                f"{out_dir}/_checkpoint")
-    return latest_counts(spark, out_dir)
-
-
-def latest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per (kind, day) the count of the latest batch that updated it."""
-    updates = spark.read.parquet(f"{out_dir}/updates").select("kind", "day", "requests",
-                                                              "batch_id")
-    latest = sinks.latest_per_key(updates, ["kind", "day"], "batch_id")
-    return latest.select("kind", "day", F.col("requests").cast("long").alias("requests"))
+    return (spark.read.parquet(f"{out_dir}/counts").groupBy("kind", "day")
+            .agg(F.sum("requests").alias("requests")))

@@ -1,8 +1,7 @@
 """Continuous jury scoring and review merging.
 
-Jury scores keep, per (category, film, juror), whether a score was accepted
-and the last request id seen, as Spark keyed state.  Static checks (range,
-category, competing film, juror) come from stream-static joins.
+Jury scores are decided per micro-batch as in a batch run; a score for a
+(category, film, juror) that an earlier batch accepted is turned away.
 
 Reviews are merged into a stored reviews table per micro-batch: the batch's
 accepted requests are collapsed per (attendee, film) and merged with those
@@ -15,75 +14,44 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark import cloudpickle
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from marquee.functions import text as tx
 from marquee.operators import ratings
 from marquee.sources.tables import Tables
 from marquee.sources import sinks
 from marquee.streaming.sources import batch_path, request_stream, run_to_end
 
-# The keyed-state functions below run in Python workers; ship them by value so
-# executors need only numpy and pandas, not this package.
-cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
-
-SCORE_SCHEMA = ("request_id long, status string, reason string, category_id long, "
-                "film_id long, juror_id long, score tinyint, comment string")
-SCORED_STATE_SCHEMA = "scored boolean, last_id long"
 REVIEW_TABLE_SCHEMA = ("review_id long, attendee_id long, film_id long, stars tinyint, "
                        "comment string, reviewed_at timestamp_ntz, last_request_id long")
 REVIEW_COLUMNS = ["review_id", "attendee_id", "film_id", "stars", "comment", "reviewed_at",
                   "last_request_id"]
 
 
-def decide_score_group(key, frames, state):
-    """Decide one (category, film, juror)'s new score requests in order."""
-    scored, last_id = state.get if state.exists else (False, -(2 ** 63))
-    pdf = pd.concat(list(frames), ignore_index=True)
-    pdf = (pdf[pdf["request_id"] > last_id].drop_duplicates("request_id")
-           .sort_values("request_id", kind="stable").reset_index(drop=True))
-    if pdf.empty:
-        return
-    static = pdf["static_reason"].fillna("").to_numpy(object)
-    valid = static == ""
-    first_valid = np.cumsum(valid) == 1
-    accepted = valid & first_valid & (not scored)
-    reason = np.where(valid & ~accepted, "already_scored", static)
-    state.update((bool(scored or accepted.any()), int(pdf["request_id"].max())))
-    yield pd.DataFrame({
-        "request_id": pdf["request_id"],
-        "status": np.where(accepted, "accepted", "rejected"),
-        "reason": pd.Series(reason, dtype=object).replace("", None),
-        "category_id": pdf["category_id"], "film_id": pdf["film_id"],
-        "juror_id": pdf["rater_id"], "score": pdf["rating"], "comment": pdf["comment"],
-    })
-
-
-def jury_score_stream(t: Tables, requests: DataFrame) -> DataFrame:
-    """Streaming jury decisions keyed by (category, film, juror)."""
-    jury = requests.filter(F.col("source") == "jury")
-    checked = ratings.static_score_checks(t, jury).select(
-        "request_id", "category_id", "film_id", "rater_id", "rating",
-        tx.strip_spaces(F.col("comment")).alias("comment"), "static_reason")
-    return checked.groupBy("category_id", "film_id", "rater_id").applyInPandasWithState(
-        decide_score_group, SCORE_SCHEMA, SCORED_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
+def score_batch(t: Tables, batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Decide one micro-batch of jury scores; a key scored in an earlier batch stays as it is."""
+    store, last, key = sinks.read_store(batch.sparkSession, f"{out_dir}/scores"), None, ["category_id", "film_id", "juror_id"]
+    if store is not None:
+        store = store.filter(F.col("batch_id") < batch_id)
+        last = store.agg(F.max("request_id")).first()[0]
+    fresh = batch if last is None else batch.filter(F.col("request_id") > last)
+    decided = ratings.jury_score_decisions(t.with_table("rating_requests", fresh))
+    if store is not None:
+        scored = store.filter("status = 'accepted'").select(*key).withColumn("_scored", F.lit(True))
+        decided = sinks.update_where(decided.join(scored, key, "left"), F.col("_scored") & (F.col("status") == "accepted"),
+                                     {"status": F.lit("rejected"), "reason": F.lit("already_scored")})
+    sinks.append_batch(decided.select("request_id", "status", "reason", *key, "score", "comment"),
+                       f"{out_dir}/scores", str(batch_id))
 
 
 def stream_jury_scores(spark: SparkSession, data_dir: str, source: str,
                        out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the jury stream over ``source`` to its end; return all decisions."""
     t = Tables(spark, data_dir)
-    scores = jury_score_stream(
-        t, request_stream(spark, source, "rating_requests", max_files_per_trigger))
-    run_to_end(scores.writeStream.format("parquet").option("path", f"{out_dir}/scores"),
+    stream = request_stream(spark, source, "rating_requests", max_files_per_trigger)
+    run_to_end(stream.writeStream.foreachBatch(lambda batch, batch_id: score_batch(t, batch, batch_id, out_dir)),
                f"{out_dir}/_checkpoint")
-    return spark.read.schema(SCORE_SCHEMA).parquet(f"{out_dir}/scores")
+    return spark.read.parquet(f"{out_dir}/scores").drop("batch_id")
 
 
 # ------------------------------------------------------------------ reviews

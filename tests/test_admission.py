@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import dec, load_box_office, make_tables, ts
+from festival_data import dec, load_box_office, make_tables, ts
 from marquee.operators import admission as adm
 from sequential import replay
 

@@ -1,6 +1,6 @@
 """Audits on small hand-built tables with odd rows."""
 
-from conftest import dec, make_tables, ts
+from festival_data import dec, make_tables, ts
 from marquee.operators import audits
 
 

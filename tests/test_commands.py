@@ -1,5 +1,6 @@
 """Batch commands write their outputs once, even when run again."""
 
+import json
 import os
 import tempfile
 
@@ -26,7 +27,7 @@ def test_ticket_batch_is_idempotent(spark, sf001):
     accepted = admission.admit_tickets(t).filter(F.col("status") == "accepted").count()
     assert first == again
     assert first[0] == accepted
-    seats = spark.read.parquet(os.path.join(out, "screenings", "batch_id=b1"))
+    seats = spark.read.parquet(os.path.join(out, "screenings", "batch_id=b1.0-tickets"))
     expected = box_office.seats_after_admission(t)
     joined = seats.join(expected, "screening_id")
     assert joined.filter(~F.col("seats_left").eqNullSafe(F.col("seats_after"))).count() == 0
@@ -39,7 +40,7 @@ def test_pass_batch_writes_sales_and_codes(spark, sf001):
     commands.run_pass_batch(t, out, "p1")
     accepted = decided.filter(F.col("status") == "accepted")
     receipts = spark.read.parquet(os.path.join(out, "receipts"))
-    codes = spark.read.parquet(os.path.join(out, "access_codes_new"))
+    codes = spark.read.parquet(os.path.join(out, "access_codes")).join(receipts.select("sale_id"), "sale_id", "left_semi")
     assert receipts.count() == accepted.count()
     assert codes.count() == accepted.agg(F.sum("codes_granted")).first()[0]
     assert receipts.filter(F.col("invoice_number").isNull()).count() == 0
@@ -50,7 +51,7 @@ def test_replay_batch_marks_codes_used(spark, sf001):
     out = tempfile.mkdtemp(prefix="marquee-cmd-")
     decided = commands.run_replay_batch(t, out, "r1")
     redeemed = decided.filter((F.col("kind") == "code") & (F.col("status") == "accepted"))
-    codes = spark.read.parquet(os.path.join(out, "access_codes", "batch_id=r1"))
+    codes = spark.read.parquet(os.path.join(out, "access_codes", "batch_id=r1.3-replay"))
     newly = codes.join(redeemed.select("code_id"), "code_id")
     assert newly.filter(~F.col("used") | F.col("screening_id").isNull()).count() == 0
     assert newly.count() == redeemed.count()
@@ -82,5 +83,39 @@ def test_category_feed_documents(spark, sf001):
     t = Tables(spark, sf001)
     out = tempfile.mkdtemp(prefix="marquee-cmd-")
     feed = commands.write_category_feed(t, out)
-    docs = spark.read.text(os.path.join(out, "category_feed"))
-    assert docs.count() == feed.count()
+    docs = spark.read.json(os.path.join(out, "category_feed")).select("category_id", "competitors", "jurors").collect()
+    assert len(docs) == feed.count()
+    by_id = {r["category_id"]: r for r in feed.collect()}
+    for doc in docs:  # arrays, not strings that hold JSON
+        assert [f["film_id"] for f in doc["competitors"]] == [f["film_id"] for f in json.loads(by_id[doc["category_id"]]["competitors"])]
+        assert doc["jurors"] == json.loads(by_id[doc["category_id"]]["jurors"])
+
+
+def test_batches_build_on_each_other(spark, sf001):
+    t = Tables(spark, sf001)
+    half = t.box_office_requests.agg(F.expr("percentile_approx(request_id, 0.5)")).first()[0]
+    first, second = (t.with_table("box_office_requests", t.box_office_requests.filter(c))
+                     for c in (F.col("request_id") <= half, F.col("request_id") > half))
+    out = tempfile.mkdtemp(prefix="marquee-cmd-")
+
+    def state():
+        sales = spark.read.parquet(os.path.join(out, "receipts"))
+        return sorted(r["sale_id"] for r in sales.select("sale_id").collect())
+
+    decided = [commands.COMMANDS[c](part, out, b) for b, part in (("b1", first), ("b2", second))
+               for c in ("tickets", "passes", "codes")]
+    accepted = [d.filter("status = 'accepted'").count() for d in decided]
+    once = state()
+    assert len(once) == len(set(once)) == accepted[0] + accepted[1] + accepted[3] + accepted[4]
+    assert min(once) == t.receipts.agg(F.max("sale_id")).first()[0] + 1
+    seats = spark.read.parquet(os.path.join(out, "screenings", "batch_id=b2.2-codes"))
+    start = admission.seats_at_start(t).select("screening_id", "seats_start")
+    taken = decided[0].select("screening_id", "status")
+    for d in decided[2:4] + decided[5:]:
+        taken = taken.unionByName(d.select("screening_id", "status"))
+    taken = taken.filter("status = 'accepted'").groupBy("screening_id").count()
+    wrong = seats.join(start, "screening_id").join(taken, "screening_id").filter(
+        "seats_left != seats_start - count or seats_left < 0")
+    assert wrong.count() == 0
+    commands.run_ticket_batch(second, out, "b2")
+    assert state() == once

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from conftest import duck, load_box_office
+from festival_data import duck, load_box_office
 from marquee.plans import box_office, catalog, reports
 from marquee.sources.tables import Tables
 from sequential import replay

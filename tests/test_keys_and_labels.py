@@ -20,7 +20,7 @@ def test_dense_keys_follow_global_order(spark):
 
 
 def test_first_k_per_group_with_a_hot_group(spark):
-    # one group holds most rows; k differs per group, one k is null (keep all)
+    # one group holds most rows; k differs per group, one k is null (no rows)
     rows = [(1 if i % 10 else 2 + i % 3, i) for i in range(3000)]
     df = spark.createDataFrame(rows, "g long, o long").withColumn(
         "k", F.when(F.col("g") == 1, 5).when(F.col("g") == 2, 1).when(F.col("g") == 3, None)
@@ -33,7 +33,7 @@ def test_first_k_per_group_with_a_hot_group(spark):
     want = set()
     for g, os_ in by_group.items():
         os_.sort()
-        keep = os_ if limits[g] is None else os_[:limits[g]]
+        keep = os_[:limits[g] or 0]
         want |= {(g, o) for o in keep}
     assert got == want
 
@@ -98,3 +98,9 @@ def test_revenue_rollup_display_order(spark, sf001):
     assert rows[first_pass - 1].tariff == "Subtotal"
     details = [r.total for r in rows[:first_pass - 1]]
     assert details == sorted(details, reverse=True)
+
+
+def test_only_outer_spaces_go(spark):
+    rows = [("  bien  \n",), ("   ",), ("",), (None,), ("\ta ",)]
+    got = [r[0] for r in spark.createDataFrame(rows, "c string").select(tx.strip_spaces(F.col("c"))).collect()]
+    assert got == ["bien  \n", None, None, None, "\ta"]

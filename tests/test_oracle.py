@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import duck, norm_rows
+from festival_data import duck, norm_rows
 from marquee import jobs
 from marquee.oracle import ORACLE_SQL
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import duck
+from festival_data import duck
 from marquee.operators import ratings
 from marquee.sources.tables import Tables
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import dec, duck, make_tables, ts
+from festival_data import dec, duck, make_tables, ts
 from marquee.plans import schedule
 from marquee.sources.tables import Tables
 from sequential import greedy_schedule

@@ -2,7 +2,7 @@
 
 import hashlib
 
-from conftest import dec, make_tables, ts
+from festival_data import dec, make_tables, ts
 from marquee.operators import admission, signup
 from marquee.plans import schedule
 

@@ -1,11 +1,9 @@
 """A screening that receives most requests: same answer, bounded tasks."""
 
-import contextlib
-import io
-
+import pytest
 from pyspark.sql import functions as F
 
-from conftest import dec, make_tables, ts
+from festival_data import dec, make_tables, ts
 from marquee.operators import admission as adm
 from marquee.operators.ordering import first_k_per_group
 from sequential import replay
@@ -55,19 +53,17 @@ def test_hot_screening_matches_one_by_one(spark):
     assert accepted_gala == 25
 
 
-def test_first_k_limits_each_map_task(spark):
+@pytest.mark.parametrize("k", [3, 5000])
+def test_first_k_is_the_same_at_any_size(spark, k):
     df = spark.range(0, 20000).select(
         F.when(F.col("id") % 10 < 8, 1).otherwise(F.col("id") % 50).alias("g"),
-        F.col("id").alias("o"), F.lit(3).alias("k"))
-    out = first_k_per_group(df, "g", "o", F.col("k"), bound=450)
-    buf = io.StringIO()
-    with contextlib.redirect_stdout(buf):
-        out.explain()
-    plan = buf.getvalue()
-    partial = plan.find("WindowGroupLimit")
-    exchange = plan.rfind("Exchange")
-    # the per-partition limit sits below (after, in the printed tree) the exchange
-    assert "Partial" in plan and partial != -1 and exchange != -1
-    assert plan.rfind("Partial") > exchange
-    got = sorted(tuple(r) for r in out.select("g", "o").collect())
-    assert len([g for g, _ in got if g == 1]) == 3
+        F.col("id").alias("o"), F.when(F.col("id") % 50 != 9, k).alias("k"))
+    got = {}
+    for r in first_k_per_group(df, "g", "o", F.col("k")).select("g", "o").collect():
+        got.setdefault(r["g"], []).append(r["o"])
+    expected = {}
+    for i in range(20000):
+        g = 1 if i % 10 < 8 else i % 50
+        if i % 50 != 9 and len(expected.setdefault(g, [])) < k:  # a null k gives no row
+            expected[g].append(i)
+    assert {g: sorted(o) for g, o in got.items()} == expected

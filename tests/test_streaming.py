@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import norm_rows
+from festival_data import norm_rows
 from marquee.operators import admission, ratings
 from marquee.sources.tables import Tables
 from marquee.streaming import admission as st_adm

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import make_tables, ts
+from festival_data import make_tables, ts
 from marquee.plans import reports, views
 from marquee.sources import sinks
 from marquee.sources.tables import Tables
