@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 SAMPLE = 40_000
 CALIBRATION = 400
 BRANCHES = 12
-LEAF = 150  # sampled vectors
-CHUNK = 8_000
+LEAF = 800  # sampled vectors
+CHUNK = 8_000  # vectors that are searched at once
+ASKED = 20_000  # queries that search them at once
+AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -146,8 +148,9 @@ def _assign(frames: Iterator[pd.DataFrame], tree: Tree, chunks: np.ndarray) -> I
 
 def _visit(frames: Iterator[pd.DataFrame], tree: Tree, most: int, chunks: np.ndarray) -> Iterator[pd.DataFrame]:
     """A row for each chunk of the leaves that a query visits."""
-    for frame in frames:
-        if len(frame):
+    for whole in frames:
+        for a in range(0, len(whole), AT_ONCE):  # each query is repeated for its leaves
+            frame = whole.iloc[a:a + AT_ONCE]
             leaves = [np.array(tree.visits(q, most)) for q in _matrix(frame["vector"])]
             rows = frame.loc[np.repeat(frame.index, [chunks[v].sum() for v in leaves])]
             leaf = np.concatenate(leaves)
@@ -188,10 +191,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     """
     def rows(df):
         return df.filter(usable(F.col(vector))).select(
-            F.col(vec_id).alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
+            F.col(vec_id).alias("vec_id"), F.col(vector).alias("vector"))
 
     known, asked = rows(vectors), rows(queries)
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
     total = known.agg(F.count("*").alias("n"), F.max(length).alias("norm")).first()
     result = "query_id long, rank int, vec_id long, score double"
     if not total["n"]:
@@ -205,14 +208,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     chunks = np.zeros(tree.leaves, np.int64)
     for row in known.mapInPandas(partial(_leaves, tree=tree), "leaf long, n long").groupBy("leaf").agg(F.sum("n").alias("n")).collect():
         chunks[row["leaf"]] = -(-row["n"] // CHUNK)
-    columns = "vec_id long, vector array<double>, leaf long, chunk long"
-    placed = known.mapInPandas(partial(_assign, tree=tree, chunks=chunks), columns)
-    visits = asked.mapInPandas(partial(_visit, tree=tree, most=most, chunks=chunks), columns)
+    kind = known.schema["vector"].dataType.simpleString()
+    columns = f"vec_id long, vector {kind}, leaf long, chunk long"
+    # as are very many queries of a leaf
+    parts = int(asked.count() * most / tree.leaves) // ASKED + 1
+    places = ["leaf", "chunk", "part"]
+    placed = known.mapInPandas(partial(_assign, tree=tree, chunks=chunks), columns).withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    visits = asked.mapInPandas(partial(_visit, tree=tree, most=most, chunks=chunks), columns).withColumn(
+        "part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
 
     def compare(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         return _compare(queries, vectors, k)
 
-    found = visits.groupBy("leaf", "chunk").cogroup(placed.groupBy("leaf", "chunk")).applyInArrow(
+    found = visits.groupBy(*places).cogroup(placed.groupBy(*places)).applyInArrow(
         compare, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

@@ -9,6 +9,7 @@ SCHEMA = "vec_id long, embedding array<float>, leaf string"
 
 def test_recall_and_exact_scores(spark, monkeypatch):
     monkeypatch.setattr(nearest, "CHUNK", 300)
+    monkeypatch.setattr(nearest, "ASKED", 40)
     random = np.random.default_rng(5)
     vectors = (random.normal(size=(12, 16))[random.integers(0, 12, 3000)] + random.normal(size=(3000, 16)) * 0.5).astype(np.float32)
     vectors[1000:1900] = vectors[1000]  # a hot vector
