@@ -138,6 +138,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), text: str = "te
     rows = rows.withColumn("draw", explode(F.when(draws > 0, F.sequence(F.lit(0), draws.cast("int") - 1))))
     at = F.when(F.col("draw") < F.col("_whole"), F.pmod(F.xxhash64("_h", "draw"), F.lit(HASHES))).otherwise(F.col("_h"))
     block = F.least(F.col("_blocks") - 1, F.floor((F.col("draw") + at / HASHES) / F.col("_span") * F.col("_blocks")))
+    block = F.when(F.col("draw").isNull(), -1 - F.col("_h")).otherwise(block)  # unused: in no shard, and spread for the join
     shards = max(1, math.ceil(int(quotas.sum()) / shard_blocks))
     dealt = (spark.range(0, shards, 64).mapInPandas(partial(_deal, quotas=quotas, shards=shards, seed=seed),
                                                     "_s int, first long, count long, shard long")

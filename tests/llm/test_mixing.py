@@ -35,6 +35,8 @@ def test_mix_meets_its_targets(spark):
     whole = mixing.mix(docs, keep_unused=True).filter("draw = 0").toPandas()
     assert len(whole) == len(rows())
     assert (whole["taken"] <= 3 * whole["size"]).all()
+    unused = whole["taken"] == 0
+    assert 0 < unused.sum() < len(whole) and (whole["shard"].isna() == unused).all()
     assert set(whole["source"].isna()) == {True, False}
     shards = mixed.groupby("shard").size()
     assert len(shards) > 3 and shards.max() < 4 * shards.mean()
