@@ -34,7 +34,7 @@ def held_out(doc_id: str = "doc_id"):
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.FactorizationMachine:
     """Learn toxicity from the labelled documents that are not held out."""
     known = labels.filter(~held_out()).select("doc_id", F.col("toxic").alias("label"))
-    return toxicity.fit(docs.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.fit(toxicity.labelled_texts(docs, known))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

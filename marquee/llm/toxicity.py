@@ -23,10 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.words import slices, split_words
+from marquee.session import checkpoint_dir
 
 BUCKETS = 1 << 22
 STEMS = (4, 5, 6)
 SLICE = 2_000_000  # bytes of text; a word has several terms
+MAX_ROWS = 20_000
+SAMPLE_PARTS = 16
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 
 
@@ -114,7 +117,30 @@ def _association(toxic: Column, clean: Column, toxics: int, cleans: int) -> Colu
                 + part(cleans - clean, (total - seen) * cleans / total))
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "label", max_rows: int = 20_000,
+def _drawn(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """About ``max_rows`` rows by the hash of ``key``; all of them if there are no more."""
+    share = max_rows / max(1, rows.count())
+    return rows if share >= 1 else rows.filter(F.pmod(F.xxhash64(key), F.lit(1_000_000_000)) < int(share * 1_000_000_000))
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                   label: str = "label", max_rows: int = MAX_ROWS) -> DataFrame:
+    """``text`` and ``label`` of about ``max_rows`` labelled documents at most, to train on.
+
+    The sample is drawn from the distinct ids and labels alone, so it is small
+    enough to be sent to the documents, and no other text moves.  Labels other than
+    0 and 1, null ids and labels without a document are left out; an id with both
+    labels gives a row for each.
+    """
+    checkpoint_dir(docs.sparkSession)
+    known = labels.filter(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull()).select(
+        F.col(doc_id).alias("_id"), F.col(label).alias("label")).distinct()
+    texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text"))
+    return (texts.join(F.broadcast(_drawn(known, "_id", max_rows)), "_id").select("text", "label")
+            .repartition(SAMPLE_PARTS).checkpoint())
+
+
+def fit(labelled: DataFrame, text: str = "text", label: str = "label", max_rows: int = MAX_ROWS,
         max_inputs: int = 5_000, evidence: float = 25.0, rank: int = 4, epochs: int = 60,
         seed: int = 7) -> FactorizationMachine:
     """Train on labelled texts (1 toxic, 0 clean; rows with another label are left out).
@@ -125,11 +151,8 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", max_rows:
     least ``evidence``; of more than ``max_inputs`` the strongest stay.  Without
     both labels the machine has no inputs and scores all texts alike.
     """
-    rows = labelled.filter(F.col(label).isin(0, 1)).select(
-        F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("long").alias("label"))
-    share = max_rows / max(1, rows.count())
-    if share < 1:
-        rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = _drawn(labelled.filter(F.col(label).isin(0, 1)).select(
+        F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("long").alias("label")), "text", max_rows)
     by_label = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     toxics, cleans = by_label.get(1, 0), by_label.get(0, 0)
     bias = float(np.log((toxics + 0.5) / (cleans + 0.5)))

@@ -45,3 +45,15 @@ def test_odd_texts_and_labels(spark):
     assert toxicity.score(spark.createDataFrame([], SCHEMA), model).count() == 0
     for rows in ([], [(1, "a", 1)], [(1, "a", 1), (2, "b", None), (3, None, 0)]):
         assert len(toxicity.fit(spark.createDataFrame(rows, SCHEMA)).buckets) == 0
+
+
+def test_sample_of_labelled_texts(spark):
+    docs = spark.createDataFrame([(i, f"t{i}", "x") for i in range(2000)] + [(3, "again", "x"), (None, "no id", "x")],
+                                 "doc_id long, text string, label string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(2000)] + [(3, 1)] * 500 + [(4, None), (5, 7), (None, 1), (9999, 1)],
+                                   "doc_id long, label int")
+    everything = toxicity.labelled_texts(docs, labels).collect()
+    assert sorted(everything) == sorted([(f"t{i}", i % 2) for i in range(2000)] + [("again", 1)])
+    some = toxicity.labelled_texts(docs, labels, max_rows=500).collect()
+    assert 400 < len(some) < 600 and set(some) <= set(everything)
+    assert toxicity.labelled_texts(docs.limit(0), labels).count() == 0
