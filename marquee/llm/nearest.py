@@ -184,13 +184,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     """The ``k`` vectors of largest inner product for each query, itself excepted.
 
     Columns: query_id, rank from 1, vec_id, score.  Scores are exact, in double
-    precision; ties go to the smaller id.  Vectors that are null or zero, or hold
-    null or non-finite components, take no part on either side.  The tree is
+    precision; ties go to the smaller id.  Vectors that have no id, are null or zero,
+    or hold null or non-finite components, take no part on either side.  The tree is
     fitted and calibrated on about ``sample`` vectors, which bounds it and what the
     driver gets; all vectors are indexed and searched.
     """
     def rows(df):
-        return df.filter(usable(F.col(vector))).select(
+        return df.filter(usable(F.col(vector)) & F.col(vec_id).isNotNull()).select(
             F.col(vec_id).alias("vec_id"), F.col(vector).alias("vector"))
 
     known, asked = rows(vectors), rows(queries)

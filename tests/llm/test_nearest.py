@@ -15,7 +15,7 @@ def test_recall_and_exact_scores(spark, monkeypatch):
     vectors[1000:1900] = vectors[1000]  # a hot vector
     rows = [(i, v.tolist(), "x") for i, v in enumerate(vectors)]
     odd = [(5000, None, "x"), (5020, [0.0] * 16, "x"), (5040, [float("nan")] * 16, "x"), (5060, [None] + [1.0] * 15, "x"),
-           (5080, [float("inf")] * 16, "x")]
+           (5080, [float("inf")] * 16, "x"), (None, [9.0] * 16, "x")]
     df = spark.createDataFrame(rows + odd, SCHEMA)
     got = nearest.nearest(df, df.filter("vec_id % 20 = 0"), k=10).toPandas()
     exact = vectors.astype(float)
