@@ -4,10 +4,12 @@
     python -m marquee <job> <data_dir> <out_dir> [--master local[*]]
     python -m marquee batch <data_dir> <store_dir> --command tickets --batch 2026-06-01
     python -m marquee feed <data_dir> <out_dir>
+    python -m marquee merge <data_dir> <out_dir>
 
 ``batch`` runs one command of a request batch on the lasting store (tickets,
-passes, codes, replay, schedule, jury, reviews); ``feed`` writes one JSON
-document per category for the scoring form.
+passes, codes, replay, schedule, jury, reviews, box-office, changes); ``feed``
+writes one JSON document per category for the scoring form; ``merge`` writes the
+attendees with accounts of one person merged, and the tables that name them.
 
 The session reads ``spark.checkpoint.dir`` from the cluster configuration
 (spark-submit ``--conf``); in local mode a scratch folder is used when unset.
@@ -20,7 +22,7 @@ import inspect
 import sys
 
 from marquee import jobs
-from marquee.plans import commands
+from marquee.plans import accounts, commands
 from marquee.session import build_session
 from marquee.sources.tables import Tables
 
@@ -44,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "list":
         print("\n".join(job_names()))
         return 0
-    if args.job not in [*job_names(), "batch", "feed"] or not args.data_dir or not args.out_dir:
+    if args.job not in [*job_names(), "batch", "feed", "merge"] or not args.data_dir or not args.out_dir:
         parser.error("give a job from 'list', a data folder and an output folder")
     if args.job == "batch" and not (args.command and args.batch):
         parser.error("a batch needs --command and --batch")
@@ -55,6 +57,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "feed":
         commands.write_category_feed(Tables(spark, args.data_dir), args.out_dir)
         return 0
+    if args.job == "merge":
+        accounts.write_merged(Tables(spark, args.data_dir), args.out_dir)
+        return 0
     getattr(jobs, args.job)(spark, args.data_dir).write.mode("overwrite").parquet(args.out_dir)
     return 0
 

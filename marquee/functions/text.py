@@ -98,6 +98,15 @@ def padded_number(n: Column, width: int) -> Column:
     return F.lpad(n.cast("string"), width, "0")
 
 
+def access_code(sale_id: Column, serial: Column) -> Column:
+    """Access code of a pass sale, 'ACC-0042-001'; longer numbers are never cut, so codes stay unique."""
+    def padded(n: Column, width: int) -> Column:
+        digits = n.cast("string")
+        return F.lpad(digits, F.greatest(F.length(digits), F.lit(width)), F.lit("0"))
+
+    return F.concat(F.lit("ACC-"), padded(sale_id, 4), F.lit("-"), padded(serial, 3))
+
+
 def with_nationality(name: Column, nationality: Column) -> Column:
     """'Ana Paz · Chile', or just the name when the nationality is missing."""
     return F.concat(name, F.coalesce(F.concat(F.lit(" · "), nationality), F.lit("")))

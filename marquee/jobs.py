@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee import session
 from marquee.operators import admission, audits, ratings
-from marquee.plans import box_office, catalog, reports, schedule, views
+from marquee.plans import accounts, box_office, catalog, commands, reports, schedule, views
 from marquee.sources import ingest
 from marquee.streaming import sources
 from marquee.sources.tables import Tables
@@ -504,3 +504,19 @@ def event_registrations(spark, data_dir):
 def signup_outcomes(spark, data_dir):
     """Sign-up requests accepted or turned away, with the accounts that come of them."""
     return box_office.signup_outcomes(_t(spark, data_dir))
+
+
+def merge_attendee_accounts(spark, data_dir):
+    """One row per person of the attendee accounts that share an e-mail."""
+    return accounts.merged_attendees(_t(spark, data_dir))
+
+
+def reschedule_outcomes(spark, data_dir):
+    """Changes to stored screenings accepted or rejected in order, with the place each leaves."""
+    return schedule.reschedule_outcomes(_t(spark, data_dir))
+
+
+def box_office_ledger(spark, data_dir, out_dir: str | None = None, batches: int = 2):
+    """The whole request log served in successive batches over one store of sales, seats and
+    codes; one decision per request."""
+    return commands.serve_in_batches(_t(spark, data_dir), _out(spark, out_dir, "box-office"), batches)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import numeric as num
 from marquee.functions import text as tx
-from marquee.operators.ordering import distinct_requests, first_k_per_group, kth_smallest
+from marquee.operators.ordering import dense_keys, distinct_requests, first_k_per_group, kth_smallest
 from marquee.session import checkpoint_dir
 from marquee.sources.tables import Tables
 
@@ -291,6 +291,55 @@ def sell_passes(t: Tables) -> DataFrame:
         F.when(ok, F.col("accesses")).otherwise(F.lit(0)).cast("int").alias("codes_granted"))
 
 
+def serve_box_office(t: Tables, max_rounds: int | None = None) -> DataFrame:
+    """Tickets, passes and code redemptions together, in request order.
+
+    Accepted tickets and passes get sale ids in one sequence.  An accepted pass
+    grants codes that carry its sale id and that later requests can redeem.  So
+    which codes exist depends on the tickets that got a seat before, and seats
+    on the codes: the redemptions of new codes are found in rounds, each with
+    the sale ids of the round before.  Without such redemptions one round does.
+
+    Returns request_id, kind, status, reason, sale_id, and what the sale or the
+    redemption needs: request_ts, attendee_id, screening_id, pass_type_id,
+    tariff_id, price_paid, codes_granted, code_id (null for new codes), code_key.
+    """
+    checkpoint_dir(t.spark)
+    last = int(t.receipts.agg(F.max("sale_id")).first()[0] or 0)
+    tickets = ticket_checks(t, requests_of_kind(t, "ticket")).checkpoint()
+    codes = code_checks(t, requests_of_kind(t, "code")).checkpoint()
+    passes = sell_passes(t).checkpoint()
+    numbers = {name: F.regexp_extract("code_key", r"^acc-(\d+)-(\d+)$", i).try_cast("long")
+               for i, name in enumerate(("sale_id", "serial"), 1)}
+    unknown = (codes.filter(~F.col("code_ok")).select(F.col("request_id").alias("redeemed_by"), "code_key")
+               .withColumns(numbers).filter((F.col("sale_id") > last)
+                                            & (tx.code_key(tx.access_code(F.col("sale_id"), F.col("serial"))) == F.col("code_key"))).checkpoint())
+    redeemed, rounds = unknown.select(F.col("redeemed_by").alias("request_id")).limit(0), 0
+    while True:
+        rounds += 1
+        known = (codes.join(redeemed.withColumn("_new", F.lit(True)), "request_id", "left")
+                 .withColumn("code_ok", F.col("code_ok") | F.col("_new").isNotNull()).drop("_new").checkpoint())
+        solution = solve_ledger(_ticket_candidates(tickets), _code_candidates(known), max_rounds)
+        admitted = _ticket_decisions(tickets, solution.thresholds).checkpoint()
+        sold = admitted.select("request_id", "status", F.lit(0).alias("codes_granted")).unionByName(
+            passes.select("request_id", "status", "codes_granted")).filter("status = 'accepted'")
+        sales = dense_keys(sold.drop("status"), "request_id", last, "sale_id")
+        found = (unknown.join(sales, "sale_id")
+                 .filter("serial between 1 and codes_granted and redeemed_by > request_id")
+                 .select(F.col("redeemed_by").alias("request_id")).checkpoint())
+        if found.subtract(redeemed).isEmpty() and redeemed.subtract(found).isEmpty():
+            break
+        if max_rounds is not None and rounds >= max_rounds:
+            raise NoConvergence(f"new codes still changing after {rounds} rounds")
+        redeemed = found
+    served = admitted.withColumn("price_paid", F.when(F.col("status") == "accepted", F.col("price")))
+    for part in (passes.withColumn("kind", F.lit("pass")), _code_decisions(known, solution)):
+        served = served.unionByName(part, allowMissingColumns=True)
+    return served.join(sales.select("request_id", "sale_id"), "request_id", "left").select(
+        "request_id", "kind", "status", "reason", "sale_id", "request_ts", "attendee_id", "screening_id", "pass_type_id",
+        "tariff_id", "price_paid", "codes_granted", "code_id", "code_key")
+
+
 def register_event_attendance(requests: DataFrame, events: DataFrame, attendees: DataFrame,
                               tariffs: DataFrame) -> DataFrame:
     """Batch registration to festival events (workshops, master classes).

@@ -21,7 +21,7 @@ pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.session import checkpoint_dir
@@ -35,8 +35,12 @@ def occupancy_intervals(screenings: DataFrame, films: DataFrame) -> DataFrame:
     f = films.select("film_id", "duration_min")
     return (screenings.join(f, "film_id")
             .select("screening_id", "room_id", F.col("starts_at").alias("start"),
-                    F.timestamp_add("MINUTE", F.col("duration_min").cast("int") + CLEANING_MINUTES,
-                                    F.col("starts_at")).alias("free_at")))
+                    free_after(F.col("starts_at"), F.col("duration_min")).alias("free_at")))
+
+
+def free_after(starts_at: Column, duration_min: Column) -> Column:
+    """When the room of a screening is free again."""
+    return F.timestamp_add("MINUTE", duration_min.cast("int") + CLEANING_MINUTES, starts_at)
 
 
 EPOCH = "1970-01-01 00:00:00"
@@ -56,6 +60,15 @@ def _bucketed(iv: DataFrame) -> DataFrame:
             .withColumn("bucket", F.explode(F.sequence(first, last))))
 
 
+def overlapping(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pairs of a row of ``left`` (alias ``a``) and one of ``right`` (alias ``b``)
+    that overlap in the same room.  Both have room_id, start and free_at."""
+    a, b = _bucketed(left).alias("a"), _bucketed(right).alias("b")
+    return a.join(b, (F.col("a.room_id") == F.col("b.room_id")) & (F.col("a.bucket") == F.col("b.bucket"))
+                  & (F.col("a.start") < F.col("b.free_at")) & (F.col("b.start") < F.col("a.free_at"))
+                  & (F.col("a.bucket") == _bucket(F.greatest("a.start", "b.start"))))
+
+
 def conflict_pairs(iv: DataFrame, lower: DataFrame | None = None) -> DataFrame:
     """(room_id, a, b, start_a, start_b, overlap_minutes) for a < b overlapping
     in the same room.  ``iv`` has screening_id, room_id, start, free_at.  With

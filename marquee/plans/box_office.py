@@ -25,7 +25,11 @@ def issue_ticket_documents(t: Tables, decided: DataFrame | None = None) -> DataF
     decided = adm.admit_tickets(t) if decided is None else decided
     accepted = decided.filter(F.col("status") == "accepted").select(
         "request_id", "request_ts", "attendee_id", "screening_id", "tariff_id", "price_paid")
-    keyed = dense_keys(accepted, "request_id", _next_sale_id(t), "sale_id")
+    return ticket_documents(dense_keys(accepted, "request_id", _next_sale_id(t), "sale_id"))
+
+
+def ticket_documents(keyed: DataFrame) -> DataFrame:
+    """Ticket code, payment, invoice and message of ticket sales that have their sale id."""
     ticket = F.concat(F.lit("ENT-"), tx.padded_number(F.col("sale_id"), 8))
     invoice = F.concat(F.lit("F-"), F.year("request_ts").cast("string"), F.lit("-"),
                        tx.padded_number(F.col("sale_id"), 6))

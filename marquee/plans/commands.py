@@ -27,6 +27,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions import text as tx
 from marquee.operators import admission as adm
 from marquee.operators import ratings
 from marquee.operators.ordering import dense_keys
@@ -41,7 +42,7 @@ def _p(out_dir: str, *parts: str) -> str:
 
 
 # The steps of a batch in the order in which they build on each other.
-STEPS = ("tickets", "passes", "codes", "replay", "schedule", "jury", "reviews")
+STEPS = ("tickets", "passes", "codes", "replay", "schedule", "jury", "reviews", "box-office", "changes")
 
 
 def step_name(batch_id: str, command: str) -> str:
@@ -115,14 +116,19 @@ def run_pass_batch(t: Tables, out_dir: str, batch_id: str) -> DataFrame:
     keyed = box_office.pass_sales(t, decided).checkpoint(eager=True)
     sinks.append_batch(box_office.pass_receipt_rows(keyed), _p(out_dir, "receipts"), step)
     codes = box_office.issue_pass_codes(t, keyed).select(
-        "sale_id", "code", "used", F.lit(None).cast("long").alias("screening_id"),
-        F.lit(None).cast("timestamp_ntz").alias("used_at"), (F.col("sale_id") * 1_000_000 + F.col("serial")).alias("_order"))
-    last = t.access_codes.agg(F.max("code_id")).first()[0] or 0
-    new = dense_keys(codes, "_order", int(last), "code_id")
-    _version(t.access_codes.unionByName(new.select(*t.access_codes.columns)), out_dir, "access_codes", step)
+        "sale_id", "serial", "code", "used", F.lit(None).cast("long").alias("screening_id"),
+        F.lit(None).cast("timestamp_ntz").alias("used_at"))
+    _version(_with_codes(t, codes), out_dir, "access_codes", step)
     return decided
 
 
+def _with_codes(t: Tables, codes: DataFrame) -> DataFrame:
+    """The stored codes and new ones, which get the next code ids by sale and serial."""
+    last = t.access_codes.agg(F.max("code_id")).first()[0] or 0
+    new = dense_keys(codes.withColumn("_order", F.struct("sale_id", "serial")), "_order", int(last), "code_id")
+    return t.access_codes.unionByName(new.select(*t.access_codes.columns))
+
+
 def _apply_redemptions(t: Tables, accepted_codes: DataFrame) -> DataFrame:
     """Access codes with accepted redemptions marked used at their screening
     and time."""
@@ -154,6 +160,74 @@ def run_replay_batch(t: Tables, out_dir: str, batch_id: str, kinds: str = "both"
     return decided
 
 
+def run_box_office_batch(t: Tables, out_dir: str, batch_id: str) -> DataFrame:
+    """Serve ticket, pass and code requests together in request order.
+
+    Requests that an earlier batch has decided are left out.  Appends the new
+    sales, writes the seats and all codes as this batch leaves them, and returns
+    the decisions.  Where batches begin and end makes no difference.
+    """
+    checkpoint_dir(t.spark)
+    step = step_name(batch_id, "box-office")
+    t = stored_tables(t, out_dir, step)
+    decisions = _p(out_dir, "decisions", "box-office")
+    earlier = sinks.read_store(t.spark, decisions)
+    if earlier is not None:
+        earlier = earlier.filter(F.col("batch_id") < step).select("request_id")
+        t = t.with_table("box_office_requests", t.box_office_requests.join(earlier, "request_id", "left_anti"))
+    decided = adm.serve_box_office(t).checkpoint()
+    sinks.append_batch(decided.select("request_id", "kind", "status", "reason", "sale_id"), decisions, step)
+    accepted = decided.filter("status = 'accepted'")
+    passes = accepted.filter("kind = 'pass'")
+    sales = box_office.ticket_receipt_rows(box_office.ticket_documents(accepted.filter("kind = 'ticket'")))
+    sinks.append_batch(sales.unionByName(box_office.pass_receipt_rows(passes)), _p(out_dir, "receipts"), step)
+    taken = accepted.filter("kind != 'pass'").groupBy("screening_id").agg(F.count("*").alias("_taken"))
+    _version(_with_seats(t, taken), out_dir, "screenings", step)
+    redeemed = accepted.filter("kind = 'code'")
+    new = (passes.filter("codes_granted > 0")
+           .select("sale_id", F.explode(F.sequence(F.lit(1), "codes_granted")).alias("serial"))
+           .withColumn("code", tx.access_code(F.col("sale_id"), F.col("serial")))
+           .withColumn("code_key", tx.code_key(F.col("code")))
+           .join(redeemed.filter("code_id is null").select("code_key", "screening_id", F.col("request_ts").alias("used_at")),
+                 "code_key", "left").withColumn("used", F.col("used_at").isNotNull()))
+    stored = t.with_table("access_codes", _apply_redemptions(t, redeemed.filter("code_id is not null")))
+    _version(_with_codes(stored, new), out_dir, "access_codes", step)
+    return decided
+
+
+def serve_in_batches(t: Tables, out_dir: str, batches: int) -> DataFrame:
+    """Serve the whole request log in ``batches`` successive parts over the store
+    under ``out_dir``; returns the store's decisions."""
+    cuts = t.box_office_requests.agg(F.percentile_approx("request_id", [i / batches for i in range(1, batches)] or [1.0])).first()[0]
+    edges = [None, *sorted(set(cuts or []))[:batches - 1], None]
+    for i, (low, high) in enumerate(zip(edges, edges[1:])):
+        part = t.box_office_requests
+        part = part if low is None else part.filter(F.col("request_id") > low)
+        part = part if high is None else part.filter(F.col("request_id") <= high)
+        last = run_box_office_batch(t.with_table("box_office_requests", part), out_dir, f"part-{i:04}")
+    columns = ["request_id", "kind", "status", "reason", "sale_id"]
+    served = sinks.read_store(t.spark, _p(out_dir, "decisions", "box-office"))
+    return (last if served is None else served).select(*columns)
+
+
+def run_changes_batch(t: Tables, out_dir: str, batch_id: str) -> DataFrame:
+    """Serve the table of schedule changes; write the schedule that they leave,
+    with each screening's seats as they were, and the decisions."""
+    checkpoint_dir(t.spark)
+    step = step_name(batch_id, "changes")
+    t = stored_tables(t, out_dir, step)
+    decided = schedule.reschedule_outcomes(t).checkpoint()
+    sinks.append_batch(decided.select("change_id", "screening_id", "status", "reason"), _p(out_dir, "decisions", "changes"), step)
+    last = sinks.latest_per_key(decided.filter("status = 'accepted'").select("screening_id", "change_id", *schedule.PLACE),
+                                ["screening_id"], "change_id").alias("n")
+    screenings = t.screenings.alias("s").join(last, "screening_id", "left")
+    moved = F.col("n.change_id").isNotNull()
+    _version(screenings.select(*(F.when(moved, F.col(f"n.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
+                                 if c in schedule.PLACE else c for c in t.screenings.columns)),
+             out_dir, "screenings", step)
+    return decided
+
+
 def run_schedule_batch(t: Tables, out_dir: str, batch_id: str) -> DataFrame:
     """Rebuild the schedule; write the accepted screenings (seats initialised
     to the room's capacity where null) and the rejected ones with reasons."""
@@ -217,7 +291,7 @@ def write_category_feed(t: Tables, out_dir: str) -> DataFrame:
     return feed
 
 
-
 COMMANDS = {"tickets": run_ticket_batch, "passes": run_pass_batch, "replay": run_replay_batch,
             "codes": partial(run_replay_batch, kinds="code"), "schedule": run_schedule_batch,
-            "jury": run_jury_batch, "reviews": run_review_batch}
+            "jury": run_jury_batch, "reviews": run_review_batch, "box-office": run_box_office_batch,
+            "changes": run_changes_batch}

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.intervals import conflict_pairs, greedy_by_id, occupancy_intervals
+from marquee.operators.intervals import conflict_pairs, free_after, greedy_by_id, occupancy_intervals, overlapping
 from marquee.plans.catalog import showable
 from marquee.session import checkpoint_dir
 from marquee.sources.tables import Tables
@@ -160,3 +160,77 @@ def reschedule_screenings(t: Tables, changes: DataFrame,
                     reason.alias("reason"),
                     F.when(F.col("_moved"), "moved").otherwise("unchanged").alias("action"),
                     "room_id", "starts_at", "film_id")
+
+
+PLACE = ("room_id", "film_id", "starts_at")
+
+
+def reschedule_outcomes(t: Tables, max_rounds: int | None = None) -> DataFrame:
+    """Serve the table of schedule changes in change order, each against the
+    schedule that earlier accepted changes left.
+
+    A screening may be changed many times; a null value keeps the present one.
+    Reasons in order: screening_not_found, film_not_found, room_busy,
+    room_not_found; a change that alters nothing is accepted unchecked.  Returns
+    change_id, screening_id, status, reason and the screening's room_id, film_id
+    and starts_at once the change is decided (null when it is not found).
+
+    Every accepted change gives its screening a slot that holds until its next
+    accepted one, and a change is checked against the slots that hold when it
+    comes.  Its outcome depends on earlier changes only, so rounds over the whole
+    table, starting with all changes accepted, end in the one-by-one result.
+    """
+    checkpoint_dir(t.spark)
+    films = t.films.select("film_id", "duration_min")
+    stored = t.screenings.select("screening_id", *PLACE)
+    changes = t.schedule_changes.select("change_id", "screening_id", *(F.col(c).alias(f"new_{c}") for c in PLACE))
+    known = changes.join(stored.select("screening_id"), "screening_id", "left_semi")
+    first = stored.join(changes.select("screening_id").distinct(), "screening_id", "left_semi").select(
+        F.lit(None).cast("long").alias("change_id"), "screening_id", *(F.col(c).alias(f"new_{c}") for c in PLACE))
+    log = known.unionByName(first).withColumn("ok", F.lit(True)).checkpoint()
+    others = stored.join(changes.select("screening_id"), "screening_id", "left_anti").select(
+        "screening_id", *PLACE, F.lit(None).cast("long").alias("since"), F.lit(None).cast("long").alias("until"))
+    rooms = t.rooms.select("room_id").distinct().withColumn("_room", F.lit(True))
+    in_order = Window.partitionBy("screening_id").orderBy(F.asc_nulls_first("change_id"))
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+    def slots(rows: DataFrame) -> DataFrame:
+        return rows.join(films, "film_id").withColumns(
+            {"start": F.col("starts_at"), "free_at": free_after(F.col("starts_at"), F.col("duration_min"))})
+
+    fixed, rounds = slots(others).checkpoint(), 0
+    while True:
+        rounds += 1
+        placed = log.withColumns({f"old_{c}": F.last(F.when(F.col("ok"), F.col(f"new_{c}")), True).over(before) for c in PLACE})
+        placed = placed.withColumns({c: F.coalesce(f"new_{c}", f"old_{c}") for c in PLACE}).checkpoint()
+        same = F.lit(True)
+        for c in PLACE:
+            same = same & F.col(c).eqNullSafe(F.col(f"old_{c}"))
+        held = placed.filter("ok").withColumns({"since": F.col("change_id"), "until": F.lead("change_id").over(in_order)})
+        held = slots(held.select("screening_id", *PLACE, "since", "until")).unionByName(fixed)
+        wanted = slots(placed.filter(F.col("change_id").isNotNull() & ~same))
+        busy = overlapping(wanted, held).filter(
+            (F.col("a.screening_id") != F.col("b.screening_id"))
+            & (F.col("b.since").isNull() | (F.col("b.since") < F.col("a.change_id")))
+            & (F.col("b.until").isNull() | (F.col("b.until") > F.col("a.change_id"))))
+        busy = busy.select(F.col("a.change_id").alias("change_id")).distinct().withColumn("_busy", F.lit(True))
+        found = films.select("film_id").distinct().withColumn("_film", F.lit(True))
+        reason = F.when(F.col("change_id").isNull() | same, None).when(F.col("_film").isNull(), "film_not_found") \
+            .when(F.col("_busy"), "room_busy").when(F.col("_room").isNull(), "room_not_found")
+        decided = (placed.join(found, "film_id", "left").join(rooms, "room_id", "left").join(busy, "change_id", "left")
+                   .withColumn("reason", reason.cast("string")).drop("_film", "_room", "_busy")
+                   .withColumn("changed", F.col("ok") != F.col("reason").isNull())
+                   .withColumn("ok", F.col("reason").isNull()).checkpoint())
+        if decided.filter("changed").isEmpty():
+            break
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"changes still open after {rounds} rounds")
+        log = decided.select("change_id", "screening_id", *(f"new_{c}" for c in PLACE), "ok")
+    status = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("status")
+    served = decided.filter("change_id is not null").select(
+        "change_id", "screening_id", status, "reason",
+        *(F.when(F.col("ok"), F.col(c)).otherwise(F.col(f"old_{c}")).alias(c) for c in PLACE))
+    unknown = changes.join(stored.select("screening_id"), "screening_id", "left_anti").select(
+        "change_id", "screening_id", F.lit("rejected").alias("status"), F.lit("screening_not_found").alias("reason"),
+        *(F.lit(None).cast(stored.schema[c].dataType).alias(c) for c in PLACE))
+    return served.unionByName(unknown)

@@ -69,6 +69,8 @@ SCHEMAS: dict[str, T.StructType] = {
                                      ("username", _S), ("password", _S), ("phone", _S)),
     "sponsorships": _schema(("sponsorship_id", _L), ("edition_id", _L), ("sponsor", _S), ("kind", _S),
                             ("amount", T.DecimalType(12, 2))),
+    "schedule_changes": _schema(("change_id", _L), ("requested_at", _TS), ("screening_id", _L), ("room_id", _L),
+                                ("film_id", _L), ("starts_at", _TS)),
 }
 
 # Allowed labels of the enumerated columns, in their declared (sort) order.

@@ -7,7 +7,7 @@ import os
 FESTIVAL_TABLES = ["editions", "tariffs", "pass_types", "categories", "rooms", "films",
                    "screenings", "attendees", "receipts", "access_codes",
                    "box_office_requests", "rating_requests", "festival_events",
-                   "registration_requests", "sponsorships"]
+                   "registration_requests", "sponsorships", "schedule_changes"]
 
 
 def data_root() -> str:
