@@ -10,6 +10,7 @@ fuller ones fill up and the emptier ones run empty.
 from __future__ import annotations
 
 import heapq
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -18,9 +19,10 @@ from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from marquee.llm.words import slices
 
@@ -28,9 +30,8 @@ END = 2
 TIGHTEST = 16
 GROUP = 50_000
 GROUP_WITH_IDS = 6_000
-CACHED = 700_000
-JOINED = 500
-WITHOUT_SPACE = r"^ ?[^\s\v\x{1c}-\x{1f}\x{85}\pZ]+$"
+# Where byte-level tokenizers split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
@@ -126,88 +127,35 @@ def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, in
     return sequence, offset, len(bins)
 
 
-class Vocabulary:
-    """Token ids of the parts of texts seen so far, kept between tasks of a worker."""
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
-        self.forget()
-
-    def forget(self) -> None:
-        self.places: dict[str, int] = {}
-        self.starts, self.pool = np.zeros(1, np.int64), np.zeros(0, np.uint32)
-
-    def look_up(self, parts: pa.Array) -> np.ndarray:
-        """Place of each of the distinct ``parts``; new ones are encoded."""
-        if len(self.places) > CACHED:
-            self.forget()
-        places, known = self.places, len(self.places)
-        at = np.fromiter((places.setdefault(p, len(places)) for p in parts.to_pylist()), np.int64, len(parts))
-        sizes, ids = self._encode(parts.filter(pa.array(at >= known)))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-        self.pool = np.concatenate([self.pool, ids])
-        return at
-
-    def _encode(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Number of ids of each part, and all ids in order.
-
-        Line breaks join parts without other white space, as they stay tokens of
-        their own there; a few long texts are encoded faster than many short ones.
-        """
-        plain = pc.match_substring_regex(parts, WITHOUT_SPACE).to_numpy(zero_copy_only=False)
-        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
-        words, rest = parts.filter(pa.array(plain)).to_pylist(), parts.filter(pa.array(~plain)).to_pylist()
-        texts = ["\n".join(words[i:i + JOINED]) + "\n" for i in range(0, len(words), JOINED)]
-        ids = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ids = np.concatenate([np.zeros(0, np.uint32), *ids])
-        breaks = np.flatnonzero(ids == self.line_break)
-        sizes = np.diff(breaks, prepend=-1) - 1
-        others = [e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
-        sizes = np.concatenate([sizes, np.fromiter(map(len, others), np.int64, len(others))])
-        ids = np.concatenate([np.delete(ids, breaks), np.fromiter(chain.from_iterable(others), np.uint32)])
-        starts, back = np.cumsum(sizes) - sizes, np.argsort(order)
-        n = sizes[back]
-        return n, ids[np.repeat(starts[back] - np.cumsum(n) + n, n) + np.arange(int(n.sum()))]
+@lru_cache(maxsize=2)
+def load_encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level tokenizer of a JSON file, as an encoder that is fast on whole texts.
 
+    Its vocabulary writes each byte as a character: visible ones as themselves,
+    the others as the characters from 256 on.  Ids ascend in the order of merges.
+    """
+    with open(path, encoding="utf-8") as file:
+        stored = json.load(file)
+    visible = [b for b in range(256) if chr(b).isprintable() and b != 32]
+    hidden = sorted(set(range(256)) - set(visible))
+    of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    special = {t["content"]: t["id"] for t in stored["added_tokens"]}
+    ranks = {bytes(of[c] for c in token): i for token, i in stored["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
-@lru_cache(maxsize=2)
-def _vocabulary(path: str) -> Vocabulary:
-    return Vocabulary(path)
 
+def _ids(text: str, path: str) -> np.ndarray:
+    try:
+        return load_encoding(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # a run of white space too long for its way of splitting; the file's own library takes it
+        return np.array(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, np.uint32)
 
-def encode(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all texts, each followed by ``END``, and their offsets.
 
-    A byte-level tokenizer never joins what a single space parts, so texts are cut
-    there and each distinct part is encoded once.  A text with two spaces in a
-    row is encoded whole.
-    """
-    known = _vocabulary(path)
-    texts = pc.fill_null(texts, "")
-    whole = pc.match_substring(texts, "  ")
-    parts = pc.split_pattern(pc.if_else(whole, "", texts), " ")
-    offsets = parts.offsets.to_numpy().astype(np.int64)
-    offsets -= offsets[0]
-    # a mark tells the first part of a text, which has no space before it, from the others
-    flat = parts.flatten()
-    first = np.zeros(len(flat), bool)
-    first[offsets[:-1]] = True
-    flat = pc.if_else(pa.array(first), flat, pc.binary_join_element_wise(" ", flat, "")).dictionary_encode()
-    at = known.look_up(flat.dictionary)[flat.indices.to_numpy()]
-    starts = known.starts[at]
-    n = known.starts[at + 1] - starts
-    ends = np.cumsum(n)
-    tokens = known.pool[np.repeat(starts - ends + n, n) + np.arange(int(n.sum()))]
-    ends = np.concatenate([[0], ends])[offsets[1:]]
-    for i in np.flatnonzero(whole.to_numpy(zero_copy_only=False))[::-1]:
-        found = np.array(known.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, np.uint32)
-        tokens = np.insert(tokens, ends[i], found)
-        ends[i:] += len(found)
-    return np.insert(tokens, ends, END), np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
+def encode(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all texts, each followed by ``END``, and their offsets."""
+    ids, end = [_ids(t or "", path) for t in texts.to_pylist()], np.array([END], np.uint32)
+    offsets = np.cumsum([0, *(len(i) + 1 for i in ids)])
+    return np.concatenate([x for i in ids for x in (i, end)] or [end[:0]]), offsets
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch], path: str, capacity: int, with_ids: bool) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marquee.llm import packing
@@ -18,6 +19,15 @@ def encoded(text):
     return [*Tokenizer.from_file(FILE).encode(text or "", add_special_tokens=False).ids, packing.END]
 
 
+def test_every_character_and_long_runs():
+    characters = [chr(c) for c in range(1, 0x11000) if not 0xD800 <= c < 0xE000]
+    texts = [" ".join(f"a{c}b1{c}2.{c}{c} {c}x  {c}" for c in characters[i:i + 5000]) for i in range(0, len(characters), 5000)]
+    texts += ["x" + " " * 1_200_000 + "y", "\n" * 50_000, "z" * 100_000]
+    ids, offsets = packing.encode(pa.array(texts), FILE)
+    for text, a, b in zip(texts, offsets, offsets[1:]):
+        assert ids[a:b].tolist() == encoded(text)
+
+
 @pytest.mark.parametrize("with_ids", [True, False])
 def test_round_trip(spark, with_ids):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, total string")
