@@ -1,52 +1,184 @@
 """Removal of passages that repeat across documents, by sliding sentence spans.
 
-A text is cut into sentences (long ones into parts).  Every run of several
-consecutive sentences is hashed, and runs are matched over all documents.  The
-first place of a repeated run stays; sentences that any later place covers go.
+A text is cut into sentences, and long ones into parts at places that the words
+around them decide, so that a passage is cut alike wherever it stands.  Runs of
+consecutive sentences are hashed and matched over all documents.  The first place
+of a repeated run stays; sentences that any later place covers go.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from marquee.llm.words import mix, slices
 from marquee.session import checkpoint_dir
 
-# Up to 16 words with the white space around them; a word that ends in a mark or a
-# line break ends the sentence.
-SENTENCE = r"\s*(?:\S*[^\s.!?][^\S\r\n]++(?=\S)){0,15}\S++\s*"
+LONGEST = 16  # words of a part
+SLICE_BYTES = 2_000_000
+END_MARKS = np.array([ord(c) for c in "。！？．｡…‼⁇⁈⁉।॥۔؟։።፧။។"])
+# Scripts without blanks between words, where each character counts as a word:
+# Thai and Lao, Burmese, Khmer, kana, Chinese characters.
+UNSPACED = ((0x0E01, 0x0EFF), (0x1000, 0x1049), (0x1780, 0x17D3), (0x3041, 0x30FF), (0x3400, 0x9FFF),
+            (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64))
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 2 ** 64)
+
+
+class Parts(NamedTuple):
+    """Sentences of several texts: text ``i`` has those from ``offsets[i]`` to ``offsets[i + 1]``.
+
+    Sentence ``j`` has the bytes from ``bounds[j]`` to ``bounds[j + 1]`` of ``data`` and the
+    words from ``words[j]`` to ``words[j + 1]``, whose hashes are ``hashes``."""
+
+    data: np.ndarray
+    bounds: np.ndarray
+    words: np.ndarray
+    hashes: np.ndarray
+    offsets: np.ndarray
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.cumprod(out, dtype=np.uint64)
+
+
+def _wide(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Characters of more than a byte: code points, first bytes, and the bytes after them."""
+    at = np.flatnonzero(data >= 0xC0)
+    lead = data[at].astype(np.int64)
+    size = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+    code = lead & (0x7F >> size)
+    for i in (1, 2, 3):
+        more = size > i
+        code[more] = code[more] << 6 | data[at[more] + i] & 0x3F
+    return code, at, at + size
+
+
+def _word_starts(data: np.ndarray, blank: np.ndarray, texts: np.ndarray, wide: tuple) -> np.ndarray:
+    """First byte of each word; a text of blanks alone counts as a word."""
+    begins = texts[:-1][np.diff(texts) > 0]
+    start = ~blank
+    start[1:] &= blank[:-1]
+    start[begins] = ~blank[begins]
+    code, at, after = wide
+    alone = np.zeros(len(code), bool)
+    for a, b in UNSPACED:
+        alone |= (code >= a) & (code <= b)
+    after = after[alone & (after < len(data))]
+    start[after] = ~blank[after]
+    start[at[np.isin(code, END_MARKS)]] = False  # a mark belongs to the word before it
+    start[at[alone]] = True
+    found = np.flatnonzero(start)
+    empty = np.diff(np.searchsorted(found, texts)) == 0
+    return np.union1d(found, texts[:-1][empty & (np.diff(texts) > 0)])
+
+
+def _inner_cuts(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Words after which a long sentence is cut.
+
+    Of any ``LONGEST`` places in a row without an end of a sentence, the one whose two
+    words have the least hash is a cut.  So no part is longer, and cuts depend on the
+    words near them alone."""
+    key = mix(hashes + np.uint64(3) * np.append(hashes[1:], np.uint64(0))) | np.uint64(1)
+    key[ends] = 0
+    edge = np.zeros(LONGEST - 1, np.uint64)
+    least = np.lib.stride_tricks.sliding_window_view(np.concatenate([key, edge]), LONGEST).min(axis=1)
+    most = np.lib.stride_tricks.sliding_window_view(np.concatenate([edge, least]), LONGEST).max(axis=1)
+    return (key == most) & ~ends
+
+
+def split(texts: pa.Array) -> Parts:
+    """Sentences of each text (null counts as empty); joined together they give the text again."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    _, places, buffer = texts.buffers()
+    bounds = np.frombuffer(places, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(buffer or b"", np.uint8)[bounds[0]:bounds[-1]]
+    bounds = bounds - bounds[0]
+    if not len(data):
+        none = np.zeros(1, np.int64)
+        return Parts(data, none, none, np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64))
+    blank = (data == 32) | (data >= 9) & (data <= 13)
+    wide = _wide(data)
+    at = _word_starts(data, blank, bounds, wide)
+    values = np.where(blank, np.uint64(0), BYTE_HASHES[data]) * _powers(BASE, len(data))
+    hashes = mix(np.add.reduceat(values, at) * _powers(INVERSE, len(data))[at])
+    mark = (data == ord(".")) | (data == ord("!")) | (data == ord("?"))
+    mark[wide[2][np.isin(wide[0], END_MARKS)] - 1] = True
+    ends = mark[at + np.add.reduceat(~blank, at, dtype=np.int64) - 1]
+    breaks = np.searchsorted(at, np.flatnonzero((data == 10) | (data == 13)), "right") - 1
+    ends[breaks[breaks >= 0]] = True
+    of_text = np.searchsorted(at, bounds)
+    ends[of_text[1:][np.diff(of_text) > 0] - 1] = True
+    words = np.append(0, np.flatnonzero(ends | _inner_cuts(hashes, ends)) + 1)
+    offsets = np.searchsorted(words[:-1], of_text)
+    cuts = np.append(at[words[:-1]], len(data))
+    some = np.diff(offsets) > 0
+    cuts[offsets[:-1][some]] = bounds[:-1][some]  # blanks before the first word
+    return Parts(data, cuts, words, hashes, offsets)
 
 
 def sentences(text: Column) -> Column:
     """Sentences of a text in order; joined together they give the text again."""
-    return F.regexp_extract_all(text, F.lit(SENTENCE), F.lit(0))
+    @F.arrow_udf("array<string>")
+    def cut(texts: pa.Array) -> pa.Array:
+        out = [pa.array([], pa.list_(pa.string()))]
+        for piece in slices([pa.record_batch([texts], ["text"])], size=SLICE_BYTES):
+            parts = split(piece.column("text"))
+            strings = pa.StringArray.from_buffers(len(parts.bounds) - 1, pa.py_buffer(parts.bounds.astype(np.int32)),
+                                                  pa.py_buffer(parts.data))
+            out.append(pa.ListArray.from_arrays(pa.array(parts.offsets.astype(np.int32)), strings))
+        return pa.concat_arrays(out)
+
+    return F.when(text.isNotNull(), cut(text))
+
+
+def find_runs(parts: Parts, length: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last sentence of each run, and a hash of its words.
+
+    A run has ``length`` sentences, and ``words`` words at least."""
+    begin, end, first = parts.words[:-1], parts.words[1:], np.arange(len(parts.words) - 1)
+    text = np.repeat(np.arange(len(parts.offsets) - 1), np.diff(parts.offsets))
+    first = first[first + length <= parts.offsets[1:][text]]
+    a = first[end[first + length - 1] - begin[first] >= words]
+    b = a + length - 1
+    sums = np.append(np.uint64(0), np.cumsum(parts.hashes * _powers(BASE, len(parts.hashes)), dtype=np.uint64))
+    return a, b, mix((sums[end[b]] - sums[begin[a]]) * _powers(INVERSE, len(parts.hashes))[begin[a]])
+
+
+def _runs(batches: Iterator[pa.RecordBatch], length: int, words: int) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, size=SLICE_BYTES):
+        parts = split(batch.column("text"))
+        first, last, run = find_runs(parts, length, words)
+        row = np.searchsorted(parts.offsets, first, "right") - 1
+        first, last = first - parts.offsets[row], last - parts.offsets[row]
+        yield pa.record_batch([batch.column("_id").take(pa.array(row)), pa.array(run.view(np.int64)),
+                               pa.array(first << 32 | last)], ["_id", "run", "at"])
 
 
 def runs(docs: DataFrame, doc_id: str, text: str, length: int, words: int) -> DataFrame:
-    """Every run of ``length`` sentences with about ``words`` words or more: its
-    document ``_id``, its hash ``run`` and its first sentence ``at``."""
-    blank = " \n\t\r"
-    hashed = F.transform("parts", lambda s: F.struct(
-        F.xxhash64(F.btrim(s, F.lit(blank))).alias("hash"),
-        (F.length(s) - F.length(F.translate(s, blank, ""))).alias("gaps")))  # one after each word
-    found = F.transform(F.sequence(F.lit(0), F.size("hashed") - length), lambda i: F.struct(
-        F.xxhash64(*(F.get("hashed", i + k)["hash"] for k in range(length))).alias("run"), i.alias("at"),
-        reduce(add, (F.get("hashed", i + k)["gaps"] for k in range(length))).alias("words")))
-    return (docs.select(F.col(doc_id).alias("_id"), sentences(F.col(text)).alias("parts"))
-            .filter(F.size("parts") >= length).select("_id", hashed.alias("hashed"))
-            .select("_id", F.explode(found).alias("r")).filter(F.col("r.words") >= words - 1)
-            .select("_id", "r.run", "r.at"))
+    """Every run of sentences (see ``find_runs``): its document ``_id``, its hash ``run`` and its
+    place ``at``, which holds the first sentence in the upper 32 bits and the last in the lower."""
+    rows = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text"))
+    schema = T.StructType([rows.schema["_id"], T.StructField("run", T.LongType()), T.StructField("at", T.LongType())])
+    return rows.mapInArrow(partial(_runs, length=length, words=words), schema)
 
 
 def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 3,
                            words: int = 15) -> DataFrame:
     """The documents without passages that an earlier document, or an earlier place, has.
 
-    A passage is a run of ``length`` sentences with about ``words`` words or
-    more.  The first place is that of the smallest id, then the smallest offset.
+    A passage is a run of ``length`` sentences with ``words`` words or more.  The first place is that of the smallest id, then the smallest offset.
     Columns stay as they are but for the text; ``removed`` has the sentences taken
     out, as an array of their positions (empty if none).  Texts without a
     repeated run, null and empty ones included, stay as they are.  Rows that
@@ -61,7 +193,9 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     later = found.join(firsts, "run").filter(~F.struct("_id", "at").eqNullSafe(F.col("first")))
     covered = later.groupBy("_id").agg(F.collect_set("at").alias("_runs"))
     gone = F.array_sort(F.array_distinct(F.flatten(F.transform(
-        F.coalesce("_runs", F.array().cast("array<int>")), lambda a: F.sequence(a, a + length - 1)))))
+        F.coalesce("_runs", F.array().cast("array<long>")),
+        lambda a: F.sequence(F.shiftright(a, 32).cast("int"), a.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int"))))))
     joined = docs.join(covered, F.col(doc_id).eqNullSafe(F.col("_id")), "left").withColumn("removed", gone)
-    left = F.array_join(F.filter(sentences(F.col(text)), lambda s, i: ~F.array_contains("removed", i)), "")
-    return joined.withColumn(text, F.when(F.size("removed") > 0, left).otherwise(F.col(text))).select(*names, "removed")
+    changed = F.size("removed") > 0
+    left = F.array_join(F.filter(sentences(F.when(changed, F.col(text))), lambda s, i: ~F.array_contains("removed", i)), "")
+    return joined.withColumn(text, F.when(changed, left).otherwise(F.col(text))).select(*names, "removed")

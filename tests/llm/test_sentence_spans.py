@@ -34,3 +34,28 @@ def test_sentences_join_to_the_text(spark):
     for row in df.select("text", sentences(F.col("text")).alias("s")).collect():
         assert "".join(row["s"]) == row["text"]
         assert all(len(s.split()) <= 16 for s in row["s"])
+
+
+def test_passage_inside_sentences(spark):
+    """A passage without end marks is found wherever it begins, most of it at least."""
+    rng = random.Random(3)
+
+    def words(n):
+        return sentence(rng, n).lower().rstrip(".")
+
+    for size in (60, 400):
+        passage = words(size)
+        texts = [f"{words(20 + i)} {passage} {words(30 - i)}" for i in range(8)]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        got = {r["doc_id"]: r["text"] for r in drop_repeated_passages(docs).collect()}
+        assert got[0] == texts[0]
+        for i in range(1, 8):
+            assert 50 <= len(got[i].split()) <= 50 + 2 * 16
+            assert got[i].split()[:20 + i] == texts[i].split()[:20 + i]
+
+
+def test_end_marks_of_other_scripts(spark):
+    texts = ["天地玄黄。宇宙洪荒！日月盈昃？", "यह एक है। वह दो है।", "هل هذا؟ نعم."]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = [r["s"] for r in df.select(sentences(F.col("text")).alias("s")).collect()]
+    assert got == [["天地玄黄。", "宇宙洪荒！", "日月盈昃？"], ["यह एक है। ", "वह दो है।"], ["هل هذا؟ ", "نعم."]]
