@@ -9,7 +9,7 @@ of a repeated run stays; sentences that any later place covers go.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.llm.words import mix, slices
-from marquee.session import checkpoint_dir
 
 LONGEST = 16  # words of a part
 SLICE_BYTES = 2_000_000
@@ -47,10 +46,15 @@ class Parts(NamedTuple):
     offsets: np.ndarray
 
 
+@lru_cache(2)
+def _known_powers(base: int) -> np.ndarray:
+    return np.cumprod(np.append(np.uint64(1), np.full(SLICE_BYTES - 1, base, np.uint64)), dtype=np.uint64)
+
+
 def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    if n <= SLICE_BYTES:
+        return _known_powers(base)[:n]
+    return np.cumprod(np.append(np.uint64(1), np.full(n - 1, base, np.uint64)), dtype=np.uint64)
 
 
 def _wide(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,7 +85,8 @@ def _word_starts(data: np.ndarray, blank: np.ndarray, texts: np.ndarray, wide: t
     start[at[alone]] = True
     found = np.flatnonzero(start)
     empty = np.diff(np.searchsorted(found, texts)) == 0
-    return np.union1d(found, texts[:-1][empty & (np.diff(texts) > 0)])
+    blanks = texts[:-1][empty & (np.diff(texts) > 0)]
+    return np.union1d(found, blanks) if len(blanks) else found
 
 
 def _inner_cuts(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -93,8 +98,12 @@ def _inner_cuts(hashes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     key = mix(hashes + np.uint64(3) * np.append(hashes[1:], np.uint64(0))) | np.uint64(1)
     key[ends] = 0
     edge = np.zeros(LONGEST - 1, np.uint64)
-    least = np.lib.stride_tricks.sliding_window_view(np.concatenate([key, edge]), LONGEST).min(axis=1)
-    most = np.lib.stride_tricks.sliding_window_view(np.concatenate([edge, least]), LONGEST).max(axis=1)
+    least = np.append(key, edge)
+    for step in (1, 2, 4, 8):  # of LONGEST places from each on
+        least = np.minimum(least[:-step], least[step:])
+    most = np.append(edge, least)
+    for step in (1, 2, 4, 8):
+        most = np.maximum(most[:-step], most[step:])
     return (key == most) & ~ends
 
 
@@ -146,12 +155,16 @@ def sentences(text: Column) -> Column:
 def find_runs(parts: Parts, length: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First and last sentence of each run, and a hash of its words.
 
-    A run has ``length`` sentences, and ``words`` words at least."""
-    begin, end, first = parts.words[:-1], parts.words[1:], np.arange(len(parts.words) - 1)
+    For each sentence these are the shortest run that begins with it and the shortest
+    that ends with it, of ``length`` sentences and ``words`` words at least."""
+    begin, end, n = parts.words[:-1], parts.words[1:], np.arange(len(parts.words) - 1)
     text = np.repeat(np.arange(len(parts.offsets) - 1), np.diff(parts.offsets))
-    first = first[first + length <= parts.offsets[1:][text]]
-    a = first[end[first + length - 1] - begin[first] >= words]
-    b = a + length - 1
+    last = np.maximum(n + length - 1, np.searchsorted(end, begin + words))
+    first = np.minimum(n - length + 1, np.searchsorted(begin, end - words, "right") - 1)
+    ahead = last < parts.offsets[1:][text]
+    back = first >= parts.offsets[:-1][text]
+    back[back] = last[first[back]] != n[back]  # not found from its first sentence
+    a, b = np.concatenate([n[ahead], first[back]]), np.concatenate([last[ahead], n[back]])
     sums = np.append(np.uint64(0), np.cumsum(parts.hashes * _powers(BASE, len(parts.hashes)), dtype=np.uint64))
     return a, b, mix((sums[end[b]] - sums[begin[a]]) * _powers(INVERSE, len(parts.hashes))[begin[a]])
 
@@ -178,16 +191,16 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
                            words: int = 15) -> DataFrame:
     """The documents without passages that an earlier document, or an earlier place, has.
 
-    A passage is a run of ``length`` sentences with ``words`` words or more.  The first place is that of the smallest id, then the smallest offset.
+    A passage is a run of sentences, ``length`` or more, with ``words`` words or
+    more.  The first place is that of the smallest id, then the smallest offset.
     Columns stay as they are but for the text; ``removed`` has the sentences taken
     out, as an array of their positions (empty if none).  Texts without a
     repeated run, null and empty ones included, stay as they are.  Rows that
     repeat an id count as one document; a null id comes first.  A column ``removed``
     that the documents have is replaced.
     """
-    checkpoint_dir(docs.sparkSession)
     names = [c for c in docs.columns if c != "removed"]
-    found = runs(docs, doc_id, text, length, words).checkpoint()
+    found = runs(docs, doc_id, text, length, words)  # found twice: that takes less disk than keeping them
     firsts = (found.groupBy("run").agg(F.min(F.struct("_id", "at")).alias("first"), F.max(F.struct("_id", "at")).alias("last"))
               .filter("first != last").select("run", "first"))
     later = found.join(firsts, "run").filter(~F.struct("_id", "at").eqNullSafe(F.col("first")))

@@ -59,3 +59,14 @@ def test_end_marks_of_other_scripts(spark):
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     got = [r["s"] for r in df.select(sentences(F.col("text")).alias("s")).collect()]
     assert got == [["天地玄黄。", "宇宙洪荒！", "日月盈昃？"], ["यह एक है। ", "वह दो है।"], ["هل هذا؟ ", "نعم."]]
+
+
+def test_passage_of_short_lines(spark):
+    rng = random.Random(4)
+    menu = "\n".join(sentence(rng, 2) for _ in range(30)) + "\n"
+    edge = " ".join(sentence(rng, n) for n in (12, 12, 12, 1, 1, 1)) + "\n"
+    own = [sentence(rng, 12) + "\n" for _ in range(8)]
+    texts = [own[0] + menu + own[1], own[2] + menu + own[3], own[4] + edge + own[5], own[6] + edge + own[7]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in drop_repeated_passages(docs).collect()}
+    assert got == {0: texts[0], 1: own[2] + own[3], 2: texts[2], 3: own[6] + own[7]}
