@@ -82,7 +82,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int, int, float]]:
                   for m in pattern.finditer(text) if m.end(1) - m.start(1) >= least]
     known = [f[3:5] for f in found]
     found += [("named", a, b, a, b, s) for a, b, s in named_literals(text)
-              if not any(a < d and c < b for c, d in known)]
+              if not any(c <= a and b <= d for c, d in known)]
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))
 
 
