@@ -37,6 +37,11 @@ SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "sec
              "apikey": 1.0, "credential": 0.9, "credentials": 0.9, "bearer": 0.8, "auth": 0.6, "private": 0.5,
              "access": 0.4, "api": 0.4, "key": 0.5, "signing": 0.5, "encryption": 0.5}
 LONGEST_NAME = 120
+STRONG = 0.8  # least score of a name whose literals may hold spaces
+
+# Literals of nothing but ${NAME}, $NAME, $(command), %s, %(name)s, %NAME%, <name>, {name} or {{name}}.
+PLACEHOLDERS = re.compile(r"""(?:(?:\$\{[^{}]*\}|\$[A-Z]+(?:_[A-Z0-9]+)*(?![\w$])|\$\(.+\)|%\([\w.]+\)[sdr]|%[A-Z_]+%|%[sdr](?!\w)
+    |<[A-Za-z][\w\x20.-]*>|\{\{[^{}]*\}\}|\{[\w.]*\})[^\w$%<{]*+)++""", re.ASCII | re.VERBOSE)
 
 FINDINGS = "array<struct<kind:string,start:int,end:int,secret_start:int,secret_end:int,score:double>>"
 
@@ -48,7 +53,7 @@ def name_score(name: str) -> float:
 
 def literal_score(literal: str) -> float:
     """How much a literal looks like a made-up string rather than a word or a placeholder, 0 to 1."""
-    if len(literal) < 8 or " " in literal or literal[0] in "$%<{":
+    if len(literal) < 8 or PLACEHOLDERS.fullmatch(literal):
         return 0.0
     kinds = sum(any(f(c) for c in literal) for f in (str.isdigit, str.islower, str.isupper))
     return min(1.0, len(set(literal)) / 10) * (0.4 + 0.3 * min(kinds, 3) - 0.1 * literal.isalpha())
@@ -68,7 +73,8 @@ def named_literals(text: str, least: float = 0.5) -> Iterator[tuple[int, int, fl
         if group == 3:
             span = defined.get(value[3], span)
         defined[name[1]] = span
-        score = name_score(name[1]) * literal_score(text[slice(*span)])
+        score, literal = name_score(name[1]), text[slice(*span)]
+        score *= literal_score(literal) if score >= STRONG or " " not in literal else 0.0
         if score >= least:
             best[span] = max(score, best.get(span, 0.0))
     return ((a, b, s) for (a, b), s in best.items())
