@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import checkpoint_dir
+
 SAMPLE = 40_000
 CALIBRATION = 400
 BRANCHES = 12
@@ -55,13 +57,15 @@ class Tree:
                 node[at] = self.children[n][_distances(vectors[at], self.centres[n]).argmin(axis=1)]
         return -1 - node
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves for a query, best bin first."""
-        query, queue, found = np.append(query, 0.0), [(0.0, 0)], []
-        while queue and len(found) < most:
+    def visits(self, query: np.ndarray, most: int, sizes: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The first ``most`` leaves for a query, best bin first, and further ones until
+        they hold ``least`` vectors by the leaves' ``sizes``."""
+        query, queue, found, held = np.append(query, 0.0), [(0.0, 0)], [], 0
+        while queue and (len(found) < most or held < least):
             _, node = heapq.heappop(queue)
             if node < 0:
                 found.append(-1 - node)
+                held += 0 if sizes is None else sizes[-1 - node]
                 continue
             for d, child in zip(_distances(query[None], self.centres[node])[0], self.children[node]):
                 heapq.heappush(queue, (float(d), int(child)))
@@ -146,12 +150,13 @@ def _assign(frames: Iterator[pd.DataFrame], tree: Tree, chunks: np.ndarray) -> I
             yield frame.assign(leaf=leaf, chunk=pd.util.hash_array(frame["vec_id"].to_numpy()) % chunks[leaf].astype(np.uint64))
 
 
-def _visit(frames: Iterator[pd.DataFrame], tree: Tree, most: int, chunks: np.ndarray) -> Iterator[pd.DataFrame]:
+def _visit(frames: Iterator[pd.DataFrame], tree: Tree, most: int, sizes: np.ndarray, least: int,
+           chunks: np.ndarray) -> Iterator[pd.DataFrame]:
     """A row for each chunk of the leaves that a query visits."""
     for whole in frames:
         for a in range(0, len(whole), AT_ONCE):  # each query is repeated for its leaves
             frame = whole.iloc[a:a + AT_ONCE]
-            leaves = [np.array(tree.visits(q, most)) for q in _matrix(frame["vector"])]
+            leaves = [np.array(tree.visits(q, most, sizes, least)) for q in _matrix(frame["vector"])]
             rows = frame.loc[np.repeat(frame.index, [chunks[v].sum() for v in leaves])]
             leaf = np.concatenate(leaves)
             leaf, n = np.repeat(leaf, chunks[leaf]), chunks[leaf]
@@ -185,15 +190,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
 
     Columns: query_id, rank from 1, vec_id, score.  Scores are exact, in double
     precision; ties go to the smaller id.  Vectors that have no id, are null or zero,
-    or hold null or non-finite components, take no part on either side.  The tree is
+    or hold null or non-finite components, take no part on either side.  Rows that
+    repeat an id count as one vector, the smallest of theirs.  The tree is
     fitted and calibrated on about ``sample`` vectors, which bounds it and what the
     driver gets; all vectors are indexed and searched.
     """
     def rows(df):
         return df.filter(usable(F.col(vector)) & F.col(vec_id).isNotNull()).select(
-            F.col(vec_id).alias("vec_id"), F.col(vector).alias("vector"))
+            F.col(vec_id).alias("vec_id"), F.col(vector).alias("vector")).groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
-    known, asked = rows(vectors), rows(queries)
+    checkpoint_dir(vectors.sparkSession)
+    known, asked = rows(vectors).checkpoint(), rows(queries).checkpoint()
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
     total = known.agg(F.count("*").alias("n"), F.max(length).alias("norm")).first()
     result = "query_id long, rank int, vec_id long, score double"
@@ -205,9 +212,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     tree = grow(drawn, total["norm"])
     most = calibrate(tree, drawn, k, recall)
     # a leaf with very many vectors is searched in chunks
-    chunks = np.zeros(tree.leaves, np.int64)
+    sizes = np.zeros(tree.leaves, np.int64)
     for row in known.mapInPandas(partial(_leaves, tree=tree), "leaf long, n long").groupBy("leaf").agg(F.sum("n").alias("n")).collect():
-        chunks[row["leaf"]] = -(-row["n"] // CHUNK)
+        sizes[row["leaf"]] = row["n"]
+    chunks = -(-sizes // CHUNK)
     kind = known.schema["vector"].dataType.simpleString()
     columns = f"vec_id long, vector {kind}, leaf long, chunk long"
     # as are very many queries of a leaf
@@ -215,7 +223,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     places = ["leaf", "chunk", "part"]
     placed = known.mapInPandas(partial(_assign, tree=tree, chunks=chunks), columns).withColumn(
         "part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    visits = asked.mapInPandas(partial(_visit, tree=tree, most=most, chunks=chunks), columns).withColumn(
+    visits = asked.mapInPandas(partial(_visit, tree=tree, most=most, sizes=sizes, least=k + 1, chunks=chunks), columns).withColumn(
         "part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
 
     def compare(queries: pa.Table, vectors: pa.Table) -> pa.Table:

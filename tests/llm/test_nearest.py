@@ -38,3 +38,18 @@ def test_few_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0], ""), (1, [1.0, 0.0], ""), (2, [0.0, 2.0], "")], SCHEMA)
     got = nearest.nearest(few, few.filter("vec_id = 0")).orderBy("rank").collect()
     assert [(r["vec_id"], r["score"]) for r in got] == [(1, 1.0), (2, 0.0)]
+
+
+def test_repeated_ids_count_once(spark):
+    random = np.random.default_rng(6)
+    rows = [(i, v.tolist(), "") for i, v in enumerate(random.normal(size=(60, 4)))]
+    df = spark.createDataFrame(rows + rows[:30], SCHEMA)
+    got = nearest.nearest(df, df.filter("vec_id % 20 = 0")).toPandas()
+    assert len(got) == 60 and not got.duplicated(["query_id", "vec_id"]).any()
+
+
+def test_small_leaves_are_not_enough():
+    tree = nearest.Tree([np.array([[1.0, 0.0], [2.0, 0.0], [3.0, 0.0]])], [np.array([-1, -2, -3])], 3, 3.0)
+    sizes = np.array([50, 4, 2])
+    assert len(tree.visits(np.array([3.0]), 1)) == 1
+    assert tree.visits(np.array([3.0]), 1, sizes, 21) == [2, 1, 0]
