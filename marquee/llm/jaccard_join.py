@@ -1,9 +1,8 @@
-"""Similarity join of texts on their word shingles, with a MinHash LSH forest.
+"""Similarity join of texts on their word shingles, with banded MinHash.
 
-Every distinct text gets one MinHash signature per tree.  In a tree the
-signatures form a trie: texts that share a prefix of their signatures are
-candidates.  Matching starts with whole signatures and the prefix is shortened
-step by step, until a pair at the threshold meets in some tree with the target
+Every distinct text gets one short MinHash signature per tree (band), and texts
+that share a whole signature are candidates.  Its length is worked out beforehand:
+the longest at which a pair at the threshold meets in some tree with the target
 recall.  Candidates are then verified exactly on their shingles.
 
 Two things keep large groups of copies harmless.  Equal texts are one node, so
