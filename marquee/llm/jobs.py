@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import jaccard_join, mixing, nearest, packing, secrets, sentence_spans, toxicity, url_filter
+from marquee.llm import (collocations, exact_search, jaccard_join, mixing, nearest, packing, secrets, sentence_spans, toxicity,
+                         url_filter)
 
 # Which pages the corpus takes, by host and path.
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
@@ -84,3 +85,14 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the corpus takes each page, by the rules for its url or else by its host."""
     return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def exact_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 embeddings of highest integer inner product for every fiftieth embedding."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return exact_search.exact_nearest(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together most firmly."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
