@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee import session
 from marquee.operators import admission, audits, ratings
-from marquee.plans import accounts, box_office, catalog, commands, reports, schedule, views
+from marquee.plans import accounts, box_office, catalog, commands, people, references, reports, schedule, views
 from marquee.sources import ingest
 from marquee.streaming import sources
 from marquee.sources.tables import Tables
@@ -520,3 +520,46 @@ def box_office_ledger(spark, data_dir, out_dir: str | None = None, batches: int
     """The whole request log served in successive batches over one store of sales, seats and
     codes; one decision per request."""
     return commands.serve_in_batches(_t(spark, data_dir), _out(spark, out_dir, "box-office"), batches)
+
+
+def dq_side_tables(spark, data_dir):
+    """Events, sponsorships, registrations and schedule changes that break a rule or name
+    something that does not exist."""
+    return audits.side_tables(_t(spark, data_dir))
+
+
+def consistent_tables(spark, data_dir, out_dir: str | None = None):
+    """Rows dropped, with all that hangs on them, so that the tables fit a relational schema."""
+    return references.consistent_tables(_t(spark, data_dir), _out(spark, out_dir, "consistent"))
+
+
+def withdraw_films(spark, data_dir, out_dir: str | None = None):
+    """Screenings cancelled, tickets refunded and codes released for films that may not be shown."""
+    return references.withdraw_films(_t(spark, data_dir), _out(spark, out_dir, "withdrawn"))
+
+
+def account_exports(spark, data_dir):
+    """One document per attendee with their purchases, pass codes and reviews."""
+    return people.account_exports(_t(spark, data_dir))
+
+
+def attendee_agendas(spark, data_dir):
+    """Each attendee's showings and events, with a warning where two clash."""
+    return people.attendee_agendas(_t(spark, data_dir))
+
+
+def publish_reports(spark, data_dir, out_dir: str | None = None):
+    """Sales, ranking, award minutes and revenue written in display order; one row per line."""
+    return commands.publish_reports(_t(spark, data_dir), _out(spark, out_dir, "reports"))
+
+
+def repair_schedule(spark, data_dir, out_dir: str | None = None):
+    """The schedule with screenings whose room is busy moved to the earliest free place."""
+    return commands.repair_schedule(_t(spark, data_dir), _out(spark, out_dir, "schedule"))
+
+
+def stream_film_ranking(spark, data_dir, out_dir: str | None = None):
+    """The occupancy ranking kept up to date while seats are sold and screenings moved."""
+    from marquee.streaming import ranking as st
+    return st.stream_film_ranking(spark, data_dir, {name: sources.table_glob(data_dir, name) for name in st.TABLES},
+                                  _out(spark, out_dir, "stream-ranking"))

@@ -164,6 +164,35 @@ def orphans(t: Tables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts + [bad])
 
 
+# ------------------------------------------------------------- side tables
+
+# Row rules and references of events, sponsors, registrations and schedule changes.
+SIDE_RULES: dict[str, tuple[str, Callable[[], Column]]] = {
+    "events_kind": ("festival_events", lambda: tx.in_labels(F.col("kind"), ("Masterclass", "Taller", "Coctel"))),
+    "events_fee": ("festival_events", lambda: F.col("fee") >= 0),
+    "events_seats": ("festival_events", lambda: (F.col("seats_left") >= 0) & (F.col("seats_left") <= F.col("capacity"))),
+    "sponsorships_kind": ("sponsorships", lambda: tx.in_labels(F.col("kind"), ("Economica", "Especie"))),
+    "sponsorships_amount": ("sponsorships", lambda: tx.in_labels(F.col("kind"), ("Especie",)) | F.col("amount").isNotNull()),
+}
+SIDE_REFERENCES = [
+    ("festival_events", "edition_id", "editions"), ("festival_events", "venue_id", "rooms"), ("sponsorships", "edition_id", "editions"),
+    ("registration_requests", "attendee_id", "attendees"), ("registration_requests", "event_id", "festival_events"),
+    ("registration_requests", "tariff_id", "tariffs"), ("schedule_changes", "screening_id", "screenings"),
+    ("schedule_changes", "room_id", "rooms"), ("schedule_changes", "film_id", "films"),
+]
+
+
+def side_tables(t: Tables) -> DataFrame:
+    """Rows of the side tables that break a rule or name something that does not exist;
+    requests sent twice count once."""
+    t = t.with_table("registration_requests", t.registration_requests.dropDuplicates(["request_id"]))
+    parts = [_counts_per_table(t, SIDE_RULES, "violations")]
+    for table, column, parent in SIDE_REFERENCES:
+        found = _orphans(f"{table}.{column}", t.get(table), column, t.get(parent), column)
+        parts.append(found.select(F.col("relation").alias("rule"), F.lit(table).alias("table_name"), F.col("orphans").alias("violations")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ------------------------------------------------------------- requests
 
 REQUIRED_FIELDS = [

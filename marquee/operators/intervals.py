@@ -21,6 +21,10 @@ pass.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +50,11 @@ def free_after(starts_at: Column, duration_min: Column) -> Column:
 EPOCH = "1970-01-01 00:00:00"
 
 
+def micros(ts: Column) -> Column:
+    """Microseconds of a zone-less timestamp since 1970."""
+    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), ts)
+
+
 def _bucket(ts) -> "F.Column":
     """Hour bucket number of a zone-less timestamp (no time zone involved)."""
     minutes = F.timestamp_diff("MINUTE", F.lit(EPOCH).cast("timestamp_ntz"), ts)
@@ -124,3 +133,51 @@ def greedy_by_id(candidates: DataFrame, edges: DataFrame,
             return cands.join(blocked, "screening_id", "left_anti")
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"schedule still changing after {rounds} rounds")
+
+
+class BusyTimes:
+    """A room's busy times, merged into islands with free time between them."""
+
+    def __init__(self) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def add(self, start: int, end: int) -> None:
+        if end <= start:
+            return
+        i, j = bisect_left(self.ends, start), bisect_right(self.starts, end)  # the islands that it touches
+        if i < j:
+            start, end = min(start, self.starts[i]), max(end, self.ends[j - 1])
+        self.starts[i:j], self.ends[i:j] = [start], [end]
+
+    def first_gap(self, start: int, length: int) -> int:
+        """The earliest time from ``start`` on at which ``length`` is free."""
+        for i in range(bisect_right(self.ends, start), len(self.starts)):
+            if start + length <= self.starts[i]:
+                break
+            start = self.ends[i]
+        return start
+
+
+def place_at_venue(rows: pd.DataFrame) -> pd.DataFrame:
+    """Give the screenings of a venue that have no place the earliest free one, in id order.
+
+    Rows with a null ``rooms`` are screenings that stay.  The others may go to one of
+    ``rooms`` between ``first`` and ``last``; of equally early places their own room
+    comes first, then the smallest room_id.
+    """
+    busy, out = defaultdict(BusyTimes), []
+    stays = rows["rooms"].isna()
+    for room, start, free in zip(*(rows.loc[stays, c].astype("int64") for c in ("room_id", "start", "free"))):
+        busy[room].add(start, free)
+    for row in rows[~stays].sort_values("screening_id", kind="stable").itertuples():
+        length, found = int(row.free - row.start), []
+        if pd.notna(row.last):
+            found = [(busy[room].first_gap(int(row.first), length), room != row.room_id, room) for room in row.rooms]
+        start, _, room = min(found, default=(row.last, None, None))
+        if found and start < row.last:
+            busy[room].add(start, start + length)
+            out.append((row.screening_id, room, start, start + length))
+        else:
+            out.append((row.screening_id, None, None, None))
+    return pd.DataFrame(out, columns=["screening_id", "room_id", "start", "free"], dtype="Int64")

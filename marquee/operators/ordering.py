@@ -49,9 +49,10 @@ def kth_smallest(df: DataFrame, group: str, order: str, k: Column,
             .select(group, F.col(order).alias(out)))
 
 
-def dense_keys(df: DataFrame, order: str, start: Column | int, out: str,
+def dense_keys(df: DataFrame, order: str | list[Column], start: Column | int, out: str,
                partitions: int | None = None) -> DataFrame:
-    """Number rows start+1, start+2, ... by ascending unique ``order``.
+    """Number rows start+1, start+2, ... by ascending unique ``order``, or by sort keys.
+    The rows come in that order, partition by partition, so files written from them do too.
 
     Rows are range-partitioned on ``order`` and sorted inside each partition;
     a row's number is its position in the partition plus the row count of all
@@ -60,7 +61,8 @@ def dense_keys(df: DataFrame, order: str, start: Column | int, out: str,
     partition index in its upper 31 bits and the position in the lower 33.
     """
     n = partitions or shuffle_partitions(df.sparkSession)
-    ranged = (df.repartitionByRange(n, F.col(order)).sortWithinPartitions(order)
+    keys = [F.col(order)] if isinstance(order, str) else order
+    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = ranged.withColumn("_part", F.shiftright(F.col("_mid"), 33)) \
         .withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part"), 33))

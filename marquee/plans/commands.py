@@ -11,18 +11,21 @@ Layout under ``out_dir``; a step is ``<batch_id>.<n>-<command>``::
 
     decisions/<command>/batch_id=<step>/   accepted and rejected requests
     receipts/batch_id=<step>/              new sales with payment and invoice
-    screenings/batch_id=<step>/            screenings with updated seats_left
-    access_codes/batch_id=<step>/          all codes: new ones, redemptions applied
+    screenings/                            screenings that sales or changes touched
+    access_codes/                          new codes and redeemed ones
     evaluations/batch_id=<step>/           newly accepted jury scores
-    reviews/batch_id=<step>/               reviews table after the merge
+    reviews/                               one review per attendee and film
     schedule/batch_id=<step>/              accepted schedule
     category_feed/                         one JSON document per category
+
+Screenings, codes and reviews are merge stores: a step writes only the buckets
+whose rows it changes, and what the store lacks is as in the original tables.
 """
 
 from __future__ import annotations
 
 import os
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +34,10 @@ from marquee.functions import text as tx
 from marquee.operators import admission as adm
 from marquee.operators import ratings
 from marquee.operators.ordering import dense_keys
-from marquee.plans import box_office, catalog, schedule
+from marquee.plans import box_office, catalog, reports, schedule
 from marquee.session import checkpoint_dir
 from marquee.sources import sinks
+from marquee.sources.merge_store import MergeStore
 from marquee.sources.tables import Tables
 
 
@@ -49,21 +53,18 @@ def step_name(batch_id: str, command: str) -> str:
     return f"{batch_id}.{STEPS.index(command)}-{command}"
 
 
-def _latest(t: Tables, out_dir: str, table: str, step: str) -> DataFrame | None:
-    """The table as the last step before ``step`` left it, None if none wrote it."""
-    store = sinks.read_store(t.spark, _p(out_dir, table))
-    if store is None:
-        return None
-    last = store.filter(F.col("batch_id") < step).agg(F.max("batch_id")).first()[0]
-    return None if last is None else store.filter(F.col("batch_id") == last).drop("batch_id")
+KEYS = {"screenings": ["screening_id"], "access_codes": ["code_id"], "reviews": ["attendee_id", "film_id"]}
+
+
+def store(t: Tables, out_dir: str, table: str) -> MergeStore:
+    """The rows of ``table`` that batches have changed."""
+    return MergeStore(t.spark, _p(out_dir, table), KEYS[table])
 
 
 def stored_tables(t: Tables, out_dir: str, step: str) -> Tables:
     """The tables with the seats, codes and sales that the steps before ``step`` left."""
     for table in ("screenings", "access_codes"):
-        kept = _latest(t, out_dir, table, step)
-        if kept is not None:
-            t = t.with_table(table, kept.select(*t.get(table).columns))
+        t = t.with_table(table, store(t, out_dir, table).over(t.get(table), step))
     sales = sinks.read_store(t.spark, _p(out_dir, "receipts"))
     if sales is not None:
         sales = sales.filter(F.col("batch_id") < step).select(*t.receipts.columns)
@@ -76,14 +77,12 @@ def _version(df: DataFrame, out_dir: str, table: str, batch_id: str) -> None:
 
 
 def _with_seats(t: Tables, taken: DataFrame) -> DataFrame:
-    """Screenings with seats_left lowered by the seats ``taken`` per screening
+    """The screenings of ``taken`` with seats_left lowered by the seats taken there
     (a null counter starts from the room's capacity)."""
     rooms = t.rooms.select("room_id", F.col("capacity").alias("_cap"))
-    s = t.screenings.join(rooms, "room_id", "left").join(taken, "screening_id", "left")
+    s = t.screenings.join(taken, "screening_id").join(rooms, "room_id", "left")
     start = F.coalesce(F.col("seats_left"), F.col("_cap").cast("int"))
-    new = F.when(F.col("_taken").isNull(), F.col("seats_left")).otherwise(
-        (start - F.col("_taken")).cast("int"))
-    return s.withColumn("seats_left", new).select(*t.screenings.columns)
+    return s.withColumn("seats_left", (start - F.col("_taken")).cast("int")).select(*t.screenings.columns)
 
 
 def run_ticket_batch(t: Tables, out_dir: str, batch_id: str) -> DataFrame:
@@ -99,7 +98,7 @@ def run_ticket_batch(t: Tables, out_dir: str, batch_id: str) -> DataFrame:
     sinks.append_batch(box_office.ticket_receipt_rows(docs), _p(out_dir, "receipts"), step)
     taken = (decided.filter(F.col("status") == "accepted").groupBy("screening_id")
              .agg(F.count(F.lit(1)).alias("_taken")))
-    _version(_with_seats(t, taken), out_dir, "screenings", step)
+    store(t, out_dir, "screenings").merge(_with_seats(t, taken), step)
     return decided
 
 
@@ -118,27 +117,23 @@ def run_pass_batch(t: Tables, out_dir: str, batch_id: str) -> DataFrame:
     codes = box_office.issue_pass_codes(t, keyed).select(
         "sale_id", "serial", "code", "used", F.lit(None).cast("long").alias("screening_id"),
         F.lit(None).cast("timestamp_ntz").alias("used_at"))
-    _version(_with_codes(t, codes), out_dir, "access_codes", step)
+    store(t, out_dir, "access_codes").merge(_new_codes(t, codes), step)
     return decided
 
 
-def _with_codes(t: Tables, codes: DataFrame) -> DataFrame:
-    """The stored codes and new ones, which get the next code ids by sale and serial."""
+def _new_codes(t: Tables, codes: DataFrame) -> DataFrame:
+    """New codes with the next code ids, by sale and serial."""
     last = t.access_codes.agg(F.max("code_id")).first()[0] or 0
     new = dense_keys(codes.withColumn("_order", F.struct("sale_id", "serial")), "_order", int(last), "code_id")
-    return t.access_codes.unionByName(new.select(*t.access_codes.columns))
+    return new.select(*t.access_codes.columns)
 
 
 def _apply_redemptions(t: Tables, accepted_codes: DataFrame) -> DataFrame:
-    """Access codes with accepted redemptions marked used at their screening
-    and time."""
+    """The redeemed access codes, marked used at their screening and time."""
     use = accepted_codes.select(
         "code_id", F.col("screening_id").alias("_sid"), F.col("request_ts").alias("_at"))
-    c = t.access_codes.join(use, "code_id", "left")
-    return sinks.update_where(
-        c, F.col("_sid").isNotNull(),
-        {"used": F.lit(True), "screening_id": F.col("_sid"), "used_at": F.col("_at")}
-    ).select(*t.access_codes.columns)
+    return t.access_codes.join(use, "code_id").withColumns(
+        {"used": F.lit(True), "screening_id": F.col("_sid"), "used_at": F.col("_at")}).select(*t.access_codes.columns)
 
 
 def run_replay_batch(t: Tables, out_dir: str, batch_id: str, kinds: str = "both") -> DataFrame:
@@ -154,9 +149,8 @@ def run_replay_batch(t: Tables, out_dir: str, batch_id: str, kinds: str = "both"
     sinks.append_batch(decided.select(*cols), _p(out_dir, "decisions", f"replay_{kinds}"), step)
     accepted = decided.filter(F.col("status") == "accepted")
     taken = accepted.groupBy("screening_id").agg(F.count(F.lit(1)).alias("_taken"))
-    _version(_with_seats(t, taken), out_dir, "screenings", step)
-    _version(_apply_redemptions(t, accepted.filter(F.col("code_id").isNotNull())),
-             out_dir, "access_codes", step)
+    store(t, out_dir, "screenings").merge(_with_seats(t, taken), step)
+    store(t, out_dir, "access_codes").merge(_apply_redemptions(t, accepted.filter(F.col("code_id").isNotNull())), step)
     return decided
 
 
@@ -164,7 +158,7 @@ def run_box_office_batch(t: Tables, out_dir: str, batch_id: str) -> DataFrame:
     """Serve ticket, pass and code requests together in request order.
 
     Requests that an earlier batch has decided are left out.  Appends the new
-    sales, writes the seats and all codes as this batch leaves them, and returns
+    sales, writes the seats and codes that this batch changes, and returns
     the decisions.  Where batches begin and end makes no difference.
     """
     checkpoint_dir(t.spark)
@@ -182,7 +176,7 @@ def run_box_office_batch(t: Tables, out_dir: str, batch_id: str) -> DataFrame:
     sales = box_office.ticket_receipt_rows(box_office.ticket_documents(accepted.filter("kind = 'ticket'")))
     sinks.append_batch(sales.unionByName(box_office.pass_receipt_rows(passes)), _p(out_dir, "receipts"), step)
     taken = accepted.filter("kind != 'pass'").groupBy("screening_id").agg(F.count("*").alias("_taken"))
-    _version(_with_seats(t, taken), out_dir, "screenings", step)
+    store(t, out_dir, "screenings").merge(_with_seats(t, taken), step)
     redeemed = accepted.filter("kind = 'code'")
     new = (passes.filter("codes_granted > 0")
            .select("sale_id", F.explode(F.sequence(F.lit(1), "codes_granted")).alias("serial"))
@@ -190,8 +184,8 @@ def run_box_office_batch(t: Tables, out_dir: str, batch_id: str) -> DataFrame:
            .withColumn("code_key", tx.code_key(F.col("code")))
            .join(redeemed.filter("code_id is null").select("code_key", "screening_id", F.col("request_ts").alias("used_at")),
                  "code_key", "left").withColumn("used", F.col("used_at").isNotNull()))
-    stored = t.with_table("access_codes", _apply_redemptions(t, redeemed.filter("code_id is not null")))
-    _version(_with_codes(stored, new), out_dir, "access_codes", step)
+    changed = _apply_redemptions(t, redeemed.filter("code_id is not null")).unionByName(_new_codes(t, new))
+    store(t, out_dir, "access_codes").merge(changed, step)
     return decided
 
 
@@ -219,12 +213,9 @@ def run_changes_batch(t: Tables, out_dir: str, batch_id: str) -> DataFrame:
     decided = schedule.reschedule_outcomes(t).checkpoint()
     sinks.append_batch(decided.select("change_id", "screening_id", "status", "reason"), _p(out_dir, "decisions", "changes"), step)
     last = sinks.latest_per_key(decided.filter("status = 'accepted'").select("screening_id", "change_id", *schedule.PLACE),
-                                ["screening_id"], "change_id").alias("n")
-    screenings = t.screenings.alias("s").join(last, "screening_id", "left")
-    moved = F.col("n.change_id").isNotNull()
-    _version(screenings.select(*(F.when(moved, F.col(f"n.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
-                                 if c in schedule.PLACE else c for c in t.screenings.columns)),
-             out_dir, "screenings", step)
+                                ["screening_id"], "change_id")
+    moved = t.screenings.drop(*schedule.PLACE).join(last, "screening_id").select(*t.screenings.columns)
+    store(t, out_dir, "screenings").merge(moved, step)
     return decided
 
 
@@ -267,19 +258,20 @@ def run_jury_batch(t: Tables, out_dir: str, batch_id: str,
 def run_review_batch(t: Tables, out_dir: str, batch_id: str,
                      stored: DataFrame | None = None) -> DataFrame:
     """Merge the batch's public reviews into the stored reviews table
-    (``stored``, in the shape of ``ratings.reviews_from_requests``; the store's
-    latest version if left out); write the
-    merged table and the rejected requests.  Running it again changes nothing."""
+    (``stored``, in the shape of ``ratings.reviews_from_requests``, where the store
+    has none yet); write the reviews that change and the rejected requests, and
+    return the merged table.  Running it again changes nothing."""
     checkpoint_dir(t.spark)
     step = step_name(batch_id, "reviews")
     decided = ratings.review_decisions(t).checkpoint(eager=True)
     sinks.append_batch(decided.filter(F.col("status") == "rejected").select("request_id", "reason"),
                        _p(out_dir, "decisions", "reviews_rejected"), step)
-    stored = _latest(t, out_dir, "reviews", step) if stored is None else stored
     incoming = ratings.reviews_from_requests(decided.filter(F.col("status") == "accepted"))
-    merged = incoming if stored is None else ratings.merge_reviews(stored, incoming)
-    _version(merged, out_dir, "reviews", step)
-    return merged
+    kept = store(t, out_dir, "reviews")
+    if stored is not None:
+        incoming = ratings.merge_reviews(stored.join(incoming, KEYS["reviews"], "left_semi"), incoming)
+    kept.merge(incoming, step, ratings.merge_reviews)
+    return kept.over(incoming.limit(0) if stored is None else stored, before=f"{step}~")
 
 
 def write_category_feed(t: Tables, out_dir: str) -> DataFrame:
@@ -291,6 +283,36 @@ def write_category_feed(t: Tables, out_dir: str) -> DataFrame:
     return feed
 
 
+# Published reports: name, the report it shows and what identifies a line.
+PUBLISHED = {"ventas": (reports.sales_list, "sales_list", ["sale_id"]), "ranking": (reports.occupancy_ranking, "occupancy_ranking", ["film_id"]),
+             "acta": (reports.award_minutes, "award_minutes", ["category_id"]),
+             "financiero": (reports.revenue_rollup, "revenue_rollup", ["sale_type", "tariff"])}
+
+
+def publish_reports(t: Tables, out_dir: str) -> DataFrame:
+    """Write the administrator's reports in display order, each with all its columns and ``position``.
+
+    The files of ``<out_dir>/<report>`` read in order of their names give that order; no
+    task sorts a whole report.  Returns report, position and line of all reports.
+    """
+    lines = []
+    for name, (build, order, line) in PUBLISHED.items():
+        dense_keys(build(t), reports.display_order(order), 0, "position").write.mode("overwrite").parquet(_p(out_dir, name))
+        lines.append(t.spark.read.parquet(_p(out_dir, name)).select(
+            F.lit(name).alias("report"), "position", F.concat_ws("/", *(F.col(c).cast("string") for c in line)).alias("line")))
+    return reduce(DataFrame.unionByName, lines)
+
+
+def repair_schedule(t: Tables, out_dir: str) -> DataFrame:
+    """Repair the schedule; write it to ``schedule`` and the screenings left without a place to ``unplaced``."""
+    repaired = schedule.repaired_schedule(t).checkpoint()
+    placed = repaired.filter("room_id is not null").select("screening_id", "room_id", "starts_at")
+    moved = t.screenings.drop("room_id", "starts_at").join(placed, "screening_id").select(*t.screenings.columns)
+    moved.write.mode("overwrite").parquet(_p(out_dir, "schedule"))
+    t.screenings.join(repaired.filter("status = 'no_slot'"), "screening_id", "left_semi").write.mode("overwrite").parquet(_p(out_dir, "unplaced"))
+    return repaired
+
+
 COMMANDS = {"tickets": run_ticket_batch, "passes": run_pass_batch, "replay": run_replay_batch,
             "codes": partial(run_replay_batch, kinds="code"), "schedule": run_schedule_batch,
             "jury": run_jury_batch, "reviews": run_review_batch, "box-office": run_box_office_batch,

@@ -1,7 +1,7 @@
 """Reports over the festival tables: occupancy, awards, revenue, sales, reviews.
 
-All reports return unordered rows; display orders are given separately in
-``DISPLAY_ORDER`` and applied only where a sink writes a sorted report.
+All reports return unordered rows; display orders are given separately by
+``display_order`` and applied only where a sink writes a sorted report.
 """
 
 from __future__ import annotations
@@ -39,11 +39,12 @@ def _screenings_in_rooms(t: Tables) -> DataFrame:
     return t.screenings.join(rooms, "room_id")
 
 
-def occupancy_by_film(t: Tables, films: DataFrame) -> DataFrame:
+def occupancy_by_film(t: Tables, films: DataFrame, attendance: DataFrame | None = None) -> DataFrame:
     """Per film of ``films`` with screenings in existing rooms: screenings,
-    attendance, capacity_total, occupancy_pct."""
+    attendance, capacity_total, occupancy_pct.  ``attendance`` has the seats taken
+    per screening where they are known already."""
     s = _screenings_in_rooms(t).join(films.select("film_id"), "film_id")
-    att = attendance_by_screening(t).select("screening_id", "attendance")
+    att = (attendance_by_screening(t) if attendance is None else attendance).select("screening_id", "attendance")
     per = s.join(att, "screening_id", "left")
     g = per.groupBy("film_id").agg(
         F.count(F.lit(1)).alias("screenings"),
@@ -53,11 +54,11 @@ def occupancy_by_film(t: Tables, films: DataFrame) -> DataFrame:
         F.col("attendance") * 100, F.col("capacity_total"), 1, "decimal(10,1)"))
 
 
-def occupancy_ranking(t: Tables) -> DataFrame:
+def occupancy_ranking(t: Tables, attendance: DataFrame | None = None) -> DataFrame:
     """Current-edition films with screenings, attendance, capacity and occupancy."""
     cur = current_edition(t).select("edition_id")
     films = t.films.join(cur, "edition_id").select("film_id", "title")
-    occ = occupancy_by_film(t, films)
+    occ = occupancy_by_film(t, films, attendance)
     return occ.join(films, "film_id").select(
         "film_id", "title", "screenings", "attendance", "capacity_total", "occupancy_pct")
 
@@ -239,7 +240,8 @@ def sales_list(t: Tables) -> DataFrame:
                     "sale_type", "payment_method", "payment_status", "total")
 
 
-def _pass_concept(name, accesses) -> "F.Column":
+def pass_concept(name, accesses) -> "F.Column":
+    """What a pass is called on a sale."""
     return F.concat(name, F.lit(" · "), accesses.cast("string"), F.lit(" accesos"))
 
 
@@ -253,7 +255,7 @@ def attendee_purchases(t: Tables) -> DataFrame:
     r = r.join(types, "pass_type_id", "left").join(shows, "screening_id", "left")
     is_pass = F.col("sale_type") == "Abono"
     r = r.filter(~is_pass | F.col("_pt").isNotNull())
-    concept = F.when(is_pass, _pass_concept(F.col("_pname"), F.col("accesses"))) \
+    concept = F.when(is_pass, pass_concept(F.col("_pname"), F.col("accesses"))) \
         .otherwise(F.col("title"))
     showing = F.when(is_pass, F.lit(None)).otherwise(F.col("starts_at"))
     return r.select("attendee_id", "sale_id", "sold_at", "sale_type", concept.alias("concept"),
@@ -285,7 +287,7 @@ def invoice_detail(t: Tables) -> DataFrame:
         "sale_id", "sale_type", "attendee_id",
         tx.full_name(F.col("first_name"), F.col("last_name")).alias("buyer"), "email",
         F.col("line_code").alias("code"),
-        F.when(is_pass, _pass_concept(F.col("_pname"), F.col("accesses")))
+        F.when(is_pass, pass_concept(F.col("_pname"), F.col("accesses")))
         .otherwise(F.col("title")).alias("concept"),
         film("poster").alias("poster"), film("rating").alias("rating"),
         film("duration_min").cast("smallint").alias("duration_min"),
@@ -450,33 +452,36 @@ def pass_usage(t: Tables) -> DataFrame:
 
 # ----------------------------------------------------------- display orders
 
-# How each report is shown; rows themselves are unordered.  Entries are
-# (column or expression, ascending?) in priority order.
-DISPLAY_ORDER: dict[str, list[tuple[str, bool]]] = {
-    "occupancy_ranking": [("attendance", False), ("occupancy_pct", False)],
-    "award_minutes": [("edition", False), ("category", True)],
-    "category_standings": [("category", True), ("position", True), ("title", True)],
-    "jury_score_log": [("scored_at", False), ("evaluation_id", False)],
-    "review_list": [("reviewed_at", False), ("review_id", False)],
-    "attendee_purchases": [("attendee_id", True), ("sold_at", False)],
-    "sales_list": [("sold_at", False)],
-    "screening_occupancy": [("starts_at", True)],
-    "top_requested_screenings": [("rank", True)],
-}
+def display_order(name: str) -> list:
+    """The sort keys with which a report is shown; together they leave no ties.  Rows
+    themselves are unordered."""
+    def up(*names):
+        return [F.col(c).asc_nulls_last() for c in names]
 
+    def down(*names):
+        return [F.col(c).desc_nulls_last() for c in names]
 
-def in_display_order(name: str, df: DataFrame) -> DataFrame:
-    """Sort a report for display (a final sort, applied at the sink)."""
     if name == "revenue_rollup":
         # sale types in declared order (tickets first), details by total
         # descending, each subtotal after its details, grand total last
-        return df.orderBy(
-            (F.col("sale_type") == "TOTAL GENERAL").cast("int"),
-            sale_type_ordinal(F.col("sale_type")), F.col("sale_type"),
-            (F.col("tariff") == "Subtotal").cast("int"), F.desc("total"))
-    keys = [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last()
-            for c, asc in DISPLAY_ORDER[name]]
-    return df.orderBy(*keys)
+        return [(F.col("sale_type") == "TOTAL GENERAL").cast("int"), sale_type_ordinal(F.col("sale_type")), F.col("sale_type"),
+                (F.col("tariff") == "Subtotal").cast("int"), F.desc("total"), F.col("tariff")]
+    return {
+        "occupancy_ranking": down("attendance", "occupancy_pct") + up("film_id"),
+        "award_minutes": down("edition") + [tx.folded(F.col("category")).asc_nulls_last()] + up("category_id"),
+        "category_standings": up("category", "position", "title", "film_id"),
+        "jury_score_log": down("scored_at", "evaluation_id"),
+        "review_list": down("reviewed_at", "review_id"),
+        "attendee_purchases": up("attendee_id") + down("sold_at", "sale_id"),
+        "sales_list": down("sold_at", "sale_id"),
+        "screening_occupancy": up("starts_at", "screening_id"),
+        "top_requested_screenings": up("rank"),
+    }[name]
+
+
+def in_display_order(name: str, df: DataFrame) -> DataFrame:
+    """Sort a report for display (a final sort, applied at the sink)."""
+    return df.orderBy(*display_order(name))
 
 
 # ----------------------------------------------------------- per-person views

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.intervals import conflict_pairs, free_after, greedy_by_id, occupancy_intervals, overlapping
+from marquee.operators.intervals import (EPOCH, conflict_pairs, free_after, greedy_by_id, micros, occupancy_intervals, overlapping,
+                                         place_at_venue)
 from marquee.plans.catalog import showable
 from marquee.session import checkpoint_dir
 from marquee.sources.tables import Tables
@@ -55,6 +56,44 @@ def schedule_screenings(t: Tables, max_rounds: int | None = None) -> DataFrame:
         "has_qa", F.coalesce(F.col("seats_left"), F.col("capacity").cast("int")).alias("seats_left"))
 
 
+def repaired_schedule(t: Tables) -> DataFrame:
+    """Find the earliest free place at the same venue for screenings whose room is busy.
+
+    Screenings that ``schedule_screenings`` accepts stay.  The ``room_busy`` ones are
+    placed in id order, not before their planned time and within the dates of the film's
+    edition, in their own room or another of the venue with at least its capacity.
+    Returns screening_id, status (kept, moved, no_slot or rejected) and the place:
+    room_id, starts_at, free_at.
+
+    Places depend on each other only within a venue, so venues are served side by side,
+    each from the merged busy times of its rooms.
+    """
+    decided = schedule_screenings(t).checkpoint()
+    rooms = t.rooms.dropDuplicates(["room_id"])
+    editions = F.broadcast(t.editions.select("edition_id", "starts_on", "ends_on"))
+    films = t.films.select("film_id", "edition_id").dropDuplicates(["film_id"]).join(editions, "edition_id", "left")
+    others = rooms.groupBy("venue_id").agg(F.collect_list(F.struct("room_id", "capacity")).alias("others"))
+    busy = (decided.filter("reason = 'room_busy' and base_price >= 0").join(rooms.select("room_id", "venue_id", "capacity"), "room_id")
+            .join(others, "venue_id").join(films, "film_id", "left"))
+    fitting = F.sort_array(F.transform(F.filter("others", lambda r: r["capacity"] >= F.col("capacity")), lambda r: r["room_id"]))
+    wanted = busy.select(
+        "venue_id", "screening_id", "room_id", micros(F.col("starts_at")).alias("start"), micros(F.col("free_at")).alias("free"),
+        F.greatest(micros(F.col("starts_on").cast("timestamp_ntz")), micros(F.col("starts_at"))).alias("first"),
+        micros(F.date_add("ends_on", 1).cast("timestamp_ntz")).alias("last"), fitting.alias("rooms"))
+    kept = decided.filter("status = 'accepted'")
+    held = kept.join(rooms.select("room_id", "venue_id"), "room_id").join(wanted.select("venue_id").distinct(), "venue_id", "left_semi").select(
+        "venue_id", "screening_id", "room_id", micros(F.col("starts_at")).alias("start"), micros(F.col("free_at")).alias("free"))
+    found = wanted.unionByName(held, allowMissingColumns=True).groupBy("venue_id").applyInPandas(
+        place_at_venue, "screening_id long, room_id long, start long, free long")
+    moved = found.select("screening_id", F.when(F.col("room_id").isNull(), "no_slot").otherwise("moved").alias("status"), "room_id",
+                         *(F.timestamp_add("MICROSECOND", c, F.lit(EPOCH).cast("timestamp_ntz")).alias(name)
+                           for c, name in (("start", "starts_at"), ("free", "free_at"))))
+    place = ["room_id", "starts_at", "free_at"]
+    rejected = decided.filter("status != 'accepted'").join(found.select("screening_id"), "screening_id", "left_anti").select(
+        "screening_id", F.lit("rejected").alias("status"), *(F.lit(None).cast(decided.schema[c].dataType).alias(c) for c in place))
+    return kept.select("screening_id", F.lit("kept").alias("status"), *place).unionByName(moved).unionByName(rejected)
+
+
 def accepted_schedule(decisions: DataFrame) -> DataFrame:
     """The stored shape of the accepted screenings, seats initialised to the
     room's capacity where the counter was null."""

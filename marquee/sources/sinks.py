@@ -1,13 +1,15 @@
 """Sinks: how batch commands write their results.
 
 Every write is idempotent so a command rerun after a stop gives the same
-files: appends land in their own ``batch_id=<id>`` partition, replaced
-whole on a rerun (dynamic partition overwrite), and full-table rewrites go to
-a new versioned folder.
+files: each batch owns the folder ``batch_id=<id>`` of a store, which a rerun
+replaces whole, also when it has no rows any more.  Tables that batches change
+row by row are kept by ``merge_store``.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +18,8 @@ from pyspark.sql import functions as F
 def append_batch(df: DataFrame, path: str, batch_id: str, partition_cols: list[str] | None = None) -> None:
     """Append ``df`` to the store at ``path`` as batch ``batch_id``; writing
     the same batch again replaces it instead of adding it twice."""
-    out = df.withColumn("batch_id", F.lit(batch_id))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id", *(partition_cols or [])).parquet(path))
+    (df.write.mode("overwrite").partitionBy(*(partition_cols or []))
+     .parquet(os.path.join(path, f"batch_id={batch_id}")))
 
 
 def read_store(spark, path: str, schema=None) -> DataFrame | None:

@@ -53,6 +53,11 @@ def _ledger_state(spark: SparkSession, out_dir: str, snap_id: int | None, upto:
             all_codes.distinct())
 
 
+def seats_taken(spark: SparkSession, out_dir: str, batch_id: int, compact_every: int = 10) -> DataFrame:
+    """Seats taken per screening by the batches up to ``batch_id``."""
+    return _ledger_state(spark, out_dir, _snapshot_before(batch_id + 1, compact_every), batch_id)[0]
+
+
 def _last_id(spark: SparkSession, out_dir: str, batch_id: int) -> int:
     if batch_id == 0:
         return -(2 ** 63)

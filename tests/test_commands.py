@@ -27,9 +27,10 @@ def test_ticket_batch_is_idempotent(spark, sf001):
     accepted = admission.admit_tickets(t).filter(F.col("status") == "accepted").count()
     assert first == again
     assert first[0] == accepted
-    seats = spark.read.parquet(os.path.join(out, "screenings", "batch_id=b1.0-tickets"))
+    seats = commands.stored_tables(t, out, "b2").screenings
     expected = box_office.seats_after_admission(t)
     joined = seats.join(expected, "screening_id")
+    assert joined.count() == t.screenings.count()
     assert joined.filter(~F.col("seats_left").eqNullSafe(F.col("seats_after"))).count() == 0
 
 
@@ -40,7 +41,7 @@ def test_pass_batch_writes_sales_and_codes(spark, sf001):
     commands.run_pass_batch(t, out, "p1")
     accepted = decided.filter(F.col("status") == "accepted")
     receipts = spark.read.parquet(os.path.join(out, "receipts"))
-    codes = spark.read.parquet(os.path.join(out, "access_codes")).join(receipts.select("sale_id"), "sale_id", "left_semi")
+    codes = commands.store(t, out, "access_codes").read().join(receipts.select("sale_id"), "sale_id", "left_semi")
     assert receipts.count() == accepted.count()
     assert codes.count() == accepted.agg(F.sum("codes_granted")).first()[0]
     assert receipts.filter(F.col("invoice_number").isNull()).count() == 0
@@ -51,7 +52,7 @@ def test_replay_batch_marks_codes_used(spark, sf001):
     out = tempfile.mkdtemp(prefix="marquee-cmd-")
     decided = commands.run_replay_batch(t, out, "r1")
     redeemed = decided.filter((F.col("kind") == "code") & (F.col("status") == "accepted"))
-    codes = spark.read.parquet(os.path.join(out, "access_codes", "batch_id=r1.3-replay"))
+    codes = commands.stored_tables(t, out, "r2").access_codes
     newly = codes.join(redeemed.select("code_id"), "code_id")
     assert newly.filter(~F.col("used") | F.col("screening_id").isNull()).count() == 0
     assert newly.count() == redeemed.count()
@@ -108,7 +109,7 @@ def test_batches_build_on_each_other(spark, sf001):
     once = state()
     assert len(once) == len(set(once)) == accepted[0] + accepted[1] + accepted[3] + accepted[4]
     assert min(once) == t.receipts.agg(F.max("sale_id")).first()[0] + 1
-    seats = spark.read.parquet(os.path.join(out, "screenings", "batch_id=b2.2-codes"))
+    seats = commands.stored_tables(t, out, "b3").screenings
     start = admission.seats_at_start(t).select("screening_id", "seats_start")
     taken = decided[0].select("screening_id", "status")
     for d in decided[2:4] + decided[5:]:
@@ -119,3 +120,17 @@ def test_batches_build_on_each_other(spark, sf001):
     assert wrong.count() == 0
     commands.run_ticket_batch(second, out, "b2")
     assert state() == once
+
+
+def test_rerun_without_requests_clears_its_batch(spark, sf001):
+    t, out = Tables(spark, sf001), tempfile.mkdtemp(prefix="marquee-cmd-")
+    few = t.with_table("box_office_requests", t.box_office_requests.limit(300))
+    commands.run_ticket_batch(few, out, "b1")
+    commands.run_ticket_batch(few, out, "b2")
+    kept = _count(spark, os.path.join(out, "decisions", "tickets", "batch_id=b1.0-tickets"))
+    assert kept > 0
+    commands.run_ticket_batch(t.with_table("box_office_requests", t.box_office_requests.limit(0)), out, "b2")
+    assert _count(spark, os.path.join(out, "decisions", "tickets")) == kept
+    left = commands.stored_tables(t, out, "b3").screenings.join(t.screenings.select("screening_id", F.col("seats_left").alias("old")), "screening_id")
+    sold = spark.read.parquet(os.path.join(out, "receipts")).count()
+    assert left.filter("seats_left < old").agg(F.sum(F.col("old") - F.col("seats_left"))).first()[0] <= sold

@@ -105,8 +105,7 @@ def test_where_batches_end_makes_no_difference(spark, batches):
     got = commands.serve_in_batches(t, out, batches).collect()
     whole = admission.serve_box_office(t).select("request_id", "kind", "status", "reason", "sale_id").collect()
     assert sorted(got, key=lambda r: r[0]) == sorted(whole, key=lambda r: r[0])
-    last = spark.read.parquet(os.path.join(out, "access_codes"))
-    last = last.filter(F.col("batch_id") == last.agg(F.max("batch_id")).first()[0])
+    last = commands.stored_tables(t, out, "~").access_codes
     codes = {r["code"]: (r["used"], r["screening_id"]) for r in last.collect()}
     assert codes == {"ACC-0002-001": (True, 1), "ACC-0002-002": (False, None),
                      "ACC-0003-001": (False, None), "ACC-0003-002": (True, 2)}
@@ -168,7 +167,7 @@ def test_changes_free_and_take_places(spark):
                    8: ("screening_not_found", None, None), 9: ("film_not_found", 1, at(11))}
     out = tempfile.mkdtemp(prefix="marquee-changes-")
     commands.run_changes_batch(t, out, "b1")
-    left = spark.read.parquet(os.path.join(out, "screenings")).collect()
+    left = commands.stored_tables(t, out, "b2").screenings.collect()
     assert {r["screening_id"]: (r["starts_at"], r["seats_left"]) for r in left} == {1: (at(13), 7), 2: (at(11), None), 3: (at(14), 1)}
 
 
