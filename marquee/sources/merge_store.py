@@ -38,10 +38,10 @@ class MergeStore:
 
     def written(self, before: str | None = None) -> dict[int, str]:
         """The step that last wrote each bucket, as of the last step (before ``before``)."""
-        lists = read_store(self.spark, os.path.join(self.path, "current"))
+        # the schema keeps names of digits from being read as numbers
+        lists = read_store(self.spark, os.path.join(self.path, "current"), "bucket int, written string, step string")
         if lists is None:
             return {}
-        lists = lists.withColumn("step", F.col("step").cast("string"))
         lists = lists if before is None else lists.filter(F.col("step") < before)
         last = lists.groupBy("bucket").agg(F.max_by("written", "step").alias("written"))  # a bucket stays on all later lists
         return {r["bucket"]: r["written"] for r in last.collect()}

@@ -24,10 +24,10 @@ def test_equals_a_dictionary(spark):
         rows = {(draw.randrange(12), draw.choice("ab")): draw.randrange(1000) for _ in range((2, 0, 9)[step])}
         known |= rows
         for attempt in ({(99, "x"): 1}, rows):  # a step that runs again replaces its first result
-            store.merge(spark.createDataFrame([(*k, v) for k, v in attempt.items()], SCHEMA), f"s{step}")
+            store.merge(spark.createDataFrame([(*k, v) for k, v in attempt.items()], SCHEMA), f"{step + 9:04}")
         kept = store.read()
         assert (set() if kept is None else {((r["id"], r["part"]), r["value"]) for r in kept.collect()}) == set(known.items())
-        kept = store.read(before=f"s{step}")
+        kept = store.read(before=f"{step + 9:04}")
         assert (set() if kept is None else {((r["id"], r["part"]), r["value"]) for r in kept.collect()}) == set(before.items())
 
 

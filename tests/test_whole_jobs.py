@@ -5,23 +5,26 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
-from festival_data import duck
+from festival_data import data_root, duck
 from marquee import jobs
-from marquee.operators.audits import CHECK_RULES
 from marquee.operators.intervals import BusyTimes
 from marquee.plans import references
+from marquee.sources.ingest import failed_rules
 from marquee.sources.tables import Tables
 
 
 @pytest.fixture(params=["sf0.001", "odd"])
-def folder(request, data_root, odd_dir):
-    return odd_dir if request.param == "odd" else os.path.join(data_root, request.param)
+def folder(request, odd_dir):
+    return odd_dir if request.param == "odd" else os.path.join(data_root(), request.param)
 
 
-def test_kept_tables_are_consistent(spark, data_root):
-    folder, out = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="marquee-consistent-")
+def test_kept_tables_are_consistent(spark):
+    folder, out = os.path.join(data_root(), "sf0.01"), tempfile.mkdtemp(prefix="marquee-consistent-")
     t = Tables(spark, folder)
+    short = F.when(F.col("film_id") % 7 == 0, F.lit(0)).otherwise(F.col("duration_min")).cast("short")  # some more broken rows
+    t = t.with_table("films", t.films.withColumn("duration_min", short))
     dropped = {(r["table_name"], r["row_id"]): r["reason"] for r in references.consistent_tables(t, out).collect()}
     kept, con = references.kept_tables(t, out), duck(folder)
     broken = {(r["table"], r["id"]) for r in _broken(t)}
@@ -43,17 +46,13 @@ def test_kept_tables_are_consistent(spark, data_root):
 
 
 def _broken(t):
-    from pyspark.sql import functions as F
-
-    from marquee.sources.ingest import failed_rules
-    assert CHECK_RULES
     for table in references.REFERENCES:
         for r in t.get(table).filter(F.size(failed_rules(table)) > 0).select(references.key_of(t, table)).collect():
             yield {"table": table, "id": r[0]}
 
 
-def test_withdrawn_films_leave_nothing_behind(spark, data_root):
-    folder, out = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="marquee-withdrawn-")
+def test_withdrawn_films_leave_nothing_behind(spark):
+    folder, out = os.path.join(data_root(), "sf0.01"), tempfile.mkdtemp(prefix="marquee-withdrawn-")
     rows = jobs.withdraw_films(spark, folder, out).collect()
     gone = {r["row_id"] for r in rows if r["table_name"] == "screenings"}
     before, after = Tables(spark, folder), Tables(spark, out)
@@ -81,8 +80,8 @@ def test_account_exports_hold_every_row_once(spark, folder):
     assert reviews == {(r["attendee_id"], r["review_id"]) for r in jobs.upsert_reviews(spark, folder).collect()}
 
 
-def test_published_files_give_the_display_order(spark, data_root):
-    folder, out = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="marquee-reports-")
+def test_published_files_give_the_display_order(spark):
+    folder, out = os.path.join(data_root(), "sf0.001"), tempfile.mkdtemp(prefix="marquee-reports-")
     lines = jobs.publish_reports(spark, folder, out).collect()
     for report, job in (("ventas", jobs.sales_list), ("ranking", jobs.occupancy_ranking), ("acta", jobs.award_minutes), ("financiero", jobs.revenue_rollup)):
         files = sorted(f for f in os.listdir(os.path.join(out, report)) if f.startswith("part-"))
@@ -138,10 +137,10 @@ def test_busy_times_merge():
     assert [busy.first_gap(0, n) for n in (3, 5, 6)] == [0, 0, 40] and busy.first_gap(12, 5) == 25
 
 
-def test_ranking_stream_equals_full_report(spark, data_root):
+def test_ranking_stream_equals_full_report(spark):
     from marquee.sources.tables import table_path
     from marquee.streaming import ranking
-    folder, source = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="marquee-ranking-")
+    folder, source = os.path.join(data_root(), "sf0.001"), tempfile.mkdtemp(prefix="marquee-ranking-")
     t, out = Tables(spark, folder), tempfile.mkdtemp(prefix="marquee-ranking-")
     paths = {}
     for table, key in (("box_office_requests", "request_id"), ("schedule_changes", "change_id")):
