@@ -91,14 +91,15 @@ def _deal(frames: Iterator[pd.DataFrame], quotas: np.ndarray, shards: int, seed:
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), text: str = "text", source: str = "source",
         passes: int = 3, block_words: int = 50_000, shard_blocks: int = 64, seed: int = 1,
-        keep_unused: bool = False) -> DataFrame:
+        keep_unused: bool = False, whole_texts: bool = False) -> DataFrame:
     """Documents of the mix, one row for each time that one is taken.
 
     Sources by code point, null last, get ``weights`` in turn.  All columns stay
     and these come on top: ``size`` in words, ``source_size``, ``target`` of the
     source, ``taken`` words of this document over all passes, ``draw`` from 0,
     ``shard``, and ``place``, the order inside the shard.  The document at which
-    a source meets its target is cut after the last word needed.
+    a source meets its target is cut after the last word needed; with ``whole_texts`` it
+    is taken whole or not at all, whichever is nearer to the target.
 
     Documents without words are never taken.  With ``keep_unused`` documents that
     are not taken stay with draw 0 and no shard.  Equal rows share a place in
@@ -130,8 +131,9 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), text: str = "te
                                     + ", _limit long, _cut long, _span double, _blocks long")
     rows = rows.drop("source_size", "target", "taken", "draw", "shard", "place").join(
         planned, F.col(source).eqNullSafe(F.col("_source")))
+    part = F.when(F.col("_cut") * 2 >= F.col("size"), F.col("size")).otherwise(0) if whole_texts else F.least("_cut", "size")
     last = F.when(F.col("_h") < F.col("_limit"), F.col("size")).when(
-        (F.col("_h") == F.col("_limit")) & (F.col("_rest") > 0), F.least("_cut", "size")).otherwise(0)
+        (F.col("_h") == F.col("_limit")) & (F.col("_rest") > 0), part).otherwise(0)
     rows = rows.withColumn("_last", last).withColumn("taken", F.col("_whole") * F.col("size") + F.col("_last"))
     draws = F.when(F.col("size") == 0, 0).otherwise(F.col("_whole") + (F.col("_last") > 0).cast("int"))
     explode = F.explode_outer if keep_unused else F.explode

@@ -187,6 +187,35 @@ def runs(docs: DataFrame, doc_id: str, text: str, length: int, words: int) -> Da
     return rows.mapInArrow(partial(_runs, length=length, words=words), schema)
 
 
+def own_runs(text: Column, runs: Column, length: int, words: int) -> Column:
+    """The places of those ``runs`` that the text itself has.  The others were found in
+    another text of the same id."""
+    @F.arrow_udf("array<long>")
+    def own(texts: pa.Array, given: pa.Array) -> pa.Array:
+        out = [pa.array([], pa.list_(pa.int64()))]
+        for piece in slices([pa.record_batch([texts, given], ["text", "given"])], size=SLICE_BYTES):
+            lists = piece.column("given")
+            bounds = lists.offsets.to_numpy().astype(np.int64)
+            run, at = (pc.struct_field(lists.flatten(), i).to_numpy() for i in (0, 1))
+            if not len(run):
+                out.append(pa.array([[]] * len(lists), pa.list_(pa.int64())))
+                continue
+            parts = split(piece.column("text"))
+            first, last, known = find_runs(parts, length, words)
+            row = np.searchsorted(parts.offsets, first, "right") - 1
+            place = first - parts.offsets[row] << 32 | last - parts.offsets[row]
+
+            def key(row: np.ndarray, run: np.ndarray, at: np.ndarray) -> np.ndarray:
+                return mix(run.view(np.uint64) + mix(at.view(np.uint64) + mix(row.astype(np.uint64))))
+
+            kept = np.isin(key(np.repeat(np.arange(len(lists)), np.diff(bounds)), run, at), key(row, known, place))
+            ends = np.append(0, np.cumsum(kept))[bounds - bounds[0]]
+            out.append(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(at[kept])))
+        return pa.concat_arrays(out)
+
+    return own(text, runs)
+
+
 def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 3,
                            words: int = 15) -> DataFrame:
     """The documents without passages that an earlier document, or an earlier place, has.
@@ -195,20 +224,24 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     more.  The first place is that of the smallest id, then the smallest offset.
     Columns stay as they are but for the text; ``removed`` has the sentences taken
     out, as an array of their positions (empty if none).  Texts without a
-    repeated run, null and empty ones included, stay as they are.  Rows that
-    repeat an id count as one document; a null id comes first.  A column ``removed``
-    that the documents have is replaced.
+    repeated run, null and empty ones included, stay as they are.  A null id comes first.
+    Rows that share an id, or have none, lose only what their own text repeats; a
+    passage that stands at the same place in several of them stays in each.  A column
+    ``removed`` that the documents have is replaced.
     """
     names = [c for c in docs.columns if c != "removed"]
     found = runs(docs, doc_id, text, length, words)  # found twice: that takes less disk than keeping them
     firsts = (found.groupBy("run").agg(F.min(F.struct("_id", "at")).alias("first"), F.max(F.struct("_id", "at")).alias("last"))
               .filter("first != last").select("run", "first"))
     later = found.join(firsts, "run").filter(~F.struct("_id", "at").eqNullSafe(F.col("first")))
-    covered = later.groupBy("_id").agg(F.collect_set("at").alias("_runs"))
+    covered = later.groupBy("_id").agg(F.collect_set(F.struct("run", "at")).alias("_runs"))
     gone = F.array_sort(F.array_distinct(F.flatten(F.transform(
-        F.coalesce("_runs", F.array().cast("array<long>")),
+        F.col("_own"),
         lambda a: F.sequence(F.shiftright(a, 32).cast("int"), a.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int"))))))
-    joined = docs.join(covered, F.col(doc_id).eqNullSafe(F.col("_id")), "left").withColumn("removed", gone)
+    joined = docs.join(covered, F.col(doc_id).eqNullSafe(F.col("_id")), "left")
+    given = F.coalesce("_runs", F.array().cast("array<struct<run:bigint,at:bigint>>"))
+    own = own_runs(F.when(F.size(given) > 0, F.col(text)), given, length, words)
+    joined = joined.withColumn("_own", own).withColumn("removed", gone)
     changed = F.size("removed") > 0
     left = F.array_join(F.filter(sentences(F.when(changed, F.col(text))), lambda s, i: ~F.array_contains("removed", i)), "")
     return joined.withColumn(text, F.when(changed, left).otherwise(F.col(text))).select(*names, "removed")

@@ -42,6 +42,14 @@ def test_mix_meets_its_targets(spark):
     assert len(shards) > 3 and shards.max() < 4 * shards.mean()
 
 
+def test_whole_texts_are_never_cut(spark):
+    docs = rows()
+    mixed = mixing.mix(spark.createDataFrame(docs, SCHEMA), whole_texts=True).toPandas()
+    assert set(mixed["text"]) <= {text for _, text, _, _ in docs}
+    for _, group in mixed.assign(n=mixed["text"].str.split().str.len()).groupby("source", dropna=False):
+        assert abs(group["n"].sum() - group["target"].iloc[0]) <= group["n"].max()
+
+
 def test_reruns_agree(spark):
     docs = spark.createDataFrame(rows(), SCHEMA)
     once, again = (sorted(map(str, mixing.in_shards(mixing.mix(d)).select("doc_id", "draw", "shard", "place").collect()))

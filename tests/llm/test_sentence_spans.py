@@ -70,3 +70,14 @@ def test_passage_of_short_lines(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r["doc_id"]: r["text"] for r in drop_repeated_passages(docs).collect()}
     assert got == {0: texts[0], 1: own[2] + own[3], 2: texts[2], 3: own[6] + own[7]}
+
+
+def test_rows_that_share_an_id_keep_their_own_text(spark):
+    rng = random.Random(6)
+    passage = " ".join(sentence(rng, 9) for _ in range(4))
+    own = [" ".join(sentence(rng, 8) for _ in range(6)) for _ in range(7)]
+    for shared in (None, 7):
+        rows = [(shared, own[0]), (shared, f"{own[1]} {passage}"), (shared, own[2]), (shared, own[2]), (9, f"{passage} {own[3]}"), (shared, None)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        got = sorted((r["text"] or "").strip() for r in drop_repeated_passages(docs).collect())
+        assert got == sorted(["", own[0], f"{own[1]} {passage}", own[2], own[2], own[3]])
