@@ -30,8 +30,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sources are brought to their shares of the words; documents may repeat or go."""
-    return _measured(mixing.in_shards(mixing.mix(docs)).select(*docs.columns))
+    """Sources are brought to their shares of the words; documents may repeat or go, but stay whole."""
+    return mixing.in_shards(mixing.mix(docs, whole_texts=True)).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
