@@ -187,20 +187,18 @@ def runs(docs: DataFrame, doc_id: str, text: str, length: int, words: int) -> Da
     return rows.mapInArrow(partial(_runs, length=length, words=words), schema)
 
 
-def own_runs(text: Column, runs: Column, length: int, words: int) -> Column:
-    """The places of those ``runs`` that the text itself has.  The others were found in
-    another text of the same id."""
-    @F.arrow_udf("array<long>")
-    def own(texts: pa.Array, given: pa.Array) -> pa.Array:
-        out = [pa.array([], pa.list_(pa.int64()))]
+def without_runs(text: Column, runs: Column, length: int, words: int) -> Column:
+    """The text without the ``runs`` given, and the positions of the sentences removed.
+
+    Only runs that the text itself has count; others were found in another text of
+    the same id."""
+    @F.arrow_udf("struct<text: string, removed: array<int>>")
+    def cut(texts: pa.Array, given: pa.Array) -> pa.Array:
+        kind = pa.struct([("text", pa.string()), ("removed", pa.list_(pa.int32()))])
+        out = [pa.array([], kind)]
         for piece in slices([pa.record_batch([texts, given], ["text", "given"])], size=SLICE_BYTES):
-            lists = piece.column("given")
-            bounds = lists.offsets.to_numpy().astype(np.int64)
+            parts, lists = split(piece.column("text")), piece.column("given")
             run, at = (pc.struct_field(lists.flatten(), i).to_numpy() for i in (0, 1))
-            if not len(run):
-                out.append(pa.array([[]] * len(lists), pa.list_(pa.int64())))
-                continue
-            parts = split(piece.column("text"))
             first, last, known = find_runs(parts, length, words)
             row = np.searchsorted(parts.offsets, first, "right") - 1
             place = first - parts.offsets[row] << 32 | last - parts.offsets[row]
@@ -208,12 +206,24 @@ def own_runs(text: Column, runs: Column, length: int, words: int) -> Column:
             def key(row: np.ndarray, run: np.ndarray, at: np.ndarray) -> np.ndarray:
                 return mix(run.view(np.uint64) + mix(at.view(np.uint64) + mix(row.astype(np.uint64))))
 
-            kept = np.isin(key(np.repeat(np.arange(len(lists)), np.diff(bounds)), run, at), key(row, known, place))
-            ends = np.append(0, np.cumsum(kept))[bounds - bounds[0]]
-            out.append(pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(at[kept])))
+            asked = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+            gone = np.isin(key(row, known, place), key(asked, run, at))
+            edges = np.zeros(len(parts.bounds), np.int64)
+            np.add.at(edges, first[gone], 1)
+            np.add.at(edges, last[gone] + 1, -1)
+            covered = np.cumsum(edges)[:-1] > 0
+            sizes = np.diff(parts.bounds)
+            ends = np.append(0, np.cumsum(np.where(covered, 0, sizes)))[parts.offsets]
+            left = pa.StringArray.from_buffers(len(lists), pa.py_buffer(ends.astype(np.int32)),
+                                               pa.py_buffer(parts.data[np.repeat(~covered, sizes)]))
+            removed = np.flatnonzero(covered)
+            places = removed - parts.offsets[np.searchsorted(parts.offsets, removed, "right") - 1]
+            bounds = np.searchsorted(removed, parts.offsets).astype(np.int32)
+            out.append(pa.StructArray.from_arrays([left, pa.ListArray.from_arrays(pa.array(bounds), pa.array(places.astype(np.int32)))],
+                                                  fields=list(kind)))
         return pa.concat_arrays(out)
 
-    return own(text, runs)
+    return cut(text, runs)
 
 
 def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 3,
@@ -235,13 +245,10 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
               .filter("first != last").select("run", "first"))
     later = found.join(firsts, "run").filter(~F.struct("_id", "at").eqNullSafe(F.col("first")))
     covered = later.groupBy("_id").agg(F.collect_set(F.struct("run", "at")).alias("_runs"))
-    gone = F.array_sort(F.array_distinct(F.flatten(F.transform(
-        F.col("_own"),
-        lambda a: F.sequence(F.shiftright(a, 32).cast("int"), a.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int"))))))
     joined = docs.join(covered, F.col(doc_id).eqNullSafe(F.col("_id")), "left")
     given = F.coalesce("_runs", F.array().cast("array<struct<run:bigint,at:bigint>>"))
-    own = own_runs(F.when(F.size(given) > 0, F.col(text)), given, length, words)
-    joined = joined.withColumn("_own", own).withColumn("removed", gone)
-    changed = F.size("removed") > 0
-    left = F.array_join(F.filter(sentences(F.when(changed, F.col(text))), lambda s, i: ~F.array_contains("removed", i)), "")
-    return joined.withColumn(text, F.when(changed, left).otherwise(F.col(text))).select(*names, "removed")
+    # texts without a later run are not looked at again
+    joined = joined.withColumn("_left", without_runs(F.when(F.size(given) > 0, F.col(text)), given, length, words))
+    changed = F.size("_left.removed") > 0
+    return (joined.withColumn("removed", F.col("_left.removed"))
+            .withColumn(text, F.when(changed, F.col("_left.text")).otherwise(F.col(text))).select(*names, "removed"))
