@@ -254,10 +254,19 @@ def film_timetable(spark, data_dir, as_of: _dt.date | str | None = None):
     availability; ``as_of`` is "today" (default: the current edition's
     opening day)."""
     t = _t(spark, data_dir)
-    if as_of is None:
-        # "today" for a festival report: the opening day of the current edition
-        as_of = catalog.current_edition(t).first()["starts_on"]
-    return catalog.film_timetable(t, as_of)
+    return catalog.film_timetable(t, as_of or _opening_day(t))
+
+
+def nested_timetable(spark, data_dir, as_of: _dt.date | str | None = None):
+    """One row per billboard film with its days, venues, rooms and showings nested in
+    each other; ``as_of`` as in ``film_timetable``."""
+    t = _t(spark, data_dir)
+    return catalog.nested_timetable(t, as_of or _opening_day(t))
+
+
+def _opening_day(t) -> _dt.date:
+    """The day a festival report takes as "today" unless told otherwise."""
+    return catalog.current_edition(t).first()["starts_on"]
 
 
 def promoted_films(spark, data_dir, banners: dict[str, str] | None = None):
@@ -420,7 +429,7 @@ def _out(spark, out_dir, label):
 def stream_ticket_admission(spark, data_dir, out_dir: str | None = None):
     """Ticket admission as a stream with seats per screening kept as state; equals the batch
     result."""
-    from marquee.streaming import admission as st
+    from marquee.streaming import tickets as st
     return st.stream_ticket_admission(
         spark, data_dir, sources.table_glob(data_dir, "box_office_requests"),
         _out(spark, out_dir, "stream-tickets"))

@@ -192,6 +192,29 @@ def film_timetable(t: Tables, as_of) -> DataFrame:
         info.alias("info"))
 
 
+# The levels of a film's timetable from the inside out, each with what its entries hold, in sort order.
+TIMETABLE_LEVELS = {
+    "showings": ["time", "screening_id", "has_qa", "availability", "info"],
+    "rooms": ["room_name", "showings"],
+    "venues": ["venue_name", "venue_address", "rooms"],
+    "days": ["day", "day_label", "date_label", "venues"],
+}
+
+
+def nested_timetable(t: Tables, as_of) -> DataFrame:
+    """One row per billboard film: its days, their venues, their rooms, their showings.
+
+    Every level is sorted by day, name or time.  A film without showings has no days.
+    """
+    rows = film_timetable(t, as_of)
+    for level, columns in TIMETABLE_LEVELS.items():
+        entry = F.array_sort(F.collect_list(F.struct(*columns))).alias(level)
+        rows = rows.groupBy(*(c for c in rows.columns if c not in columns)).agg(entry)
+    none = F.array().cast(rows.schema["days"].dataType)
+    return (billboard_films(t).select("film_id", "title").join(rows, "film_id", "left")
+            .select("film_id", "title", F.coalesce("days", none).alias("days")))
+
+
 def price_list(t: Tables) -> DataFrame:
     """Every screening of the current edition and every pass type at every tariff."""
     shows = t.screenings.join(billboard_edition_films(t), "film_id", "left_semi").select(

@@ -1,4 +1,4 @@
-"""Continuous ticket admission and box-office replay.
+"""Continuous box-office replay: tickets and pass codes over one seat ledger.
 
 Each micro-batch runs the batch seat-ledger solver on top of the state left by
 earlier batches (seats taken per screening, codes used, last request id), then
@@ -65,9 +65,8 @@ def _last_id(spark: SparkSession, out_dir: str, batch_id: int) -> int:
 
 
 def replay_batch(t: Tables, batch: DataFrame, batch_id: int, out_dir: str,
-                 compact_every: int = 10, codes_too: bool = True) -> None:
-    """Decide one micro-batch on top of the state left by earlier batches, tickets
-    alone or codes too.
+                 compact_every: int = 10) -> None:
+    """Decide one micro-batch on top of the state left by earlier batches.
 
     Each batch writes its decisions, the seats it took per screening and the
     codes it used (rows in proportion to the batch); every ``compact_every``
@@ -77,7 +76,7 @@ def replay_batch(t: Tables, batch: DataFrame, batch_id: int, out_dir: str,
     seats, codes = _ledger_state(spark, out_dir, _snapshot_before(batch_id, compact_every),
                                  batch_id - 1)
     last_id = _last_id(spark, out_dir, batch_id)
-    fresh = batch.filter(F.col("kind").isin("ticket", *["code"] * codes_too)
+    fresh = batch.filter(F.col("kind").isin("ticket", "code")
                          & (F.col("request_id") > F.lit(last_id)))
     rooms = t.rooms.select("room_id", "capacity")
     screenings = (t.screenings.join(rooms, "room_id", "left").join(seats, "screening_id", "left")
@@ -96,16 +95,15 @@ def replay_batch(t: Tables, batch: DataFrame, batch_id: int, out_dir: str,
               .drop("code_key", "_now_used"))
     tb = (t.with_table("box_office_requests", fresh).with_table("screenings", screenings)
           .with_table("access_codes", access).with_table("attendees", people))
-    out = (adm.replay_box_office(tb) if codes_too else adm.admit_tickets(tb)).checkpoint(eager=True)
-    out.select("request_id", "kind" if codes_too else "price_paid", "status", "reason").write.mode("overwrite") \
+    out = adm.replay_box_office(tb).checkpoint(eager=True)
+    out.select("request_id", "kind", "status", "reason").write.mode("overwrite") \
         .parquet(batch_path(out_dir, "decisions", batch_id))
     accepted = out.filter(F.col("status") == "accepted")
     sinks.append_batch(accepted.filter(F.col("screening_id").isNotNull())
                        .groupBy("screening_id").agg(F.count(F.lit(1)).alias("taken")),
                        os.path.join(out_dir, "seats_log"), str(batch_id))
-    if codes_too:
-        sinks.append_batch(accepted.filter(F.col("kind") == "code").select("code_key").distinct(),
-                           os.path.join(out_dir, "codes_log"), str(batch_id))
+    sinks.append_batch(accepted.filter(F.col("kind") == "code").select("code_key").distinct(),
+                       os.path.join(out_dir, "codes_log"), str(batch_id))
     if (batch_id + 1) % compact_every == 0:
         s_all, c_all = _ledger_state(spark, out_dir, _snapshot_before(batch_id, compact_every),
                                      batch_id)
@@ -116,24 +114,12 @@ def replay_batch(t: Tables, batch: DataFrame, batch_id: int, out_dir: str,
         .write.mode("overwrite").parquet(batch_path(out_dir, "state_last", batch_id))
 
 
-def stream_ticket_admission(spark: SparkSession, data_dir: str, source: str, out_dir: str,
-                            max_files_per_trigger: int | None = None, compact_every: int = 10) -> DataFrame:
-    """Run the admission stream over ``source`` to its end; return all decisions."""
-    _run(spark, data_dir, source, out_dir, max_files_per_trigger, compact_every, codes_too=False)
-    return spark.read.parquet(f"{out_dir}/decisions").select("request_id", "status", "reason", "price_paid")
-
-
 def stream_box_office_replay(spark: SparkSession, data_dir: str, source: str, out_dir: str,
                              max_files_per_trigger: int | None = None, compact_every: int = 10) -> DataFrame:
     """Run the shared-ledger replay stream over ``source`` to its end; return all decisions."""
-    _run(spark, data_dir, source, out_dir, max_files_per_trigger, compact_every, codes_too=True)
-    return spark.read.parquet(f"{out_dir}/decisions").select("request_id", "kind", "status", "reason")
-
-
-def _run(spark: SparkSession, data_dir: str, source: str, out_dir: str, max_files: int | None,
-         compact_every: int, codes_too: bool) -> None:
     t = Tables(spark, data_dir)
-    stream = request_stream(spark, source, "box_office_requests", max_files)
+    stream = request_stream(spark, source, "box_office_requests", max_files_per_trigger)
     run_to_end(stream.writeStream.foreachBatch(
-        lambda batch, batch_id: replay_batch(t, batch, batch_id, out_dir, compact_every, codes_too)),
+        lambda batch, batch_id: replay_batch(t, batch, batch_id, out_dir, compact_every)),
         f"{out_dir}/_checkpoint")
+    return spark.read.parquet(f"{out_dir}/decisions").select("request_id", "kind", "status", "reason")

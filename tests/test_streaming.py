@@ -13,6 +13,7 @@ from marquee.sources.tables import Tables
 from marquee.streaming import admission as st_adm
 from marquee.streaming import counts as st_counts
 from marquee.streaming import ratings as st_rat
+from marquee.streaming import tickets as st_tickets
 
 
 def _split(data_dir, table, parts, folder):
@@ -46,7 +47,7 @@ def _rows(df, cols):
 
 def test_stream_ticket_admission(spark, sf001, split_requests):
     out = tempfile.mkdtemp(prefix="marquee-stream-out-")
-    got = st_adm.stream_ticket_admission(spark, sf001, split_requests[0], out, 1)
+    got = st_tickets.stream_ticket_admission(spark, sf001, split_requests[0], out, 1)
     cols = ["request_id", "status", "reason", "price_paid"]
     assert _rows(got, cols) == _rows(admission.admit_tickets(Tables(spark, sf001)), cols)
 
@@ -100,10 +101,10 @@ def test_ticket_stream_restart_admits_nothing_twice(spark, sf001, split_requests
     files = sorted(os.listdir(split_requests[0]))
     for name in files[:2]:
         shutil.copy2(os.path.join(split_requests[0], name), os.path.join(partial, name))
-    st_adm.stream_ticket_admission(spark, sf001, partial, out, 1)
+    st_tickets.stream_ticket_admission(spark, sf001, partial, out, 1)
     for name in files[2:]:
         shutil.copy2(os.path.join(split_requests[0], name), os.path.join(partial, name))
-    got = st_adm.stream_ticket_admission(spark, sf001, partial, out, 1)
+    got = st_tickets.stream_ticket_admission(spark, sf001, partial, out, 1)
     cols = ["request_id", "status", "reason", "price_paid"]
     assert got.count() == got.select("request_id").distinct().count()
     assert _rows(got, cols) == _rows(admission.admit_tickets(Tables(spark, sf001)), cols)
