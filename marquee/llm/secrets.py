@@ -2,15 +2,19 @@
 
 Patterns find what looks like a credential wherever it stands.  Beside them,
 the scan reads assignments in source code and configuration (``name = "literal"``,
-``name: literal``, ``"name": "literal"``), follows constants that are assigned
-on by name, and scores each literal by the names that it ends up in.
+``name: literal``, ``"name": "literal"``, ``<name>literal</name>``), follows constants
+that are assigned on by name, and scores each literal by the names that it ends up in.
+Literals are read as a language reads them: with escaped quotes, over several lines in
+triple quotes and indented blocks, and joined from several strings.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,7 +33,19 @@ KINDS = (*PATTERNS, "named")
 
 OPERATOR = re.compile(r"[:=]")
 NAME = re.compile(r"""([A-Za-z_$][\w$.\-]*)["'\]]?[ \t]*\Z""", re.ASCII)
-VALUE = re.compile(r"""[=>]?[ \t]*(?:"([^"\n]*)"|'([^'\n]*)'|([^\s"',;(){}\[\]<>]+))""")
+TYPED_NAME = re.compile(r"([A-Za-z_]\w*)[ \t]*:[ \t]*[A-Za-z_][\w.\[\]|, ]*\Z", re.ASCII)  # ``name: type`` before a ``=``
+ELEMENT = re.compile(r"""<([A-Za-z_][\w.:-]*)(?:\s+(?:name|key)\s*=\s*["']([^"'<>]*)["'])?(?:\s[^<>]*)?>\s*+
+    (?:<!\[CDATA\[([^\]]*+)\]\]>\s*+|([^<]++))</\1\s*>""", re.ASCII | re.VERBOSE)
+
+COMMENT = r"(?:/\*(?:[^*]|\*(?!/)){0,500}+\*/)"
+OPENING = re.compile(rf"[=>]?(?:[ \t]|{COMMENT})*+(\(\s*+)?")
+STRING = re.compile(r"""[A-Za-z@$]{0,2}(?:\"{3}((?:[^\\]|\\.)*?)\"{3}|'{3}((?:[^\\]|\\.)*?)'{3}
+    |"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|`((?:[^`\\\n]|\\.)*+)`|"([^"\n]*)"|'([^'\n]*)')""", re.DOTALL | re.VERBOSE)
+BLOCK = re.compile(r"[|>][+\-1-9]{0,2}[ \t]*(?:\#[^\n]*)?\n(?:[ \t]*\n)*+([ \t]++)(\S[^\n]*(?:\n+\1[^\n]*)*)")
+BARE = re.compile(r"""[^\s"',;(){}\[\]<>]+""")
+# What may stand between strings that are joined: a sign or the line's continuation; in brackets also line ends and comments.
+JOINED = re.compile(r"\s*(?:\+|&|\.{1,2})\s*|[ \t]*\\\r?\n\s*|[ \t]*")
+JOINED_IN_BRACKETS = re.compile(rf"(?:\s|{COMMENT}|(?:\#|//)[^\n]*\n|[+&.])*+")
 PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 
 # How much a part of a name speaks for a secret in its literal.
@@ -59,24 +75,63 @@ def literal_score(literal: str) -> float:
     return min(1.0, len(set(literal)) / 10) * (0.4 + 0.3 * min(kinds, 3) - 0.1 * literal.isalpha())
 
 
+def _value(text: str, at: int, run: int) -> tuple[list[tuple[int, int]], bool] | None:
+    """The value assigned at a position: the spans of its parts, and whether it is a bare word.
+
+    Joined strings are the parts of one value.  ``run`` is the end of the last bare word,
+    which may hold this one.
+    """
+    opening = OPENING.match(text, at)
+    if block := BLOCK.match(text, opening.end()):
+        line = text.rfind("\n", 0, at) + 1
+        if len(block[1]) > len(text[line:at]) - len(text[line:at].lstrip()):
+            return [block.span(2)], False
+    between = JOINED_IN_BRACKETS if opening[1] else JOINED
+    piece, parts = STRING.match(text, opening.end()), []
+    while piece:
+        parts.append(piece.span(piece.lastindex))
+        piece = STRING.match(text, between.match(text, piece.end()).end())
+    if parts:
+        return parts, False
+    if opening.end() < run:
+        return [(opening.end(), run)], True
+    bare = None if opening[1] else BARE.match(text, opening.end())
+    return bare and ([bare.span()], True)
+
+
+def assignments(text: str) -> Iterator[tuple[list[str], list[tuple[int, int]], bool]]:
+    """Names and value (as ``_value`` has it) of each assignment and each element with a text."""
+    run = 0
+    for op in OPERATOR.finditer(text):
+        before = max(0, op.start() - LONGEST_NAME), op.start()
+        name = NAME.search(text, *before)
+        value = name and _value(text, op.end(), run)
+        if value:
+            parts, bare = value
+            run = parts[0][1] if bare else run
+            typed = TYPED_NAME.search(text, *before) if op[0] == "=" else None
+            yield [name[1], typed[1]] if typed else [name[1]], parts, bare
+    for element in ELEMENT.finditer(text):
+        yield [element[2] or element[1]], [element.span(4 if element[3] is None else 3)], False
+
+
 def named_literals(text: str, least: float = 0.5) -> Iterator[tuple[int, int, float]]:
     """Literals (start, end, score) that reach a sensitive name, directly or through constants."""
-    defined: dict[str, tuple[int, int]] = {}
+    defined: dict[str, list[tuple[int, int]]] = {}
     best: dict[tuple[int, int], float] = {}
-    for op in OPERATOR.finditer(text):
-        name = NAME.search(text, max(0, op.start() - LONGEST_NAME), op.start())
-        value = name and VALUE.match(text, op.end())
-        if not value:
-            continue
-        group = next(i for i in (1, 2, 3) if value[i] is not None)
-        span = value.span(group)
-        if group == 3:
-            span = defined.get(value[3], span)
-        defined[name[1]] = span
-        score, literal = name_score(name[1]), text[slice(*span)]
-        score *= literal_score(literal) if score >= STRONG or " " not in literal else 0.0
-        if score >= least:
-            best[span] = max(score, best.get(span, 0.0))
+    covered = 0  # end of the last bare word found; what is assigned inside it is part of it
+    for names, parts, bare in assignments(text):
+        if bare and parts[0][1] - parts[0][0] <= LONGEST_NAME:
+            constant = defined.get(text[slice(*parts[0])])
+            parts, bare = constant or parts, constant is None
+        defined.update(dict.fromkeys(names, parts))
+        score = max(map(name_score, names))
+        if score >= least and not (bare and parts[0][0] < covered):
+            literal, span = "".join(text[a:b] for a, b in parts), (parts[0][0], parts[-1][1])
+            score *= literal_score(literal) if score >= STRONG or " " not in literal else 0.0
+            if score >= least:
+                best[span] = max(score, best.get(span, 0.0))
+                covered = span[1] if bare else covered
     return ((a, b, s) for (a, b), s in best.items())
 
 
@@ -86,9 +141,10 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int, int, float]]:
     for kind, (pattern, least) in PATTERNS.items():
         found += [(kind, m.start(), m.end(), m.start(1), m.end(1), 1.0)
                   for m in pattern.finditer(text) if m.end(1) - m.start(1) >= least]
-    known = [f[3:5] for f in found]
+    known = sorted(f[3:5] for f in found)
+    starts, reach = [a for a, _ in known], [0, *accumulate((b for _, b in known), max)]
     found += [("named", a, b, a, b, s) for a, b, s in named_literals(text)
-              if not any(c <= a and b <= d for c, d in known)]
+              if reach[bisect_right(starts, a)] < b]
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0])))
 
 
