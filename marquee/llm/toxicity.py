@@ -141,15 +141,15 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
 
 
 def fit(labelled: DataFrame, text: str = "text", label: str = "label", max_rows: int = MAX_ROWS,
-        max_inputs: int = 5_000, evidence: float = 25.0, rank: int = 4, epochs: int = 60,
+        evidence: float = 25.0, rank: int = 4, epochs: int = 60,
         seed: int = 7) -> FactorizationMachine:
     """Train on labelled texts (1 toxic, 0 clean; rows with another label are left out).
 
     At most about ``max_rows`` rows are used, drawn by the hash of their text;
     this bounds what reaches the driver to ``max_rows`` short lists of inputs.
     A bucket becomes an input if the log-likelihood ratio of its counts is at
-    least ``evidence``; of more than ``max_inputs`` the strongest stay.  Without
-    both labels the machine has no inputs and scores all texts alike.
+    least ``evidence``, which the drawn rows alone bound.  Without both labels the
+    machine has no inputs and scores all texts alike.
     """
     rows = _drawn(labelled.filter(F.col(label).isin(0, 1)).select(
         F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("long").alias("label")), "text", max_rows)
@@ -162,7 +162,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", max_rows:
     counts = rows.mapInArrow(_count, "bucket long, toxic long, clean long").groupBy("bucket").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     strong = (counts.withColumn("evidence", _association(F.col("toxic"), F.col("clean"), toxics, cleans))
-              .filter(F.col("evidence") >= evidence).orderBy(F.desc("evidence"), "bucket").limit(max_inputs))
+              .filter(F.col("evidence") >= evidence))
     known = np.array(sorted(r["bucket"] for r in strong.select("bucket").collect()), np.int64)
     if not len(known):
         return nothing
