@@ -117,3 +117,12 @@ def test_stream_replay_on_odd_rows(spark, odd_dir):
         spark, odd_dir, table_glob(odd_dir, "box_office_requests"), out)
     cols = ["request_id", "kind", "status", "reason"]
     assert _rows(got, cols) == _rows(admission.replay_box_office(Tables(spark, odd_dir)), cols)
+
+
+def test_ticket_stream_on_odd_rows(spark, odd_dir):
+    from marquee.streaming.sources import table_glob
+    out = tempfile.mkdtemp(prefix="marquee-stream-out-")
+    got = st_tickets.stream_ticket_admission(
+        spark, odd_dir, table_glob(odd_dir, "box_office_requests"), out)
+    cols = ["request_id", "status", "reason", "price_paid"]
+    assert _rows(got, cols) == _rows(admission.admit_tickets(Tables(spark, odd_dir)), cols)
