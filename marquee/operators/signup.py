@@ -9,27 +9,64 @@ earlier accepted account, username likewise.  E-mails and usernames compare
 ignoring case, accents and trailing blanks.
 
 A request rejected for its username does not reserve its e-mail (and the
-other way round), so "earlier accepted" couples the two keys.  As with the
-seat ledger, the accepted set is the unique fixed point of
-``ok(r) = static(r) and no accepted earlier r' shares r's e-mail or username``,
-reached by rounds of two grouped minimums.
+other way round), so "earlier accepted" couples the two keys.  Rounds settle
+that: of the open requests, those that come first for both their e-mail and
+their username are accepted, and all that share a key with them are closed.
+Only what is still open goes into the next round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import text as tx
 from marquee.session import checkpoint_dir
 
 
-def _email_key(c):
-    return tx.folded(F.lower(F.trim(c)))
+def _email(c: str) -> Column:
+    return F.lower(F.trim(c))
+
+
+def _with_key(requests: DataFrame, text: Column, stored: DataFrame, key: str, taken: str) -> DataFrame:
+    """The requests with a number ``key`` that equals where ``text`` compares equal, and
+    whether one of the ``stored`` texts (column ``text``) compares equal (``taken``).
 
+    Comparing without case and accents costs far more than comparing bytes, so it is
+    done in one join of the different spellings; all later steps use the number.  The
+    join hashes, since sorting would fold the texts anew at every comparison.
+    """
+    requests = requests.withColumn("_text", text)
+    asked = requests.filter("_text is not null").groupBy("_text").agg(F.min("request_id").alias("_id"))
+    held = stored.filter("text is not null").select("text").distinct().select(
+        F.col("text").alias("_other"), F.lit(None).cast("long").alias("_other_id"), F.lit(True).alias("_held"))
+    others = held.unionByName(asked.select(
+        F.col("_text").alias("_other"), F.col("_id").alias("_other_id"), F.lit(False).alias("_held")))
+    keys = (asked.hint("shuffle_hash").join(others, tx.folded(F.col("_text")) == tx.folded(F.col("_other")))
+            .groupBy("_text").agg(F.min("_other_id").alias(key), F.max("_held").alias(taken)))
+    return requests.join(keys, "_text", "left").drop("_text")
 
-def _user_key(c):
-    return tx.folded(F.trim(c))
+
+def _accepted(open_requests: DataFrame, max_rounds: int | None) -> DataFrame:
+    """The requests (request_id, _e, _u) that get both their keys when served in order;
+    a null key is free for all."""
+    won, rounds = [], 0
+    while True:
+        rounds += 1
+        first = {k: open_requests.filter(F.col(k).isNotNull()).groupBy(k).agg(F.min("request_id").alias(f"{k}_first"))
+                 for k in ("_e", "_u")}
+        wins = reduce(lambda ok, k: ok & (F.col(k).isNull() | (F.col("request_id") == F.col(f"{k}_first"))), first, F.lit(True))
+        served = (open_requests.join(first["_e"], "_e", "left").join(first["_u"], "_u", "left")
+                  .select("request_id", "_e", "_u", wins.alias("_wins")).checkpoint())
+        won.append(served.filter("_wins").drop("_wins"))
+        open_requests = (served.filter("not _wins").drop("_wins").join(won[-1].select("_e"), "_e", "left_anti")
+                         .join(won[-1].select("_u"), "_u", "left_anti").checkpoint())
+        if open_requests.isEmpty():
+            return reduce(DataFrame.unionByName, won)
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"sign-ups still open after {rounds} rounds")
 
 
 def register_attendees(requests: DataFrame, attendees: DataFrame,
@@ -37,54 +74,22 @@ def register_attendees(requests: DataFrame, attendees: DataFrame,
     """requests: request_id, first_name, last_name, email, username, password,
     phone.  Returns one row per distinct request_id with status, reason and,
     for accepted rows, the normalised account fields and password hash."""
-    spark = requests.sparkSession
-    checkpoint_dir(spark)
-    r = requests.dropDuplicates(["request_id"]).withColumn(
-        "_ek", _email_key(F.col("email"))).withColumn("_uk", _user_key(F.col("username")))
-    stored_e = attendees.select(_email_key(F.col("email")).alias("_ek")).distinct() \
-        .withColumn("_e_taken", F.lit(True))
-    stored_u = (attendees.filter(F.col("username").isNotNull())
-                .select(_user_key(F.col("username")).alias("_uk")).distinct()
-                .withColumn("_u_taken", F.lit(True)))
-    r = r.join(stored_e, "_ek", "left").join(stored_u, "_uk", "left")
+    checkpoint_dir(requests.sparkSession)
+    r = requests.dropDuplicates(["request_id"]).checkpoint()
+    r = _with_key(r, _email("email"), attendees.select(_email("email").alias("text")), "_e", "_e_taken")
+    r = _with_key(r, F.trim("username"), attendees.select(F.trim("username").alias("text")), "_u", "_u_taken")
     pw_short = F.char_length(F.trim(F.col("password"))) < 6
     user_short = F.char_length(F.trim(F.col("username"))) < 3
     r = r.withColumn("_pre", F.when(F.coalesce(pw_short, F.lit(False)), "password_too_short")
                      .when(F.coalesce(user_short, F.lit(False)), "username_too_short")
-                     .when(F.col("_e_taken").isNotNull(), "email_taken")
-                     .when(F.col("_u_taken").isNotNull(), "username_taken"))
-    r = r.checkpoint(eager=True)
-    cands = r.filter(F.col("_pre").isNull()).select("request_id", "_ek", "_uk") \
-        .checkpoint(eager=True)
-
-    ok = cands
-    rounds = 0
-    while True:
-        rounds += 1
-        fe = ok.filter(F.col("_ek").isNotNull()).groupBy("_ek").agg(
-            F.min("request_id").alias("_fe"))
-        fu = ok.filter(F.col("_uk").isNotNull()).groupBy("_uk").agg(
-            F.min("request_id").alias("_fu"))
-        firsts = cands.join(fe, "_ek", "left").join(fu, "_uk", "left")
-        now_ok = ((F.col("_fe").isNull() | (F.col("request_id") <= F.col("_fe")))
-                  & (F.col("_fu").isNull() | (F.col("request_id") <= F.col("_fu"))))
-        was_ok = ok.select("request_id").withColumn("_was", F.lit(True))
-        # one checkpointed table per round, flagging requests whose status changed
-        compared = (firsts.withColumn("_now", now_ok).join(was_ok, "request_id", "left")
-                    .select("request_id", "_ek", "_uk", "_now",
-                            (F.col("_now") != F.col("_was").isNotNull()).alias("_changed"))
-                    .checkpoint(eager=True))
-        changed = compared.filter("_changed").limit(1).count()
-        ok = compared.filter("_now").select("request_id", "_ek", "_uk")
-        if changed == 0:
-            break
-        if max_rounds is not None and rounds >= max_rounds:
-            raise RuntimeError(f"sign-up still changing after {rounds} rounds")
+                     .when(F.col("_e_taken"), "email_taken")
+                     .when(F.col("_u_taken"), "username_taken")).checkpoint()
+    ok = _accepted(r.filter("_pre is null and request_id is not null").select("request_id", "_e", "_u"), max_rounds)
 
     # null e-mails and usernames are exempt from uniqueness, as in SQL
-    fe = ok.filter(F.col("_ek").isNotNull()).groupBy("_ek").agg(F.min("request_id").alias("_fe"))
-    fu = ok.filter(F.col("_uk").isNotNull()).groupBy("_uk").agg(F.min("request_id").alias("_fu"))
-    out = r.join(fe, "_ek", "left").join(fu, "_uk", "left")
+    fe = ok.filter("_e is not null").select("_e", F.col("request_id").alias("_fe"))
+    fu = ok.filter("_u is not null").select("_u", F.col("request_id").alias("_fu"))
+    out = r.join(fe, "_e", "left").join(fu, "_u", "left")
     reason = F.coalesce(
         F.when(F.col("_pre") != "username_taken", F.col("_pre")),
         F.when(F.col("_fe") < F.col("request_id"), F.lit("email_taken")),

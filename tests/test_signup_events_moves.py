@@ -40,6 +40,24 @@ def test_signup_checks_in_order_and_first_wins(spark):
     assert len(one.password_hash) == 64 and rows[3].phone is None
 
 
+REQUEST = ("request_id long, first_name string, last_name string, email string, username string, "
+           "password string, phone string")
+
+
+def test_signup_settles_shared_keys_in_one_round(spark):
+    # e-mails, usernames and passwords below are made up for the test
+    t = make_tables(spark, attendees=[_attendee(1, "jose@x.org", "pepe")])
+    requests = spark.createDataFrame([
+        (1, "Eva", "Mar", "núria@x.org", "nuria", "secreto1", None),
+        (2, "Eva", "Mar", "NURIA@X.org", "eva", "secreto2", None),      # e-mail of 1, spelled otherwise
+        (3, "Eva", "Mar", "eva@x.org", "Núria ", "secreto3", None),     # username of 1, spelled otherwise
+        (4, "Eva", "Mar", "josé@x.org", "mar", "secreto4", None),       # stored e-mail, spelled otherwise
+        (5, "Eva", "Mar", "mar@x.org", "mar", "secreto5", None)], REQUEST)
+    rows = signup.register_attendees(requests, t.attendees, max_rounds=1).collect()
+    assert {r.request_id: r.reason for r in rows} == {
+        1: None, 2: "email_taken", 3: "username_taken", 4: "email_taken", 5: None}
+
+
 def test_event_registration_fills_events_in_order(spark):
     # attendees and e-mails are made up for the test
     t = make_tables(spark, attendees=[_attendee(1, "a@x", "a"), _attendee(2, "b@x", "b")],
