@@ -58,6 +58,17 @@ def test_signup_settles_shared_keys_in_one_round(spark):
         1: None, 2: "email_taken", 3: "username_taken", 4: "email_taken", 5: None}
 
 
+def test_signup_chain_closes_two_requests_a_round(spark):
+    """Each request shares a key with the next one, so every other one is accepted."""
+    # e-mails, usernames and passwords below are made up for the test
+    requests = spark.createDataFrame([
+        (i, "Eva", "Mar", f"e{i // 2}@x.org", f"user{(i + 1) // 2}", "secreto1", None) for i in range(6)], REQUEST)
+    t = make_tables(spark, attendees=[_attendee(1, "ana@x.org", "anapaz")])
+    rows = signup.register_attendees(requests, t.attendees, max_rounds=3).collect()
+    assert {r.request_id: r.reason for r in rows} == {
+        0: None, 1: "email_taken", 2: None, 3: "email_taken", 4: None, 5: "email_taken"}
+
+
 def test_event_registration_fills_events_in_order(spark):
     # attendees and e-mails are made up for the test
     t = make_tables(spark, attendees=[_attendee(1, "a@x", "a"), _attendee(2, "b@x", "b")],
