@@ -53,3 +53,21 @@ def test_any_split_gives_the_same_decisions():
                     assert i not in got or got[i] == reason == "sold_out"
                     got[i] = reason
         assert got == expected
+
+
+def test_one_call_serves_many_screenings():
+    """Each screening keeps its own seats and last request between batches."""
+    rng = random.Random(5)
+    seats = {s: rng.choice([0, 2, 9]) for s in range(30)}
+    requests = [(i, rng.randrange(30), rng.random() < 0.7) for i in range(600)]
+    keeper, got = Seats(), {}
+    keeper.init(Value())
+    for batch in (requests[:250], requests[200:600]):
+        rng.shuffle(batch)
+        rows = pd.DataFrame(batch, columns=["request_id", "screening_id", "tariff_ok"]).assign(price=1)
+        rows["seats_start"] = rows["screening_id"].map(seats)
+        for out in keeper.handleInputRows((1,), iter([rows[:90], rows[90:]]), None):
+            for i, reason in zip(out["request_id"], out["reason"]):
+                assert i not in got or got[i] == reason == "sold_out"
+                got[i] = reason
+    assert got == {i: r for s in seats for i, r in one_by_one([(i, ok) for i, at, ok in requests if at == s], seats[s]).items()}
