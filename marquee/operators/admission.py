@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from marquee.functions import numeric as num
 from marquee.functions import text as tx
 from marquee.operators.ordering import dense_keys, distinct_requests, first_k_per_group, kth_smallest
-from marquee.session import checkpoint_dir
+from marquee.session import checkpoint_dir, shuffle_partitions
 from marquee.sources.tables import Tables
 
 class NoConvergence(RuntimeError):
@@ -352,7 +352,9 @@ def register_event_attendance(requests: DataFrame, events: DataFrame, attendees:
     tariff discount).  Registrations get a ticket but no invoice.
     """
     checkpoint_dir(requests.sparkSession)
-    reqs = distinct_requests(requests)
+    # spread by id first: requests that come out of a join by screening or event lie
+    # together, and one task would look for the copies among all those of a hot one
+    reqs = distinct_requests(requests.repartition(shuffle_partitions(requests.sparkSession), "request_id"))
     people = _flag(attendees, "attendee_id", "attendee_ok")
     ev = events.select("event_id", F.col("seats_left").cast("long").alias("seats_start"), "fee") \
         .withColumn("event_ok", F.lit(True))

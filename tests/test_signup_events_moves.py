@@ -87,6 +87,19 @@ def test_event_registration_fills_events_in_order(spark):
                     6: ("event_not_found", None)}
 
 
+def test_event_registration_spreads_requests_before_it_removes_copies(spark, monkeypatch):
+    # requests made up for the test, all in one partition as those of one hot event
+    requests = spark.range(50).coalesce(1).selectExpr(
+        "id AS request_id", "timestamp_ntz'2026-06-01 10:00:00' AS request_ts", "1L AS attendee_id", "10L AS event_id", "1L AS tariff_id")
+    t = make_tables(spark, attendees=[_attendee(1, "a@x", "a")], tariffs=[(1, "General", dec("0.00"))])
+    events = spark.createDataFrame([(10, 20, dec("150.00"))], "event_id long, seats_left int, fee decimal(10,2)")
+    parts, distinct = [], admission.distinct_requests
+    monkeypatch.setattr(admission, "distinct_requests", lambda df: parts.append(df.rdd.getNumPartitions()) or distinct(df))
+    decided = admission.register_event_attendance(requests.unionByName(requests).coalesce(1), events, t.attendees, t.tariffs)
+    assert sorted(r.request_id for r in decided.collect() if r.reason is None) == list(range(20))
+    assert parts == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
+
+
 def _film(fid, duration):
     return (fid, 8, f"F{fid}", 2025, duration, "Chile", None, "TP", "Digital", "Premiada",
             None, [], [])
