@@ -30,23 +30,26 @@ def _email(c: str) -> Column:
     return F.lower(F.trim(c))
 
 
-def _with_key(requests: DataFrame, text: Column, stored: DataFrame, key: str, taken: str) -> DataFrame:
-    """The requests with a number ``key`` that equals where ``text`` compares equal, and
-    whether one of the ``stored`` texts (column ``text``) compares equal (``taken``).
+def _one_spelling(key: str, requests: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a single text in ``key`` for all texts there that compare equal.
 
-    Comparing without case and accents costs far more than comparing bytes, so it is
-    done in one join of the different spellings; all later steps use the number.  The
-    join hashes, since sorting would fold the texts anew at every comparison.
+    Comparing without case and accents costs far more than comparing bytes, and the
+    tasks of a process wait for each other in it.  Plain texts can do without: they are
+    equal only if their bytes are.  So just the others are looked up among all texts, if
+    there are any.  The join hashes, since sorting would fold the texts at every comparison.
     """
-    requests = requests.withColumn("_text", text)
-    asked = requests.filter("_text is not null").groupBy("_text").agg(F.min("request_id").alias("_id"))
-    held = stored.filter("text is not null").select("text").distinct().select(
-        F.col("text").alias("_other"), F.lit(None).cast("long").alias("_other_id"), F.lit(True).alias("_held"))
-    others = held.unionByName(asked.select(
-        F.col("_text").alias("_other"), F.col("_id").alias("_other_id"), F.lit(False).alias("_held")))
-    keys = (asked.hint("shuffle_hash").join(others, tx.folded(F.col("_text")) == tx.folded(F.col("_other")))
-            .groupBy("_text").agg(F.min("_other_id").alias(key), F.max("_held").alias(taken)))
-    return requests.join(keys, "_text", "left").drop("_text")
+    requests, stored = (df.withColumn(key, tx.plain_spelling(F.col(key))) for df in (requests, stored))
+    texts = requests.select(key).unionByName(stored.select(key)).filter(F.col(key).isNotNull())
+    others = texts.filter(~tx.is_plain(F.col(key))).select(F.col(key).alias("_other")).distinct()
+    if others.isEmpty():
+        return requests, stored
+    # a plain text keeps its spelling, so it comes first
+    first = F.min(F.struct((~tx.is_plain(F.col(key))).alias("_odd"), key))
+    same = (others.hint("shuffle_hash").join(texts.distinct(), tx.folded(F.col("_other")) == tx.folded(F.col(key)))
+            .groupBy("_other").agg(first[key].alias("_same")).checkpoint())
+    requests, stored = (df.join(same, F.col(key) == F.col("_other"), "left")
+                        .withColumn(key, F.coalesce("_same", key)).drop("_other", "_same") for df in (requests, stored))
+    return requests, stored
 
 
 def _accepted(open_requests: DataFrame, max_rounds: int | None) -> DataFrame:
@@ -76,25 +79,28 @@ def register_attendees(requests: DataFrame, attendees: DataFrame,
     for accepted rows, the normalised account fields and password hash."""
     checkpoint_dir(requests.sparkSession)
     r = requests.dropDuplicates(["request_id"]).checkpoint()
-    r = _with_key(r, _email("email"), attendees.select(_email("email").alias("text")), "_e", "_e_taken")
-    r = _with_key(r, F.trim("username"), attendees.select(F.trim("username").alias("text")), "_u", "_u_taken")
     pw_short = F.char_length(F.trim(F.col("password"))) < 6
     user_short = F.char_length(F.trim(F.col("username"))) < 3
-    r = r.withColumn("_pre", F.when(F.coalesce(pw_short, F.lit(False)), "password_too_short")
-                     .when(F.coalesce(user_short, F.lit(False)), "username_too_short")
-                     .when(F.col("_e_taken"), "email_taken")
-                     .when(F.col("_u_taken"), "username_taken")).checkpoint()
-    ok = _accepted(r.filter("_pre is null and request_id is not null").select("request_id", "_e", "_u"), max_rounds)
+    too_short = F.when(pw_short, "password_too_short").when(user_short, "username_too_short")
+
+    # the keys are settled without the other fields, which join again at the end
+    asked = r.filter(too_short.isNull()).select("request_id", _email("email").alias("_e"), F.trim("username").alias("_u"))
+    for key, text in (("_e", _email("email")), ("_u", F.trim("username"))):
+        asked, held = _one_spelling(key, asked, attendees.select(text.alias(key)))
+        asked = asked.join(held.distinct().withColumn(f"{key}_taken", F.lit(True)), key, "left")
+    asked = asked.checkpoint()
+    ok = _accepted(asked.filter("_e_taken is null and _u_taken is null and request_id is not null")
+                   .select("request_id", "_e", "_u"), max_rounds)
 
     # null e-mails and usernames are exempt from uniqueness, as in SQL
     fe = ok.filter("_e is not null").select("_e", F.col("request_id").alias("_fe"))
     fu = ok.filter("_u is not null").select("_u", F.col("request_id").alias("_fu"))
-    out = r.join(fe, "_e", "left").join(fu, "_u", "left")
-    reason = F.coalesce(
-        F.when(F.col("_pre") != "username_taken", F.col("_pre")),
-        F.when(F.col("_fe") < F.col("request_id"), F.lit("email_taken")),
-        F.col("_pre"),
-        F.when(F.col("_fu") < F.col("request_id"), F.lit("username_taken")))
+    taken = (F.when(F.col("_e_taken") | (F.col("_fe") < F.col("request_id")), "email_taken")
+             .when(F.col("_u_taken") | (F.col("_fu") < F.col("request_id")), "username_taken"))
+    turned_away = (asked.join(fe, "_e", "left").join(fu, "_u", "left")
+                   .select(F.col("request_id").alias("_id"), taken.alias("_taken")).filter("_taken is not null"))
+    out = r.join(turned_away, F.col("request_id").eqNullSafe(F.col("_id")), "left")
+    reason = F.coalesce(too_short, F.col("_taken"))
     ok_col = reason.isNull()
     return out.select(
         "request_id", F.when(ok_col, "accepted").otherwise("rejected").alias("status"),

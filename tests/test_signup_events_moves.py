@@ -2,7 +2,10 @@
 
 import hashlib
 
+from pyspark.sql import functions as F
+
 from festival_data import dec, make_tables, ts
+from marquee.functions import text as tx
 from marquee.operators import admission, signup
 from marquee.plans import schedule
 
@@ -58,6 +61,37 @@ def test_signup_settles_shared_keys_in_one_round(spark):
         1: None, 2: "email_taken", 3: "username_taken", 4: "email_taken", 5: None}
 
 
+def test_signup_compares_plain_texts_by_their_bytes(spark, monkeypatch):
+    # e-mails, usernames and passwords below are made up for the test
+    t = make_tables(spark, attendees=[_attendee(1, "José@x.org", "Peña")])
+    requests = spark.createDataFrame([
+        (1, "Eva", "Mar", "JOSE@x.org", "eva", "secreto1", None), (2, "Eva", "Mar", "eva@x.org", "PENA", "secreto2", None),
+        (3, "Eva", "Mar", "eva@x.org", "Núria", "secreto3", None), (4, "Eva", "Mar", "mar@x.org", "nuria", "secreto4", None)], REQUEST)
+    monkeypatch.setattr(tx, "folded", None)  # the slow comparison is not needed
+    rows = signup.register_attendees(requests, t.attendees).collect()
+    assert {r.request_id: r.reason for r in rows} == {1: "email_taken", 2: "username_taken", 3: None, 4: "username_taken"}
+
+
+def test_signup_compares_other_texts_too(spark):
+    """Wide letters, single accents and ligatures equal plain letters; other alphabets have case."""
+    # e-mails, usernames and passwords below are made up for the test
+    t = make_tables(spark, attendees=[_attendee(1, "jose@x.org", "Ольга"), _attendee(2, "ｅva@x.org", "afin")])
+    requests = spark.createDataFrame([
+        (1, "Eva", "Mar", "jose\u0301@x.org", "a111", "secreto1", None), (2, "Eva", "Mar", "b@x.org", "ОЛЬГА", "secreto2", None),
+        (3, "Eva", "Mar", "eva@x.org", "a333", "secreto3", None), (4, "Eva", "Mar", "d@x.org", "aﬁn", "secreto4", None),
+        (5, "Eva", "Mar", "e@x.org", "ｍar", "secreto5", None), (6, "Eva", "Mar", "f@x.org", "mar", "secreto6", None),
+        (7, "Eva", "Mar", "g@x.org", "ＭＡＲ", "secreto7", None)], REQUEST)
+    rows = signup.register_attendees(requests, t.attendees).collect()
+    assert {r.request_id: r.reason for r in rows} == {
+        1: "email_taken", 2: "username_taken", 3: "email_taken", 4: "username_taken", 5: None, 6: "username_taken", 7: "username_taken"}
+
+
+def test_plain_spelling_equals_where_folded_does(spark):
+    letters = spark.createDataFrame([(c,) for c in [*map(chr, range(32, 127)), *tx.LATIN]], "c string").distinct()
+    pairs = letters.select(F.concat(F.lit("-"), "c", F.lit("-")).alias("a")).crossJoin(letters.select(F.concat(F.lit("-"), "c", F.lit("-")).alias("b")))
+    assert pairs.filter((tx.folded(F.col("a")) == tx.folded(F.col("b"))) != (tx.plain_spelling(F.col("a")) == tx.plain_spelling(F.col("b")))).isEmpty()
+
+
 def test_signup_chain_closes_two_requests_a_round(spark):
     """Each request shares a key with the next one, so every other one is accepted."""
     # e-mails, usernames and passwords below are made up for the test
