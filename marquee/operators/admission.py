@@ -24,8 +24,9 @@ and on the code candidates only, and is checkpointed.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import numeric as num
@@ -106,6 +107,7 @@ class LedgerSolution:
     thresholds: DataFrame   # screening_id, threshold (last seat taken by this id)
     first_codes: DataFrame  # code_key, first_ok (id of the accepted redemption)
     rounds: int
+    tickets: DataFrame | None = None  # tickets that may hold a seat where seats can run out
 
 
 def _seat_capacity(df: DataFrame) -> DataFrame:
@@ -127,14 +129,22 @@ def _seat_ok() -> "F.Column":
                & (F.col("threshold").isNull() | (F.col("request_id") <= F.col("threshold")))))
 
 
+def _busy(*candidates: DataFrame) -> DataFrame:
+    """Screenings with at least as many candidates as seats; no other one sells out."""
+    wanted = reduce(DataFrame.unionByName, (c.select("screening_id", "seats_start") for c in candidates))
+    return (wanted.groupBy("screening_id").agg(F.count("*").alias("_wanted"), F.min("seats_start").alias("_seats"))
+            .filter("_wanted >= _seats").select("screening_id"))
+
+
 def solve_ledger(ticket_cands: DataFrame, code_cands: DataFrame | None,
-                 max_rounds: int | None = None) -> LedgerSolution:
+                 max_rounds: int | None = None, later_codes: DataFrame | None = None) -> LedgerSolution:
     """Fixed point of the shared seat ledger.
 
     ticket_cands: request_id, screening_id, seats_start  (tickets passing every
                   check but seats)
     code_cands:   request_id, screening_id, seats_start, code_key (redemptions
                   passing every check but code reuse and seats)
+    later_codes:  redemptions that ``_redeem_new_codes`` may add to the solution
 
     Both inputs are read once per round, so pass materialised (checkpointed)
     frames.
@@ -154,7 +164,9 @@ def solve_ledger(ticket_cands: DataFrame, code_cands: DataFrame | None,
     if codes is None:
         return LedgerSolution(_thresholds(tickets_in).checkpoint(eager=True), empty_codes, 1)
     # only the first k valid tickets of a screening can ever hold its seats
-    tickets = first_k_per_group(tickets_in, "screening_id", "request_id", F.col("seats_start")).select(*cols).checkpoint(eager=True)
+    busy = _busy(tickets_in, _seat_capacity(codes), *([] if later_codes is None else [_seat_capacity(later_codes)]))
+    tickets = first_k_per_group(tickets_in.join(busy, "screening_id", "left_semi"), "screening_id", "request_id",
+                                F.col("seats_start")).select(*cols).checkpoint(eager=True)
 
     thresholds = spark.createDataFrame([], "screening_id bigint, threshold bigint")
     rounds = 0
@@ -174,11 +186,84 @@ def solve_ledger(ticket_cands: DataFrame, code_cands: DataFrame | None,
         thresholds = compared.filter(F.col("threshold").isNotNull()).select(
             "screening_id", "threshold")
         if changed == 0:
-            return LedgerSolution(thresholds, first, rounds)
+            return LedgerSolution(thresholds, first, rounds, tickets)
         if max_rounds is not None and rounds >= max_rounds:
             raise NoConvergence(f"seat ledger still changing after {rounds} rounds")
 
 
+def _first_seated(codes: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """code_key, first_ok: per code the first redemption that finds a seat."""
+    return (codes.join(thresholds, "screening_id", "left").filter(_seat_ok())
+            .groupBy("code_key").agg(F.min("request_id").alias("first_ok")))
+
+
+def _settle_again(tickets: DataFrame, codes: DataFrame, thresholds: DataFrame, where: DataFrame) -> DataFrame:
+    """The thresholds after redemptions came to or left ``codes`` at the screenings ``where``.
+
+    Only these screenings are settled again.  If the last seat of one goes to another
+    request, so are those where the codes that gain or lose a seat by it are tried.
+    """
+    cols = ["request_id", "screening_id", "seats_start"]
+    while True:
+        where = where.distinct().checkpoint()
+        near = codes.join(codes.join(where, "screening_id", "left_semi"), "code_key", "left_semi")
+        seated = (near.join(_first_seated(near, thresholds), "code_key").filter("request_id = first_ok")
+                  .join(where, "screening_id", "left_semi"))
+        new = _thresholds(_seat_capacity(tickets.join(where, "screening_id", "left_semi").select(*cols).unionByName(seated.select(*cols))))
+        settled = (where.join(new, "screening_id", "left")
+                   .join(thresholds.withColumnRenamed("threshold", "_old"), "screening_id", "left").checkpoint())
+        thresholds = (thresholds.join(where, "screening_id", "left_anti")
+                      .unionByName(settled.filter("threshold is not null").select("screening_id", "threshold")).checkpoint())
+        # without a threshold there is a seat for every request
+        moved = (codes.join(settled, "screening_id")
+                 .filter("coalesce(request_id <= threshold, true) != coalesce(request_id <= _old, true)").select("code_key"))
+        where = codes.join(moved, "code_key", "left_semi").select("screening_id").checkpoint()
+        if where.isEmpty():
+            return thresholds
+
+
+def _redeem_new_codes(unknown: DataFrame, codes: DataFrame, later: DataFrame, passes: DataFrame, solution: LedgerSolution,
+                      numbered: DataFrame, max_rounds: int | None) -> tuple[DataFrame, DataFrame]:
+    """The redemptions (request_id) of codes that passes of the same log grant, and the
+    thresholds with them.
+
+    ``solution`` and ``numbered`` are the ledger and the sales without such redemptions.
+    More redemptions only take seats away: no request after one of these thresholds gets a
+    seat, and sales only drop out.  So the rounds look at the seats taken here and at the
+    screenings where a redemption comes or goes, never at the whole log.
+    """
+    cols = ["request_id", "screening_id", "seats_start"]
+    thresholds = solution.thresholds
+    tickets = (solution.tickets.join(thresholds, "screening_id", "left").filter(_seat_ok()).select(*cols)
+               .join(numbered.select("request_id", "sale_id"), "request_id").checkpoint())
+    later = later.join(unknown.select(F.col("redeemed_by").alias("request_id")), "request_id", "left_semi")
+    tried = (codes.withColumn("_new", F.lit(False)).unionByName(later.withColumn("_new", F.lit(True)))
+             .join(thresholds, "screening_id", "left").filter(_seat_ok()).select(*cols, "code_key", "_new").checkpoint())
+    redeemed, rounds = unknown.select(F.col("redeemed_by").alias("request_id")).limit(0), 0
+    while True:
+        rounds += 1
+        # a sale's number falls by one for each sale before it that dropped out
+        dropped = tickets.join(thresholds, "screening_id").filter("request_id > threshold").select(
+            (F.col("sale_id") - F.row_number().over(Window.orderBy("sale_id"))).alias("_before"))
+        found = (unknown.join(F.broadcast(dropped), F.col("_before") < F.col("sale_id"), "left")
+                 .groupBy("redeemed_by", "sale_id", "serial").agg(F.count("_before").alias("_dropped"))
+                 .join(passes, F.col("_number") == F.col("sale_id") + F.col("_dropped"))
+                 .filter("serial between 1 and codes_granted and redeemed_by > request_id")
+                 .select(F.col("redeemed_by").alias("request_id")).checkpoint())
+        changed = found.join(redeemed, "request_id", "left_anti").unionByName(
+            redeemed.join(found, "request_id", "left_anti")).checkpoint()
+        if changed.isEmpty():
+            return redeemed, thresholds
+        if max_rounds is not None and rounds >= max_rounds:
+            raise NoConvergence(f"new codes still changing after {rounds} rounds")
+        redeemed = found
+        # a code that comes or goes at one screening can lose or gain its seat at another
+        keys = tried.join(changed, "request_id", "left_semi").select("code_key")
+        where = tried.join(keys, "code_key", "left_semi").select("screening_id")
+        known = tried.filter("not _new").unionByName(tried.filter("_new").join(found, "request_id", "left_semi").select(*tried.columns))
+        thresholds = _settle_again(tickets, known, thresholds, where)
+
+
 def _seat_capacity_or_open(df: DataFrame) -> DataFrame:
     """Code candidates at screenings with seats or without a known limit (a
     screening that starts full can never seat a redemption)."""
@@ -298,7 +383,7 @@ def serve_box_office(t: Tables, max_rounds: int | None = None) -> DataFrame:
     grants codes that carry its sale id and that later requests can redeem.  So
     which codes exist depends on the tickets that got a seat before, and seats
     on the codes: the redemptions of new codes are found in rounds, each with
-    the sale ids of the round before.  Without such redemptions one round does.
+    the sale ids of the round before and only where something changes.
 
     Returns request_id, kind, status, reason, sale_id, and what the sale or the
     redemption needs: request_ts, attendee_id, screening_id, pass_type_id,
@@ -314,28 +399,30 @@ def serve_box_office(t: Tables, max_rounds: int | None = None) -> DataFrame:
     unknown = (codes.filter(~F.col("code_ok")).select(F.col("request_id").alias("redeemed_by"), "code_key")
                .withColumns(numbers).filter((F.col("sale_id") > last)
                                             & (tx.code_key(tx.access_code(F.col("sale_id"), F.col("serial"))) == F.col("code_key"))).checkpoint())
-    redeemed, rounds = unknown.select(F.col("redeemed_by").alias("request_id")).limit(0), 0
-    while True:
-        rounds += 1
-        known = (codes.join(redeemed.withColumn("_new", F.lit(True)), "request_id", "left")
-                 .withColumn("code_ok", F.col("code_ok") | F.col("_new").isNotNull()).drop("_new").checkpoint())
-        solution = solve_ledger(_ticket_candidates(tickets), _code_candidates(known), max_rounds)
-        admitted = _ticket_decisions(tickets, solution.thresholds).checkpoint()
-        sold = admitted.select("request_id", "status", F.lit(0).alias("codes_granted")).unionByName(
+    later = _code_candidates(codes.join(unknown.select(F.col("redeemed_by").alias("request_id")), "request_id", "left_semi")
+                             .withColumn("code_ok", F.lit(True)))
+    solution = solve_ledger(_ticket_candidates(tickets), _code_candidates(codes), max_rounds, later)
+
+    def sales(thresholds: DataFrame) -> DataFrame:
+        sold = _ticket_decisions(tickets, thresholds).select("request_id", "status", F.lit(0).alias("codes_granted")).unionByName(
             passes.select("request_id", "status", "codes_granted")).filter("status = 'accepted'")
-        sales = dense_keys(sold.drop("status"), "request_id", last, "sale_id")
-        found = (unknown.join(sales, "sale_id")
-                 .filter("serial between 1 and codes_granted and redeemed_by > request_id")
-                 .select(F.col("redeemed_by").alias("request_id")).checkpoint())
-        if found.subtract(redeemed).isEmpty() and redeemed.subtract(found).isEmpty():
-            break
-        if max_rounds is not None and rounds >= max_rounds:
-            raise NoConvergence(f"new codes still changing after {rounds} rounds")
-        redeemed = found
+        return dense_keys(sold.drop("status"), "request_id", last, "sale_id")
+
+    numbered, known = sales(solution.thresholds), codes
+    granting = numbered.filter("codes_granted > 0").select("request_id", "codes_granted", F.col("sale_id").alias("_number"))
+    highest = numbered.agg(F.max("sale_id")).first()[0] or last
+    unknown = unknown.filter(F.col("sale_id") <= highest).checkpoint()
+    if not unknown.isEmpty():
+        redeemed, thresholds = _redeem_new_codes(unknown, _code_candidates(codes), later, granting.checkpoint(), solution, numbered, max_rounds)
+        known = (codes.join(redeemed.withColumn("_new", F.lit(True)), "request_id", "left")
+                 .withColumn("code_ok", F.col("code_ok") | F.col("_new").isNotNull()).drop("_new"))
+        solution = LedgerSolution(thresholds, _first_seated(_code_candidates(known), thresholds), solution.rounds)
+        numbered = sales(thresholds)
+    admitted = _ticket_decisions(tickets, solution.thresholds)
     served = admitted.withColumn("price_paid", F.when(F.col("status") == "accepted", F.col("price")))
     for part in (passes.withColumn("kind", F.lit("pass")), _code_decisions(known, solution)):
         served = served.unionByName(part, allowMissingColumns=True)
-    return served.join(sales.select("request_id", "sale_id"), "request_id", "left").select(
+    return served.join(numbered.select("request_id", "sale_id"), "request_id", "left").select(
         "request_id", "kind", "status", "reason", "sale_id", "request_ts", "attendee_id", "screening_id", "pass_type_id",
         "tariff_id", "price_paid", "codes_granted", "code_id", "code_key")
 

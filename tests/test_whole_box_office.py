@@ -3,8 +3,10 @@ against one-by-one versions."""
 
 import datetime as dt
 import os
+import random
 import tempfile
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,6 +101,34 @@ def test_codes_of_new_passes_can_be_redeemed(spark):
                    10: (None, None), 11: ("code_not_found", None)}
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_redeemed_new_codes_move_later_sales(spark, monkeypatch, seed):
+    """Codes take last seats, so sales drop out, later passes get other numbers and other codes
+    exist.  The whole ledger is solved once; only what such codes change is settled again."""
+    # requests and codes are made up for the test
+    at, pick = ts("2026-05-01T10:00"), random.Random(seed)
+
+    def request(i):
+        where = pick.randint(1, 8)
+        return pick.choice([
+            (i, at, "ticket", 1, where, 1, None, None, None), (i, at, "pass", 1, None, 1, 1, None, None),
+            *2 * [(i, at, "code", None, where, None, None, None, f"ACC-{pick.randint(i // 6, i // 2 + 3):04}-{pick.randint(1, 3):03}")]])
+
+    t = make_tables(
+        spark, attendees=[(1, "Ana", "Paz", "a@x", None, None, None, None, None, at)], tariffs=[(1, "General", dec("0"))],
+        pass_types=[(1, "Abono", "", dec("100"), 3)], rooms=[(i, 1, "", "", "", "", 3 * i) for i in range(1, 9)],
+        screenings=[(i, 1, i, at, dec("10"), False, None) for i in range(1, 9)],
+        box_office_requests=[request(i) for i in range(1, 301)])
+    con = duckdb.connect()
+    for name in ("attendees", "tariffs", "pass_types", "rooms", "screenings", "receipts", "access_codes", "box_office_requests"):
+        con.register(name, t.get(name).toArrow())
+    solved, solve = [], admission.solve_ledger
+    monkeypatch.setattr(admission, "solve_ledger", lambda *args: solved.append(1) or solve(*args))
+    got = {r["request_id"]: (r["reason"], r["sale_id"]) for r in admission.serve_box_office(t).collect()}
+    assert got == serve(con)
+    assert len(solved) == 1
+
+
 @pytest.mark.parametrize("batches", [1, 4])
 def test_where_batches_end_makes_no_difference(spark, batches):
     t, out = box_office(spark), tempfile.mkdtemp(prefix="marquee-ledger-")
